@@ -1,6 +1,7 @@
 """Layout of a lake folder.
 
-    raw/<YYYY-MM-DD>/<shard>/<entity>.json   landed extracts, JSON Lines (a folder of part files)
+    raw/<YYYY-MM-DD>/<shard>/<entity>.json   one run's landed extract, JSON Lines (a folder of part files)
+    raw/<entity>/run_date=<YYYY-MM-DD>/      landings of many run dates written by one backfill job
     bronze/<entity>/run_date=<YYYY-MM-DD>/   append-only typed history, one partition per batch
     quarantine/<entity>/run_date=<...>/      raw lines and records that failed validation
     silver/<entity>/                         current snapshot, rewritten as a whole
@@ -27,6 +28,10 @@ class Lake:
         middle = f"{_day(run_date)}/{shard}" if shard else _day(run_date)
         return f"{self.root}/raw/{middle}/{entity}.json"
 
+    def raw_root(self, entity: str) -> str:
+        """Landings of many run dates written by one job: raw/<entity>/run_date=<date>/."""
+        return f"{self.root}/raw/{entity}"
+
     def bronze(self, entity: str) -> str:
         return f"{self.root}/bronze/{entity}"
 

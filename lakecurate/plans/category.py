@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecurate.functions.jsonvalues import trim_space
+from lakecurate.lake import Lake
 from lakecurate.operators.dedup import first_per_key
-from lakecurate.session import Tables
+from lakecurate.operators.sinks import (MissingInput, append_batch, overwrite_snapshot, read_history,
+                                        require_data_files)
+from lakecurate.session import Tables, scratch_dir
 
 DROP_COLUMNS = ["run_date", "row_seq", "id", "nome_categoria", "descricao"]
+# The widest bronze schema: drops before descricao existed read it as null.
+BRONZE_SCHEMA = "row_seq bigint, id bigint, nome_categoria string, descricao string, run_date date"
 
 
 def bronze_rows(drops: DataFrame) -> DataFrame:
@@ -52,6 +57,38 @@ def renames(bronze: DataFrame) -> DataFrame:
                           (~norm_old.eqNullSafe(norm_new)).alias("real_change")))
 
 
+# -- jobs over a lake ------------------------------------------------------------------------
+
+def ingest_drop(drops: DataFrame, lake: Lake, run_date=None) -> None:
+    """Append dropped files to bronze, one batch per run date, row positions kept.
+
+    With ``run_date`` only that day's drop is read, and a missing drop fails
+    the job; without it every drop is appended in one job.
+    """
+    if run_date is not None:
+        drops = drops.where(F.col("run_date") == F.lit(run_date))
+        if drops.isEmpty():
+            raise MissingInput(f"no category drop for {run_date}")
+    append_batch(bronze_rows(drops), lake.bronze("categoria"))
+
+
+def read_category_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
+    return read_history(spark, lake.bronze("categoria"), BRONZE_SCHEMA).select(*DROP_COLUMNS)
+
+
+def rebuild_category_silver(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rewrite the category snapshot as one file from every bronze batch; fails first if there is none."""
+    require_data_files(spark, lake.bronze("categoria"))
+    overwrite_snapshot(current_categories(read_category_bronze(spark, lake)), lake.silver("categoria"), files=1)
+    return spark.read.parquet(lake.silver("categoria"))
+
+
+def category_lake(spark: SparkSession, tables: str) -> Lake:
+    lake = Lake(scratch_dir(spark, "lake"))
+    ingest_drop(Tables(spark, tables).categoria_drop, lake)
+    return lake
+
+
 # -- registered queries ------------------------------------------------------------------------
 
 def category_bronze_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,6 +101,16 @@ def category_silver_rows(spark: SparkSession, tables: str) -> DataFrame:
     return current_categories(bronze_rows(Tables(spark, tables).categoria_drop))
 
 
+def category_bronze_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Append every drop to the category bronze history and read it back."""
+    return read_category_bronze(spark, category_lake(spark, tables))
+
+
+def category_silver_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild the one-file category snapshot from bronze and read it back."""
+    return rebuild_category_silver(spark, category_lake(spark, tables)).select("id", "nome_categoria", "descricao")
+
+
 def category_name_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Category renames between consecutive drops, real ones apart from case and spacing noise."""
     return renames(bronze_rows(Tables(spark, tables).categoria_drop))
@@ -113,3 +160,5 @@ SELECT r.run_date, (SELECT max(d.run_date) FROM categoria_drop d WHERE d.run_dat
 FROM (SELECT DISTINCT run_date FROM venda_raw) r
 WHERE r.run_date NOT IN (SELECT run_date FROM categoria_drop)
 """
+
+CATEGORY_BRONZE_INGEST_SQL = "SELECT run_date, row_seq, id, nome_categoria, descricao FROM categoria_drop"

@@ -379,24 +379,12 @@ FROM s FULL OUTER JOIN l ON s.id_venda = l.id_venda
 
 SALES_INCREMENTAL_MERGE_SQL = SALES_SILVER_LATEST_SQL
 
-_MARK_SQL = """(SELECT max(CAST(split_part(path, '/', 2) AS DATE)) FROM lake_files
-   WHERE starts_with(path, 'raw/') AND ends_with(path, 'venda.json')
-     AND regexp_full_match(split_part(path, '/', 2), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-     AND TRY_CAST(split_part(path, '/', 2) AS DATE) < DATE '2025-07-01')"""
-
-SALES_INCREMENTAL_EXTRACT_SQL = f"""
-SELECT * FROM venda_db
-WHERE {_MARK_SQL} IS NULL OR data_venda >= CAST({_MARK_SQL} - INTERVAL 3 DAY AS DATE)
-"""
-
-SALES_FULL_EXTRACT_SQL = "SELECT * FROM venda_db"
-
 SALES_DAILY_RUN_SQL = f"""
 WITH b AS (
   SELECT path, run_date, line_no, pos, id_venda, id_funcionario, id_categoria, data_venda, venda FROM {_BRONZE}
   UNION ALL
   SELECT 'raw/2025-07-01/s000/venda.json', DATE '2025-07-01', id_venda, 1, id_venda, id_funcionario,
-         id_categoria, data_venda, venda FROM ({SALES_INCREMENTAL_EXTRACT_SQL}))
+         id_categoria, data_venda, venda FROM ({ex.SALES_INCREMENTAL_EXTRACT_SQL}))
 SELECT id_venda, id_funcionario, id_categoria, data_venda, venda FROM (
   SELECT *, row_number() OVER (PARTITION BY id_venda ORDER BY data_venda DESC NULLS LAST, run_date DESC,
          path DESC, line_no DESC, pos DESC) AS rn FROM b) WHERE rn = 1

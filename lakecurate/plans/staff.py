@@ -21,8 +21,13 @@ from pyspark.sql import functions as F
 
 from lakecurate.functions.jsonvalues import trim_space
 from lakecurate.functions.text import STOP_TEXT, contains_bytes, is_valid_utf8, utf8_text
+from lakecurate.lake import Lake
 from lakecurate.operators.dedup import top_per_key
-from lakecurate.session import Tables
+from lakecurate.operators.sinks import (MissingInput, append_batch, overwrite_snapshot, read_history,
+                                        require_data_files)
+from lakecurate.session import Tables, scratch_dir
+
+NAMES_SCHEMA = "id bigint, name string"
 
 
 def decode_responses(http: DataFrame) -> DataFrame:
@@ -117,6 +122,57 @@ def nfc(col: F.Column) -> F.Column:
     return _nfc(col)
 
 
+# -- jobs over a lake ------------------------------------------------------------------------
+
+def land_scans(names: DataFrame, lake: Lake) -> None:
+    """Land each successful scan's names as JSON Lines under raw/funcionario/run_date=<date>/.
+
+    Failed scans have no rows and so land nothing.  One job writes every run
+    date given; rerunning a date replaces its landing.
+    """
+    landed = names.select(F.to_json(F.struct("id", "name"), {"ignoreNullFields": "false"}).alias("value"),
+                          "run_date")
+    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("run_date").text(lake.raw_root("funcionario")))
+
+
+def read_landed_scans(spark: SparkSession, lake: Lake, run_date=None) -> DataFrame:
+    """The landed names, all run dates or only ``run_date`` (failing when it has no landing)."""
+    lines = spark.read.text(lake.raw_root("funcionario"))
+    if run_date is not None:
+        lines = lines.where(F.col("run_date") == F.lit(run_date))
+        if lines.isEmpty():
+            raise MissingInput(f"no staff landing for {run_date}")
+    rec = F.from_json(F.col("value"), NAMES_SCHEMA, {"mode": "FAILFAST"})
+    return lines.select(F.col("run_date").cast("date").alias("run_date"), rec.alias("r")).select(
+        "run_date", "r.id", "r.name")
+
+
+def ingest_staff_bronze(spark: SparkSession, lake: Lake, run_date=None) -> None:
+    """Append landed scans to the staff bronze history, one batch per run date."""
+    append_batch(read_landed_scans(spark, lake, run_date), lake.bronze("funcionario"))
+
+
+def read_staff_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
+    return read_history(spark, lake.bronze("funcionario"), "id bigint, name string, run_date date").select(
+        "run_date", "id", "name")
+
+
+def rebuild_staff_silver(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rewrite the staff snapshot as a single file; fails first if bronze has no data files."""
+    require_data_files(spark, lake.bronze("funcionario"))
+    overwrite_snapshot(current_names(read_staff_bronze(spark, lake)), lake.silver("funcionario"), files=1)
+    return spark.read.parquet(lake.silver("funcionario"))
+
+
+def staff_lake(spark: SparkSession, tables: str) -> Lake:
+    """A fresh lake holding the landed scans and the staff bronze history of the responses table."""
+    lake = Lake(scratch_dir(spark, "lake"))
+    land_scans(employee_api_scan(spark, tables), lake)
+    ingest_staff_bronze(spark, lake)
+    return lake
+
+
 # -- registered queries ----------------------------------------------------------------------
 
 def http_body_decode(spark: SparkSession, tables: str) -> DataFrame:
@@ -134,6 +190,23 @@ def employee_api_scan(spark: SparkSession, tables: str, strict: bool = False) ->
     return scan(Tables(spark, tables).funcionario_http, strict)[1]
 
 
+def employee_api_scan_landed(spark: SparkSession, tables: str) -> DataFrame:
+    """Land every successful scan's names in a fresh lake and read the landings back."""
+    lake = Lake(scratch_dir(spark, "lake"))
+    land_scans(employee_api_scan(spark, tables), lake)
+    return read_landed_scans(spark, lake)
+
+
+def employee_bronze_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Append each successful scan's landing to the staff bronze history and read it back."""
+    return read_staff_bronze(spark, staff_lake(spark, tables))
+
+
+def employee_silver_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild the one-file staff snapshot from bronze and read it back."""
+    return rebuild_staff_silver(spark, staff_lake(spark, tables)).select("id", "name")
+
+
 def employee_hidden_after_stop(spark: SparkSession, tables: str) -> DataFrame:
     """Staff that answered normally above the stop id and so were never collected."""
     latest = latest_responses(Tables(spark, tables).funcionario_http)
