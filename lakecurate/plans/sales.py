@@ -145,7 +145,7 @@ def sales_bronze_quarantine_rows(spark: SparkSession, tables: str) -> DataFrame:
 # The same rules restated in DuckDB SQL over the input tables; the test-suite
 # compares each query with its statement.
 
-RAW_JSON_RECORDS_SQL = r"""
+RAW_JSON_ELEMENTS_SQL = r"""
 WITH docs AS (
   SELECT path, run_date, line_no, line, json_type(line::JSON) AS kind
   FROM venda_raw WHERE json_valid(line)
@@ -155,6 +155,10 @@ WITH docs AS (
   SELECT path, run_date, line_no, CAST(generate_subscripts(arr, 1) AS INTEGER) AS pos, unnest(arr) AS e
   FROM (SELECT *, json_extract(line, '$[*]') AS arr FROM docs WHERE kind = 'ARRAY')
 )
+SELECT * FROM elems
+"""
+
+RAW_JSON_RECORDS_SQL = r"""
 SELECT path, run_date, line_no, pos,
   CASE WHEN json_type(e, '$.id_venda') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(e ->> '$.id_venda' AS BIGINT)
        WHEN json_type(e, '$.id_venda') = 'VARCHAR' AND regexp_full_match(e ->> '$.id_venda', '[0-9]+')
@@ -170,8 +174,7 @@ SELECT path, run_date, line_no, pos,
        WHEN json_type(e, '$.venda') = 'VARCHAR'
             AND regexp_full_match(trim(e ->> '$.venda'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
        THEN TRY_CAST(trim(e ->> '$.venda') AS DOUBLE) END AS venda
-FROM elems
-"""
+FROM (""" + RAW_JSON_ELEMENTS_SQL + ")\n"
 
 SALE_DATE_SQL = r"""CASE
   WHEN regexp_full_match(trim({t}), '(?s)([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})([ T].*)?')
