@@ -212,3 +212,17 @@ SELECT path, line_no, pos, id_venda, run_date, data_venda,
             run_date DESC, path DESC, line_no DESC, pos DESC) AS INTEGER) AS version_rank
 FROM ({SALES_BRONZE_SQL})
 """
+
+SALES_BRONZE_QUARANTINE_SQL = f"""
+WITH e AS ({RAW_JSON_ELEMENTS_SQL}), r AS ({RAW_JSON_RECORDS_SQL})
+SELECT path, run_date, line_no, NULL::INTEGER AS pos, 'bad_json' AS reason FROM venda_raw
+WHERE NOT json_valid(line) OR json_type(try_cast(line AS JSON)) NOT IN ('OBJECT', 'ARRAY')
+UNION ALL SELECT path, run_date, line_no, pos, 'null_key' FROM r WHERE id_venda IS NULL
+UNION ALL SELECT path, run_date, line_no, pos, 'bad_date' FROM r
+  WHERE data_venda IS NOT NULL AND ({SALE_DATE_SQL.format(t='data_venda')}) IS NULL
+UNION ALL SELECT path, run_date, line_no, pos, 'bad_amount' FROM e
+  WHERE json_type(e, '$.venda') IS NOT NULL AND json_type(e, '$.venda') <> 'NULL'
+    AND json_type(e, '$.venda') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+    AND NOT (json_type(e, '$.venda') = 'VARCHAR'
+             AND regexp_full_match(trim(e ->> '$.venda'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+"""

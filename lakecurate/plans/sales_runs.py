@@ -25,7 +25,8 @@ from lakecurate.operators.sinks import (MissingInput, append_batch, overwrite_sn
                                         require_data_files)
 from lakecurate.operators.versions import null_safe_differs, running_winner, version_ranges
 from lakecurate.plans import extract as ex
-from lakecurate.plans.sales import (BRONZE_COLUMNS, SALES_BRONZE_SQL, SALES_SILVER_LATEST_SQL, SILVER_COLUMNS,
+from lakecurate.plans.sales import (BRONZE_COLUMNS, SALES_BRONZE_QUARANTINE_SQL, SALES_BRONZE_SQL,
+                                    SALES_SILVER_LATEST_SQL, SILVER_COLUMNS,
                                     VALUES, latest_sales, quarantine, silver_order, typed_sales)
 from lakecurate.session import Tables, scratch_dir
 
@@ -305,6 +306,9 @@ def source_lake_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 
 _BRONZE = f"({SALES_BRONZE_SQL})"
 
+# Written to the quarantine table by sales_bronze_quarantine.
+QUARANTINE_SQL = SALES_BRONZE_QUARANTINE_SQL
+
 _RUNNING_SQL = f"""
 WITH b AS (SELECT * FROM {_BRONZE}),
 days AS (SELECT DISTINCT id_venda, run_date FROM b),

@@ -318,3 +318,48 @@ SELECT run_date, count(*)::BIGINT AS requests, min(fetched_at) AS first_fetched,
             THEN count(*) / ((epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 1e6) END AS per_second
 FROM (SELECT DISTINCT ON (request_id) * FROM funcionario_http) GROUP BY run_date
 """
+
+HTTP_BODY_DECODE_SQL = """
+SELECT request_id, run_date, id, status,
+       CASE WHEN body IS NULL THEN NULL ELSE try(decode(body)) IS NOT NULL END AS valid_utf8,
+       try(decode(body)) AS text,
+       CASE WHEN try(decode(body)) IS NOT NULL THEN contains(try(decode(body)), 'The argument is not correct') END
+         AS has_stop_text
+FROM (SELECT DISTINCT ON (request_id) * FROM funcionario_http)
+"""
+
+EMPLOYEE_HIDDEN_AFTER_STOP_SQL = f"""
+WITH latest AS ({_LATEST_SQL}), o AS ({HTTP_SCAN_STOP_SQL})
+SELECT l.run_date, o.stop_id, l.id, try(decode(l.body)) AS name
+FROM latest l JOIN o USING (run_date)
+WHERE o.stop_id IS NOT NULL AND l.id > o.stop_id AND l.status = 200 AND try(decode(l.body)) IS NOT NULL
+  AND NOT contains(try(decode(l.body)), 'The argument is not correct')
+"""
+
+EMPLOYEE_NAME_HISTORY_SQL = f"""
+WITH n AS ({EMPLOYEE_API_SCAN_SQL}),
+m AS (SELECT *, CASE WHEN lag(run_date) OVER w IS NULL OR name IS DISTINCT FROM lag(name) OVER w THEN 1 ELSE 0 END
+             AS s FROM n WINDOW w AS (PARTITION BY id ORDER BY run_date)),
+v AS (SELECT *, sum(s) OVER (PARTITION BY id ORDER BY run_date) AS ver FROM m),
+g AS (SELECT id, ver, any_value(name) AS name, min(run_date) AS valid_from, count(*)::BIGINT AS seen_runs
+      FROM v GROUP BY id, ver)
+SELECT id, name, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to, seen_runs FROM g
+"""
+
+EMPLOYEE_FIRST_SEEN_SQL = f"""
+WITH n AS ({EMPLOYEE_API_SCAN_SQL}),
+ok AS (SELECT run_date FROM ({HTTP_SCAN_STOP_SQL}) WHERE outcome = 'ok'),
+s AS (SELECT id, min(run_date) AS first_seen, max(run_date) AS last_seen, count(*)::BIGINT AS runs
+      FROM n GROUP BY id)
+SELECT id, first_seen, last_seen, runs,
+       (SELECT count(*) FROM ok WHERE ok.run_date > s.first_seen AND ok.run_date < s.last_seen
+          AND ok.run_date NOT IN (SELECT run_date FROM n WHERE n.id = s.id))::BIGINT AS missing_runs
+FROM s
+"""
+
+UNICODE_NAME_VARIANTS_SQL = f"""
+WITH z AS (SELECT id, run_date, name, regexp_replace(nfc_normalize(name), '^\\s+|\\s+$', '', 'g') AS normalized
+           FROM ({EMPLOYEE_API_SCAN_SQL}))
+SELECT id, normalized, count(DISTINCT name)::BIGINT AS spellings, count(DISTINCT run_date)::BIGINT AS runs
+FROM z GROUP BY id, normalized HAVING count(DISTINCT name) > 1
+"""
