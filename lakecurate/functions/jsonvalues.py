@@ -9,7 +9,7 @@ Objects with a repeated key are rejected by the parser and count as invalid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -64,9 +64,12 @@ def trim_space(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
-def json_bigint(value: Column) -> Column:
-    """A JSON integer, or a string of decimal digits, within 64 bits; else null."""
-    t = variant_type(value)
+def json_bigint(value: Column, t: Column | None = None) -> Column:
+    """A JSON integer, or a string of decimal digits, within 64 bits; else null.
+
+    ``t`` may carry the value's precomputed :func:`variant_type`.
+    """
+    t = variant_type(value) if t is None else t
     text = _get(value, "string")
     return (
         F.when(t.isin(*INTEGER_TYPES), _get(value, "bigint"))
@@ -78,9 +81,9 @@ def is_decimal_text(text: Column) -> Column:
     return trim_space(text).rlike(DECIMAL_TEXT)
 
 
-def json_double(value: Column) -> Column:
+def json_double(value: Column, t: Column | None = None) -> Column:
     """A JSON number, or a string holding a decimal number ('12.50'); else null."""
-    t = variant_type(value)
+    t = variant_type(value) if t is None else t
     text = _get(value, "string")
     return (
         F.when(_is_number_type(t), _get(value, "double"))
@@ -88,15 +91,28 @@ def json_double(value: Column) -> Column:
     )
 
 
-def json_is_amount(value: Column) -> Column:
+def json_is_amount(value: Column, t: Column | None = None) -> Column:
     """True when a value is a JSON number or a decimal-number string."""
-    t = variant_type(value)
+    t = variant_type(value) if t is None else t
     return _is_number_type(t) | ((t == "STRING") & is_decimal_text(_get(value, "string")))
 
 
-def json_string(value: Column) -> Column:
+def json_string(value: Column, t: Column | None = None) -> Column:
     """The text of a JSON string; null for any other JSON type."""
-    return F.when(variant_type(value) == "STRING", _get(value, "string"))
+    t = variant_type(value) if t is None else t
+    return F.when(t == "STRING", _get(value, "string"))
+
+
+def with_fields(df: DataFrame, value_col: str, names: list[str]) -> DataFrame:
+    """Add ``_v_<name>`` (the field's variant) and ``_t_<name>`` (its type) for each field.
+
+    Two projections, so every field is looked up and typed once per record;
+    the extraction functions then take the precomputed type.
+    """
+    keep = [c for c in df.columns if c != value_col]
+    looked = df.select(*keep, value_col, *[field(F.col(value_col), n).alias(f"_v_{n}") for n in names])
+    return looked.select(*keep, value_col, *[F.col(f"_v_{n}") for n in names],
+                         *[variant_type(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names])
 
 
 def json_fields(value: Column) -> Column:

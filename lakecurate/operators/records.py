@@ -8,11 +8,24 @@ from pyspark.sql import functions as F
 from lakecurate.functions import jsonvalues as J
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core before CPU-heavy row work.
+
+    A table written as one large row group scans as a single task; parsing it
+    there would leave the other cores idle.  When the scan has fewer partitions
+    than the session's default parallelism it is round-robin repartitioned;
+    large inputs, which scan as many splits, pass through without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_doc`` (the parsed variant) and ``_kind`` ('{', '[' or '' for other values).
 
     ``_doc`` is null for text that is not valid JSON.
     """
+    lines = spread(lines)
     return lines.withColumn("_doc", J.parse_json(F.col(line_col))).withColumn(
         "_kind", F.when(F.col("_doc").isNotNull(), J.top_level_kind(F.col(line_col))))
 

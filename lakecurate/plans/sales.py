@@ -36,14 +36,22 @@ def silver_order() -> list[Column]:
             F.col("line_no").desc(), F.col("pos").desc()]
 
 
-def _fields(rec: Column) -> list[Column]:
-    return [
-        J.json_bigint(J.field(rec, "id_venda")).alias("id_venda"),
-        J.json_bigint(J.field(rec, "id_funcionario")).alias("id_funcionario"),
-        J.json_bigint(J.field(rec, "id_categoria")).alias("id_categoria"),
-        J.json_string(J.field(rec, "data_venda")).alias("data_venda"),
-        J.json_double(J.field(rec, "venda")).alias("venda"),
-    ]
+FIELDS = ["id_venda", "id_funcionario", "id_categoria", "data_venda", "venda"]
+
+
+def _v(name: str) -> Column:
+    return F.col(f"_v_{name}")
+
+
+def _t(name: str) -> Column:
+    return F.col(f"_t_{name}")
+
+
+def _fields() -> list[Column]:
+    """The record fields, from the looked-up variants and types of :func:`J.with_fields`."""
+    ids = [J.json_bigint(_v(n), _t(n)).alias(n) for n in ("id_venda", "id_funcionario", "id_categoria")]
+    return [*ids, J.json_string(_v("data_venda"), _t("data_venda")).alias("data_venda"),
+            J.json_double(_v("venda"), _t("venda")).alias("venda")]
 
 
 def json_records(raw: DataFrame) -> DataFrame:
@@ -53,8 +61,8 @@ def json_records(raw: DataFrame) -> DataFrame:
     numbers or decimal-number strings; data_venda keeps a JSON string as text.
     Other fields are ignored, missing ones are null.
     """
-    recs = explode_records(raw.select("path", "run_date", "line_no", "line"))
-    return recs.select("path", "run_date", "line_no", "pos", *_fields(F.col("_rec")))
+    recs = J.with_fields(explode_records(raw.select("path", "run_date", "line_no", "line")), "_rec", FIELDS)
+    return recs.select("path", "run_date", "line_no", "pos", *_fields())
 
 
 def type_records(records: DataFrame) -> DataFrame:
@@ -96,19 +104,19 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
     exploded = parsed.select("path", "run_date", "line_no", bad.alias("_bad"),
                              F.posexplode(elements).alias("_pos0", "_rec"))
-    rec = F.col("_rec")
-    venda = J.field(rec, "venda")
-    date_text = J.json_string(J.field(rec, "data_venda"))
+    fielded = J.with_fields(exploded, "_rec", ["id_venda", "data_venda", "venda"])
+    date_text = J.json_string(_v("data_venda"), _t("data_venda"))
+    ok = ~F.col("_bad")
     reasons = F.array_compact(F.array(
         F.when(F.col("_bad"), F.lit("bad_json")),
-        F.when(~F.col("_bad") & J.json_bigint(J.field(rec, "id_venda")).isNull(), F.lit("null_key")),
-        F.when(~F.col("_bad") & date_text.isNotNull() & parse_sale_date(date_text).isNull(), F.lit("bad_date")),
-        F.when(~F.col("_bad") & venda.isNotNull() & (J.variant_type(venda) != "VOID") & ~J.json_is_amount(venda),
+        F.when(ok & J.json_bigint(_v("id_venda"), _t("id_venda")).isNull(), F.lit("null_key")),
+        F.when(ok & date_text.isNotNull() & parse_sale_date(date_text).isNull(), F.lit("bad_date")),
+        F.when(ok & _v("venda").isNotNull() & (_t("venda") != "VOID") & ~J.json_is_amount(_v("venda"), _t("venda")),
                F.lit("bad_amount")),
     ))
-    return exploded.select(
+    return fielded.select(
         "path", "run_date", "line_no",
-        F.when(~F.col("_bad"), (F.col("_pos0") + 1).cast("int")).alias("pos"),
+        F.when(ok, (F.col("_pos0") + 1).cast("int")).alias("pos"),
         F.explode(reasons).alias("reason"))
 
 
