@@ -18,6 +18,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakecurate.functions.jsonvalues import trim_space
 from lakecurate.functions.text import STOP_TEXT, contains_bytes, is_valid_utf8, utf8_text
@@ -112,7 +113,7 @@ def name_versions(names: DataFrame) -> DataFrame:
         "seen_runs")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 
