@@ -85,3 +85,14 @@ def test_anomalies_flag_planted_outliers(spark):
     flagged = {r.id_venda for r in scored.where("is_anomaly").collect()}
     assert set(range(90000, 90005)) <= flagged
     assert len(flagged) <= 0.01 * silver.count() + 5
+
+
+def test_salted_lookup_equals_plain_join(spark):
+    from lakecurate.operators.joins import lookup_join
+    silver = skewed_silver(spark, n=3000)
+    staff = spark.createDataFrame([(i, f"P{i}") for i in range(1, 50)], "id_funcionario bigint, nome string")
+    plain = sorted(map(tuple, silver.join(staff, "id_funcionario", "left").collect()), key=repr)
+    salted = lookup_join(silver, staff, "id_funcionario", broadcast_rows=0, hot_rows=100, salts=4)
+    assert sorted(map(tuple, salted.collect()), key=repr) == plain
+    broadcast = lookup_join(silver, staff, "id_funcionario")
+    assert sorted(map(tuple, broadcast.collect()), key=repr) == plain

@@ -84,3 +84,12 @@ def test_history_current_versions_equal_silver(spark):
     feed = change_feed(recs)
     firsts = recs.where("id_venda is not null").groupBy("id_venda").agg({"run_date": "min"}).count()
     assert feed.where("change = 'insert'").count() == firsts
+
+
+def test_hot_keys_are_ranked_across_tasks_like_a_window(spark):
+    from lakecurate.operators.dedup import rank_versions
+    from lakecurate.plans.sales import silver_order
+    recs = random_records(spark, 5, n=600)
+    plain = rank_versions(recs, ["id_venda"], silver_order(), "r", hot_rows=None)
+    split = rank_versions(recs, ["id_venda"], silver_order(), "r", hot_rows=5)   # most ids count as hot
+    assert rows(split) == rows(plain)
