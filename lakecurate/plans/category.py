@@ -132,7 +132,7 @@ def category_drop_missing_days(spark: SparkSession, tables: str) -> DataFrame:
                   .select("run_date", "last_drop"))
 
 
-# -- reference SQL (DuckDB) --------------------------------------------------------------------
+# -- the same rules as DuckDB statements, for the test-suite --------------------------------
 
 CATEGORY_SILVER_SNAPSHOT_SQL = """
 SELECT id, nome_categoria, descricao FROM (

@@ -66,7 +66,7 @@ def sales_audit_sample(spark: SparkSession, tables: str, fraction: float = 0.01,
     return stratified_sample(silver, "id_categoria", ["id_venda"], fraction, seed)
 
 
-# -- reference SQL (DuckDB) --------------------------------------------------------------------
+# -- the same rules as DuckDB statements, for the test-suite --------------------------------
 
 def _silver_sql() -> str:
     from lakecurate.plans.sales import SALES_SILVER_LATEST_SQL

@@ -85,7 +85,7 @@ def sales_raw_landing(spark: SparkSession, tables: str, run_date: dt.date = DEFA
     return landing_lines(spark, land_extract(extract, lake, run_date))
 
 
-# -- reference SQL (DuckDB) --------------------------------------------------------------------
+# -- the same rules as DuckDB statements, for the test-suite --------------------------------
 
 _MARK_SQL = """(SELECT max(CAST(split_part(path, '/', 2) AS DATE)) FROM lake_files
    WHERE starts_with(path, 'raw/') AND ends_with(path, 'venda.json')

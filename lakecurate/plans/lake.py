@@ -151,7 +151,7 @@ def landing_batch_sequence(spark: SparkSession, tables: str) -> DataFrame:
     return batch_sequence(Tables(spark, tables).venda_raw)
 
 
-# -- reference SQL (DuckDB) --------------------------------------------------------------------
+# -- the same rules as DuckDB statements, for the test-suite --------------------------------
 
 LANDED_FILES_LISTING_SQL = r"""
 SELECT path, CAST(split_part(path, '/', 2) AS DATE) AS landing_date,

@@ -236,7 +236,7 @@ def star_schema_publish(spark: SparkSession, tables: str) -> DataFrame:
         return blocked.report
 
 
-# -- reference SQL (DuckDB) --------------------------------------------------------------------
+# -- the same rules as DuckDB statements, for the test-suite --------------------------------
 
 def _snapshots_sql() -> dict[str, str]:
     from lakecurate.plans.category import CATEGORY_SILVER_SNAPSHOT_SQL

@@ -149,7 +149,7 @@ def sales_bronze_quarantine_rows(spark: SparkSession, tables: str) -> DataFrame:
     return quarantine(Tables(spark, tables).venda_raw)
 
 
-# -- reference SQL (DuckDB) ----------------------------------------------------------------
+# -- the same rules as DuckDB statements, for the test-suite --------------------------------
 # The same rules restated in DuckDB SQL over the input tables; the test-suite
 # compares each query with its statement.
 

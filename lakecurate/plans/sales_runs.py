@@ -300,7 +300,7 @@ def source_lake_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return reconcile(t.venda_db, latest_sales(typed_sales(t.venda_raw)))
 
 
-# -- reference SQL (DuckDB) --------------------------------------------------------------------
+# -- the same rules as DuckDB statements, for the test-suite --------------------------------
 # Brute force: the silver row of a sale after run date L is the best of its
 # records with run_date <= L.
 

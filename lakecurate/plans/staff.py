@@ -265,7 +265,7 @@ def http_scan_rate(spark: SparkSession, tables: str) -> DataFrame:
                        F.when(span != 0, F.col("requests") / span).alias("per_second"))
 
 
-# -- reference SQL (DuckDB) --------------------------------------------------------------------
+# -- the same rules as DuckDB statements, for the test-suite --------------------------------
 
 _LATEST_SQL = """
   SELECT * FROM (
