@@ -30,9 +30,11 @@ def append_batch(df: DataFrame, path: str, batch_cols: Sequence[str] = ("run_dat
 
     Only the partitions present in ``df`` are written (dynamic overwrite), so
     earlier batches are never touched and rerunning a batch replaces it instead
-    of duplicating it.
+    of duplicating it.  The rows are rebalanced on the batch columns first: AQE
+    sizes the write tasks to its advisory partition size, merging small batches
+    into one file and splitting a heavy batch over several tasks.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *batch_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*batch_cols).parquet(path))
 
 
@@ -42,7 +44,7 @@ def overwrite_snapshot(df: DataFrame, path: str, files: int | None = None) -> No
     Compaction is meant for dimension snapshots, whose size follows the number
     of staff or categories, not the volume of sales.
     """
-    out = df.repartition(files) if files else df
+    out = df.repartition(files) if files else df.hint("rebalance")
     out.write.mode("overwrite").parquet(path)
 
 
