@@ -1,9 +1,9 @@
 """Table contracts: the constraints a published table declares, checked by Spark.
 
 Parquet catalog tables do not enforce NOT NULL or primary keys, so a
-contract is checked before any load.  Counting is two aggregations per table:
-one pass over the rows for null, length and range rules, and one grouping by
-key for duplicates (partial aggregation keeps a hot key cheap).
+contract is checked before any load.  Counting is one pass per table: a
+grouping by key that counts rows and rule violations per key (partial
+aggregation keeps a hot key cheap), summed into one row per rule.
 """
 
 from __future__ import annotations
@@ -48,17 +48,28 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def violation_counts(df: DataFrame, contract: Contract) -> DataFrame:
-    """One row per rule: table_name, column_name, rule, violations (zeros included)."""
+    """One row per rule: table_name, column_name, rule, violations (zeros included).
+
+    One pass over the rows: they are grouped by key with a count and a count
+    per rule (partially aggregated, so a hot or null key costs one row per map
+    task), then the per-key rows are summed.  A key held by ``n > 1`` rows
+    counts ``n`` duplicate rows.  Grouping by the key reuses the key
+    partitioning a deduplicated snapshot already has.
+    """
     rules = contract.rules()
-    counts = df.agg(*[F.count_if(pred).alias(f"r{i}") for i, (_, _, pred) in enumerate(rules)])
+    key = F.col(contract.key)
+    per_key = df.groupBy(key.alias("_key")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(pred).alias(f"r{i}") for i, (_, _, pred) in enumerate(rules)])
+    dup = F.when(F.col("_key").isNotNull() & (F.col("_n") > 1), F.col("_n"))
+    totals = per_key.agg(*[F.coalesce(F.sum(f"r{i}"), F.lit(0)).alias(f"r{i}") for i in range(len(rules))],
+                         F.coalesce(F.sum(dup), F.lit(0)).alias("dup"))
+    named = {(c, r): F.col(f"r{i}") for i, (c, r, _) in enumerate(rules)}
+    named[(contract.key, "duplicate_key")] = F.col("dup")
     stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("rule"),
-                                           F.col(f"r{i}").cast("bigint").alias("violations"))
-                                  for i, (c, r, _) in enumerate(rules)]))
-    per_rule = counts.select(stacked.alias("v")).select("v.column_name", "v.rule", "v.violations")
-    dup = duplicate_keys(df, contract.key).agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))
-    dup = dup.select(F.lit(contract.key).alias("column_name"), F.lit("duplicate_key").alias("rule"), "violations")
-    return per_rule.unionByName(dup).select(F.lit(contract.table).alias("table_name"), "column_name", "rule",
-                                            "violations")
+                                           named[(c, r)].cast("bigint").alias("violations"))
+                                  for c, r in contract.rule_order()]))
+    return totals.select(stacked.alias("v")).select(F.lit(contract.table).alias("table_name"), "v.column_name",
+                                                    "v.rule", "v.violations")
 
 
 def violation_rows(df: DataFrame, contract: Contract) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,25 +12,30 @@ HOT_KEY_ROWS = 2_000_000   # fact rows above which one key is split across tasks
 SALTS = 32                 # tasks a hot key is spread over
 
 
-def lookup_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
+def lookup_join(fact: DataFrame, dim: DataFrame, key: str | Sequence[str], how: str = "left",
                 broadcast_rows: int = BROADCAST_ROWS, hot_rows: int = HOT_KEY_ROWS, salts: int = SALTS) -> DataFrame:
-    """Join ``fact`` to ``dim`` on ``key`` (a column of both; dim keys unique).
+    """Join ``fact`` to ``dim`` on ``key`` (one column or several, in both; dim keys unique).
 
     The dimension is counted first: within ``broadcast_rows`` it is broadcast
     and the fact is never shuffled.  Beyond that the join shuffles, and every
     fact key holding more than ``hot_rows`` rows is salted: its fact rows are
     spread over ``salts`` sub-keys and its dimension row is copied to each, so
     no task receives a whole hot key.  Hot keys are found by a partially
-    aggregated count; there are at most rows / hot_rows of them.
+    aggregated count; there are at most rows / hot_rows of them, so the table
+    marking them is broadcast.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if dim.count() <= broadcast_rows:
-        return fact.join(F.broadcast(dim), key, how)
-    hot = [r[0] for r in fact.groupBy(key).count().where(F.col("count") > hot_rows).select(key).collect()]
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    salted_fact = fact.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*fact.columns), F.lit(salts)))
-                                  .otherwise(F.lit(0)).cast("int"))
-    salted_dim = dim.withColumn("_salt", F.explode(
-        F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
-    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+        return fact.join(F.broadcast(dim), keys, how)
+    hot = (fact.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys)
+               .withColumn("_hot", F.lit(True)))
+    if hot.isEmpty():
+        return fact.join(dim, keys, how)
+    hot = F.broadcast(hot)
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    salted_fact = fact.join(hot, keys, "left").withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts)))
+                  .otherwise(F.lit(0)).cast("int")).drop("_hot")
+    salted_dim = dim.join(hot, keys, "left").withColumn("_salt", F.explode(
+        F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))).drop("_hot")
+    return salted_fact.join(salted_dim, [*keys, "_salt"], how).drop("_salt")

@@ -49,6 +49,21 @@ def explode_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
         *cols, (F.col("_pos0") + 1).cast("int").alias("pos"), "_rec")
 
 
+def line_summary(lines: DataFrame, by: str = "run_date", line_col: str = "line") -> DataFrame:
+    """Per ``by`` value: lines, records (as :func:`explode_records` counts them) and bad lines.
+
+    One parse of every line and one partially aggregated grouping; no record
+    is materialised.
+    """
+    parsed = parse_lines(lines.select(by, line_col), line_col)
+    records = (F.when(F.col("_kind") == "{", F.lit(1))
+               .when(F.col("_kind") == "[", F.coalesce(F.size(J.json_elements(F.col("_doc"))), F.lit(0)))
+               .otherwise(F.lit(0)))
+    bad = F.col("_doc").isNull() | (F.col("_kind") == "")
+    return parsed.groupBy(by).agg(F.count(F.lit(1)).alias("lines"), F.sum(records).cast("bigint").alias("records"),
+                                  F.count_if(bad).alias("bad_lines"))
+
+
 def bad_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The lines that are not valid JSON or whose top level is not an object or array."""
     parsed = parse_lines(lines, line_col)

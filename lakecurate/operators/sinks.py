@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,7 +26,8 @@ def land_json_lines(df: DataFrame, path: str) -> None:
     rows_to_json(df).write.mode("overwrite").text(path)
 
 
-def append_batch(df: DataFrame, path: str, batch_cols: Sequence[str] = ("run_date",)) -> None:
+def append_batch(df: DataFrame, path: str, batch_cols: Sequence[str] = ("run_date",),
+                 observe: bool = False) -> int | None:
     """Add a batch to an append-only history, one partition per batch.
 
     Only the partitions present in ``df`` are written (dynamic overwrite), so
@@ -33,21 +35,45 @@ def append_batch(df: DataFrame, path: str, batch_cols: Sequence[str] = ("run_dat
     of duplicating it.  The rows are rebalanced on the batch columns first: AQE
     sizes the write tasks to its advisory partition size, merging small batches
     into one file and splitting a heavy batch over several tasks.
+
+    With ``observe`` the number of rows written is returned, counted by the
+    write job itself (an observed metric), not by a second pass.
     """
+    obs = Observation() if observe else None
+    if obs is not None:
+        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     (df.hint("rebalance", *batch_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*batch_cols).parquet(path))
+    if obs is None:
+        return None
+    try:
+        return int(obs.get["rows"])
+    except Py4JJavaError:
+        # An input without partitions runs no task, so no metric row is reported.
+        return 0
 
 
 def overwrite_snapshot(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Replace a snapshot as a whole; ``files`` compacts it to that many files.
+    """Replace a snapshot as a whole.
 
-    Compaction is meant for dimension snapshots, whose size follows the number
-    of staff or categories, not the volume of sales.
+    By default the rows are rebalanced and AQE sizes the files to its advisory
+    partition size, so a small snapshot (a dimension) becomes one file and a
+    large one many.  ``files`` forces that many files instead.
     """
     out = df.repartition(files) if files else df.hint("rebalance")
     out.write.mode("overwrite").parquet(path)
 
 
+def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Records of JSON files that each hold one array of objects (or one object), over many lines.
+
+    Such files cannot be split, so each is read by one task; landings written
+    by this library are JSON Lines instead and split freely.  A broken file
+    fails the read rather than giving null rows.
+    """
+    return spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+
+
 def data_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> DataFrame:
     """The data files under a folder (recursively), by name suffix; markers and notes are ignored."""
     try:

@@ -77,9 +77,9 @@ def read_category_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def rebuild_category_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Rewrite the category snapshot as one file from every bronze batch; fails first if there is none."""
+    """Rewrite the category snapshot from every bronze batch, compacted by size; fails first if there is none."""
     require_data_files(spark, lake.bronze("categoria"))
-    overwrite_snapshot(current_categories(read_category_bronze(spark, lake)), lake.silver("categoria"), files=1)
+    overwrite_snapshot(current_categories(read_category_bronze(spark, lake)), lake.silver("categoria"))
     return spark.read.parquet(lake.silver("categoria"))
 
 

@@ -10,10 +10,12 @@ all sales when a group is too small, and scores each landing's new sales.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecurate.operators.joins import lookup_join
 from lakecurate.plans.sales import latest_sales, typed_sales
 from lakecurate.session import Tables
 
@@ -67,9 +69,17 @@ def log_amount(col: F.Column) -> F.Column:
 
 
 def robust_profile(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Median, MAD and size of ``_x`` per group of ``keys`` (group tables are small: AQE broadcasts them)."""
+    """Median, MAD and size of ``_x`` per group of ``keys``.
+
+    Both statistics are quantile sketches that combine map-side, so a hot
+    group costs one sketch per map task.  The per-group medians join back to
+    the rows through :func:`lookup_join`: broadcast after counting the
+    groups, or salted on hot groups when there are too many to broadcast.
+    Rows whose key has a null part form no group of their own here.
+    """
     med = df.groupBy(*keys).agg(F.percentile_approx("_x", 0.5, 10000).alias("median"), F.count("*").alias("n"))
-    mad = df.join(med, keys).groupBy(*keys).agg(
+    med = med.where(~reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]))
+    mad = lookup_join(df, med.select(*keys, "median"), keys, "inner").groupBy(*keys).agg(
         F.percentile_approx(F.abs(F.col("_x") - F.col("median")), 0.5, 10000).alias("mad"))
     return med.join(mad, keys)
 

@@ -93,19 +93,26 @@ def ddl(contract: Contract) -> str:
 def write_fact(df: DataFrame, table: str, path: str, buckets: int = FACT_BUCKETS, salt: int = FACT_SALT) -> None:
     """Write the fact bucketed by employee and sorted by (category, employee) inside each bucket.
 
-    Rows are spread over write tasks by (employee, salt): one employee's rows
-    all land in its bucket, but a hot employee is written by ``salt`` tasks in
-    parallel instead of one, so each bucket has at most ``salt`` files.
+    Rows are spread over write tasks by (bucket, salt).  The bucket is
+    computed exactly as the table's bucketing does (Murmur3 of the employee
+    id, modulo the bucket count), so a task only holds rows of its own
+    bucket and writes one file; a bucket holding a hot employee is written
+    by ``salt`` tasks in parallel instead of one.  The table therefore has at
+    most ``buckets * salt`` files.
     """
-    spread = df.repartition(buckets * salt, F.col("id_funcionario"),
-                            F.pmod(F.xxhash64("id_venda"), F.lit(salt)))
+    bucket = F.pmod(F.hash(F.col("id_funcionario")), F.lit(buckets))
+    spread = df.repartition(buckets * salt, bucket, F.pmod(F.xxhash64("id_venda"), F.lit(salt)))
     (spread.write.mode("overwrite").format("parquet").option("path", path)
            .bucketBy(buckets, "id_funcionario").sortBy("id_categoria", "id_funcionario").saveAsTable(table))
 
 
 def write_dimension(df: DataFrame, table: str, path: str) -> None:
-    """Write a dimension as one file sorted by id (dimensions follow staff and category counts)."""
-    (df.repartition(1).sortWithinPartitions("id").write.mode("overwrite").format("parquet")
+    """Write a dimension sorted by id.
+
+    Range partitioning on id keeps the files in id order, and AQE sizes them:
+    a dimension of a few thousand names is one file, a large one is split.
+    """
+    (df.repartitionByRange(F.col("id")).sortWithinPartitions("id").write.mode("overwrite").format("parquet")
        .option("path", path).saveAsTable(table))
 
 

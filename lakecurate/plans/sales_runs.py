@@ -38,25 +38,30 @@ RANK_FIELDS = ["data_venda", "run_date", "path", "line_no", "pos"]
 
 # -- bronze ------------------------------------------------------------------------------------
 
-def write_bronze(raw: DataFrame, lake: Lake) -> None:
-    """Type raw lines into bronze batches, quarantine their problems, then advance the marks."""
-    append_batch(typed_sales(raw), lake.bronze("venda"))
-    append_batch(quarantine(raw), lake.quarantine("venda"))
+def write_bronze(raw: DataFrame, lake: Lake) -> dict[str, int]:
+    """Type raw lines into bronze batches, quarantine their problems, then advance the marks.
+
+    Returns the rows each write stored (bronze records, quarantine rows, marks),
+    counted by the writes themselves.
+    """
+    written = {"bronze": append_batch(typed_sales(raw), lake.bronze("venda"), observe=True),
+               "quarantine": append_batch(quarantine(raw), lake.quarantine("venda"), observe=True)}
     marks = raw.groupBy("run_date").agg(F.count("*").alias("raw_lines"))
-    append_batch(marks, lake.marks("venda"))
+    written["marks"] = append_batch(marks, lake.marks("venda"), observe=True)
+    return written
 
 
-def ingest_sales_day(raw: DataFrame, lake: Lake, run_date: dt.date) -> None:
+def ingest_sales_day(raw: DataFrame, lake: Lake, run_date: dt.date) -> dict[str, int]:
     """One run date's bronze batch; reads only that date's landing and fails if it is missing."""
     day = raw.where(F.col("run_date") == F.lit(run_date))
     if day.isEmpty():
         raise MissingInput(f"no sales landing for {run_date}")
-    write_bronze(day, lake)
+    return write_bronze(day, lake)
 
 
-def backfill_sales_bronze(raw: DataFrame, lake: Lake) -> None:
+def backfill_sales_bronze(raw: DataFrame, lake: Lake) -> dict[str, int]:
     """All landed run dates at once: one job writing one bronze partition per run date."""
-    write_bronze(raw, lake)
+    return write_bronze(raw, lake)
 
 
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -191,24 +196,27 @@ def replay_landings(spark: SparkSession, raw: DataFrame, lake: Lake) -> DataFram
 # -- audits ------------------------------------------------------------------------------------
 
 def corrections(typed: DataFrame) -> DataFrame:
-    """Sales whose (date, amount) changed across records, with first and surviving values."""
+    """Sales whose (date, amount) changed across records, with first and surviving values.
+
+    One grouping by sale, partially aggregated.  The survivor is the greatest
+    record in the silver order (``max`` over a struct compares left to right,
+    nulls lowest).  A backdated correction was lost when a dated record landed
+    after the survivor's landing: the survivor holds the greatest date, so any
+    later dated record carries an earlier one.
+    """
     recs = typed.where(F.col("id_venda").isNotNull())
-    win = latest_with_lineage(recs).select(
-        "id_venda", F.col("data_venda").alias("silver_data_venda"), F.col("venda").alias("silver_venda"),
-        F.col("run_date").alias("win_run_date"))
-    joined = recs.join(win, "id_venda")
     order = F.struct("run_date", "path", "line_no", "pos")
-    agg = joined.groupBy("id_venda").agg(
+    agg = recs.groupBy("id_venda").agg(
         F.count_distinct(F.struct("data_venda", "venda")).alias("versions"),
         F.min("run_date").alias("first_run_date"), F.max("run_date").alias("last_run_date"),
         F.min_by(F.struct("data_venda", "venda"), order).alias("first"),
-        F.first("silver_data_venda").alias("silver_data_venda"), F.first("silver_venda").alias("silver_venda"),
-        F.max((F.col("run_date") > F.col("win_run_date")) & F.col("data_venda").isNotNull()
-              & (F.col("data_venda") < F.col("silver_data_venda"))).alias("backdated"))
+        F.max(F.struct(*RANK_FIELDS, "venda")).alias("win"),
+        F.max(F.when(F.col("data_venda").isNotNull(), F.col("run_date"))).alias("dated_last"))
     return agg.where(F.col("versions") > 1).select(
         "id_venda", F.col("versions").cast("int"), "first_run_date", "last_run_date",
         F.col("first.data_venda").alias("first_data_venda"), F.col("first.venda").alias("first_venda"),
-        "silver_data_venda", "silver_venda", F.coalesce("backdated", F.lit(False)).alias("backdated"))
+        F.col("win.data_venda").alias("silver_data_venda"), F.col("win.venda").alias("silver_venda"),
+        F.coalesce(F.col("dated_last") > F.col("win.run_date"), F.lit(False)).alias("backdated"))
 
 
 def reconcile(source: DataFrame, silver: DataFrame) -> DataFrame:

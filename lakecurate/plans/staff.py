@@ -129,10 +129,12 @@ def land_scans(names: DataFrame, lake: Lake) -> None:
     """Land each successful scan's names as JSON Lines under raw/funcionario/run_date=<date>/.
 
     Failed scans have no rows and so land nothing.  One job writes every run
-    date given; rerunning a date replaces its landing.
+    date given; rerunning a date replaces its landing.  Rows are rebalanced on
+    the run date first, so each landing is written by one task (a heavy one by
+    several) instead of one file per run date in every task.
     """
     landed = names.select(F.to_json(F.struct("id", "name"), {"ignoreNullFields": "false"}).alias("value"),
-                          "run_date")
+                          "run_date").hint("rebalance", "run_date")
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("run_date").text(lake.raw_root("funcionario")))
 
@@ -160,9 +162,9 @@ def read_staff_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def rebuild_staff_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Rewrite the staff snapshot as a single file; fails first if bronze has no data files."""
+    """Rewrite the staff snapshot, compacted to as few files as its size needs; fails first if bronze has no data files."""
     require_data_files(spark, lake.bronze("funcionario"))
-    overwrite_snapshot(current_names(read_staff_bronze(spark, lake)), lake.silver("funcionario"), files=1)
+    overwrite_snapshot(current_names(read_staff_bronze(spark, lake)), lake.silver("funcionario"))
     return spark.read.parquet(lake.silver("funcionario"))
 
 

@@ -20,6 +20,10 @@ SESSION_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Jobs build plans from hundreds of column expressions.  Recording the
+    # Python call site of every API call costs several JVM round trips per
+    # call on the driver; error messages still name the failing expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

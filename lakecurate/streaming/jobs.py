@@ -160,7 +160,7 @@ def stream_staff_snapshot(spark: SparkSession, source: str, lake_root: str, chec
             append_batch(collected, names, ["run_date"])
         ok = spark.read.parquet(outcomes).where(F.col("outcome") == "ok").select("run_date")
         bronze = spark.read.schema("id bigint, name string, run_date date").parquet(names).join(ok, "run_date")
-        current_names(bronze).repartition(1).write.mode("overwrite").parquet(snapshot)
+        current_names(bronze).hint("rebalance").write.mode("overwrite").parquet(snapshot)
 
     _run(stream, handle, checkpoint, available_now)
     return spark.read.parquet(snapshot).select("id", "name")

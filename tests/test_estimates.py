@@ -96,3 +96,18 @@ def test_salted_lookup_equals_plain_join(spark):
     assert sorted(map(tuple, salted.collect()), key=repr) == plain
     broadcast = lookup_join(silver, staff, "id_funcionario")
     assert sorted(map(tuple, broadcast.collect()), key=repr) == plain
+
+
+def test_salted_lookup_on_two_keys_equals_plain_join(spark):
+    from lakecurate.operators.joins import lookup_join
+    # Key (1, 1) is hot; (2, None) and (None, 1) never match; (3, 3) has no dimension row.
+    fact = spark.createDataFrame(
+        [(1, 1, float(i)) for i in range(40)] + [(2, None, 1.0), (None, 1, 2.0), (3, 3, 3.0), (2, 2, 4.0)],
+        "a bigint, b bigint, x double")
+    dim = spark.createDataFrame([(1, 1, "p"), (2, 2, "q"), (4, 4, "r")], "a bigint, b bigint, name string")
+    for how in ("left", "inner"):
+        plain = sorted(map(tuple, fact.join(dim, ["a", "b"], how).collect()), key=str)
+        salted = lookup_join(fact, dim, ["a", "b"], how, broadcast_rows=0, hot_rows=10, salts=4)
+        broadcast = lookup_join(fact, dim, ["a", "b"], how)
+        assert sorted(map(tuple, salted.collect()), key=str) == plain
+        assert sorted(map(tuple, broadcast.collect()), key=str) == plain

@@ -88,3 +88,50 @@ def test_category_history_with_schema_drift(spark, tmp_path):
     got = sorted(map(tuple, cat.rebuild_category_silver(spark, lake).select("id", "nome_categoria", "descricao")
                      .collect()))
     assert got == [(1, "Leitura", "papel"), (2, "Jogos", None), (3, "Calçados", None)]
+
+
+def test_append_batch_reports_rows_written_and_reruns_replace_the_batch(spark, tmp_path):
+    from lakecurate.operators.sinks import append_batch
+    path = str(tmp_path / "history")
+    day1 = spark.createDataFrame([(1, dt.date(2025, 5, 1)), (2, dt.date(2025, 5, 1))], "id bigint, run_date date")
+    day2 = spark.createDataFrame([(3, dt.date(2025, 5, 2))], "id bigint, run_date date")
+    empty = spark.createDataFrame([], "id bigint, run_date date")
+    assert append_batch(day1, path, observe=True) == 2
+    assert append_batch(day2, path, observe=True) == 1
+    assert append_batch(day1, path, observe=True) == 2          # a rerun replaces its own batch
+    assert append_batch(empty, path, observe=True) == 0
+    assert append_batch(day2, path) is None
+    got = sorted((r["id"], r["run_date"]) for r in spark.read.parquet(path).collect())
+    assert got == [(1, dt.date(2025, 5, 1)), (2, dt.date(2025, 5, 1)), (3, dt.date(2025, 5, 2))]
+
+
+def test_json_array_files_read_as_records(spark, tmp_path):
+    from lakecurate.operators.sinks import read_json_records
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # A pretty-printed array over many lines, a single object, and an empty array.
+    (folder / "a.json").write_text('[\n  {"id": 1, "name": "Ana"},\n  {"id": 2, "name": null},\n'
+                                   '  {"id": 3, "name": "Jos\\u00e9", "extra": true}\n]\n')
+    (folder / "b.json").write_text('{"id": 4, "name": "  Bia "}')
+    (folder / "c.json").write_text('[]')
+    got = sorted(tuple(r) for r in read_json_records(spark, str(folder), "id bigint, name string").collect())
+    assert got == [(1, "Ana"), (2, None), (3, "José"), (4, "  Bia ")]
+    (folder / "d.json").write_text('[{"id": 5, "name": "x"},')
+    with pytest.raises(Exception):
+        read_json_records(spark, str(folder), "id bigint, name string").collect()
+
+
+def test_bronze_write_reports_what_each_stage_stored(spark, tmp_path):
+    from lakecurate.plans.sales_runs import backfill_sales_bronze
+    raw = spark.createDataFrame([
+        ("raw/2025-05-01/s000/venda.json", dt.date(2025, 5, 1), 1,
+         '[{"id_venda": 1, "data_venda": "2025-05-01", "venda": 5}, {"id_venda": 2}]'),
+        ("raw/2025-05-01/s000/venda.json", dt.date(2025, 5, 1), 2, "{not json"),
+        ("raw/2025-05-02/s000/venda.json", dt.date(2025, 5, 2), 1, '{"id_venda": null, "data_venda": "31/12/2025"}'),
+    ], "path string, run_date date, line_no bigint, line string")
+    lake = Lake(str(tmp_path / "lake"))
+    written = backfill_sales_bronze(raw, lake)
+    assert written == {"bronze": read_bronze(spark, lake).count(),
+                       "quarantine": spark.read.parquet(lake.quarantine("venda")).count(),
+                       "marks": 2}
+    assert written["bronze"] == 3 and written["quarantine"] == 3

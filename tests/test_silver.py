@@ -93,3 +93,27 @@ def test_hot_keys_are_ranked_across_tasks_like_a_window(spark):
     plain = rank_versions(recs, ["id_venda"], silver_order(), "r", hot_rows=None)
     split = rank_versions(recs, ["id_venda"], silver_order(), "r", hot_rows=5)   # most ids count as hot
     assert rows(split) == rows(plain)
+
+
+def test_corrections_audit(spark):
+    from lakecurate.plans.sales_runs import corrections
+    b3 = dt.date(2025, 5, 7)
+    rows = [
+        rec(B1, 1, 1, 1, 10), rec(B2, 1, 1, 1, 10),                          # repeat only: no correction
+        rec(B1, 2, 2, 1, 20), rec(B2, 2, 2, 3, 21),                          # later date wins, nothing lost
+        rec(B1, 3, 3, 4, 30), rec(B2, 3, 3, 4, 31),                          # same day: the correction wins
+        rec(B1, 4, 4, 4, 40), rec(B2, 4, 4, 2, 41),                          # backdated correction lost
+        rec(B1, 5, 5, 1, 50), rec(B2, 5, 5, None, 51),                       # undated later landing: not backdated
+        rec(B1, 6, 6, None, 60), rec(B2, 6, 6, None, 61),                    # never dated
+        rec(B1, 7, 7, 4, 70), rec(B2, 7, 7, 2, 71), rec(b3, 7, 7, 4, 72),    # lost, then a same-day correction
+        rec(B1, 8, None, 1, 80), rec(B2, 8, None, 2, 81),                    # no sale id: left out
+    ]
+    got = {r["id_venda"]: tuple(r) for r in corrections(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {
+        2: (2, 2, B1, B2, d(1), 20.0, d(3), 21.0, False),
+        3: (3, 2, B1, B2, d(4), 30.0, d(4), 31.0, False),
+        4: (4, 2, B1, B2, d(4), 40.0, d(4), 40.0, True),
+        5: (5, 2, B1, B2, d(1), 50.0, d(1), 50.0, False),
+        6: (6, 2, B1, B2, None, 60.0, None, 61.0, False),
+        7: (7, 3, B1, b3, d(4), 70.0, d(4), 72.0, False),
+    }
