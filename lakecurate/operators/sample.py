@@ -16,7 +16,7 @@ def uniform(seed: int, cols: Sequence[str]) -> F.Column:
 
 
 def stratified_sample(df: DataFrame, stratum: str, key: Sequence[str], fraction: float, seed: int,
-                      bins: int = 4096) -> DataFrame:
+                      bins: int = 1 << 20) -> DataFrame:
     """Keep ``max(1, round(fraction * n))`` rows of every non-empty stratum.
 
     Rows are ordered by a seeded hash of ``key``; each stratum keeps its
@@ -24,7 +24,9 @@ def stratified_sample(df: DataFrame, stratum: str, key: Sequence[str], fraction:
     whole stratum in one task: rows are counted per (stratum, hash bin), a
     running count over at most ``bins`` rows per stratum finds the bin holding
     the k-th row, every row of lower bins is kept, and only the rows of that
-    one boundary bin (about n / bins of them) are ranked.  Null strata form
+    one boundary bin (about n / bins of them) are ranked.  With about a
+    million bins both per-stratum steps stay near a million rows even for a
+    stratum of 10^12 rows; the result does not depend on ``bins``.  Null strata form
     one stratum.
     """
     hashed = df.withColumn("_u", uniform(seed, key)).withColumn("_bin", F.floor(F.col("_u") * bins))

@@ -87,13 +87,16 @@ def ranked_versions(typed: DataFrame) -> DataFrame:
                          F.col("version_rank").cast("int"))
 
 
-def quarantine(raw: DataFrame) -> DataFrame:
-    """Problems of raw sales, one row per (line or record, reason), in one pass.
+def checked_records(raw: DataFrame) -> DataFrame:
+    """One parse of the raw lines: every record typed as bronze types it, with its problems.
 
-    bad_json: the line is not JSON or its top level is not an object or array
-    (pos null).  Per record: null_key (no id_venda), bad_date (a date text that
+    Columns: the bronze columns, ``bad_line`` and ``reasons``.  A line that is
+    not JSON, or whose top level is not an object or array, gives one row with
+    ``bad_line`` set, null pos and fields, and reason bad_json.  Every record
+    carries its problems: null_key (no id_venda), bad_date (a date text that
     does not parse), bad_amount (a venda that is neither a number nor a
-    decimal-number string).
+    decimal-number string).  Bronze and quarantine are both projections of
+    this, so a job writing both parses each line once.
     """
     parsed = parse_lines(raw.select("path", "run_date", "line_no", "line"))
     bad = F.col("_doc").isNull() | (F.col("_kind") == "")
@@ -102,22 +105,43 @@ def quarantine(raw: DataFrame) -> DataFrame:
         .when(F.col("_kind") == "{", F.array(F.col("_doc")))
         .otherwise(J.json_elements(F.col("_doc")))
     )
-    exploded = parsed.select("path", "run_date", "line_no", bad.alias("_bad"),
+    exploded = parsed.select("path", "run_date", "line_no", bad.alias("bad_line"),
                              F.posexplode(elements).alias("_pos0", "_rec"))
-    fielded = J.with_fields(exploded, "_rec", ["id_venda", "data_venda", "venda"])
+    fielded = J.with_fields(exploded, "_rec", FIELDS)
     date_text = J.json_string(_v("data_venda"), _t("data_venda"))
-    ok = ~F.col("_bad")
+    ok = ~F.col("bad_line")
     reasons = F.array_compact(F.array(
-        F.when(F.col("_bad"), F.lit("bad_json")),
+        F.when(F.col("bad_line"), F.lit("bad_json")),
         F.when(ok & J.json_bigint(_v("id_venda"), _t("id_venda")).isNull(), F.lit("null_key")),
         F.when(ok & date_text.isNotNull() & parse_sale_date(date_text).isNull(), F.lit("bad_date")),
         F.when(ok & _v("venda").isNotNull() & (_t("venda") != "VOID") & ~J.json_is_amount(_v("venda"), _t("venda")),
                F.lit("bad_amount")),
     ))
+    id_venda, id_funcionario, id_categoria, _, venda = _fields()
     return fielded.select(
-        "path", "run_date", "line_no",
-        F.when(ok, (F.col("_pos0") + 1).cast("int")).alias("pos"),
-        F.explode(reasons).alias("reason"))
+        "path", "run_date", "line_no", F.when(ok, (F.col("_pos0") + 1).cast("int")).alias("pos"),
+        id_venda, id_funcionario, id_categoria, parse_sale_date(date_text).alias("data_venda"), venda,
+        "bad_line", reasons.alias("reasons"))
+
+
+def bronze_of(checked: DataFrame) -> DataFrame:
+    """The bronze records of :func:`checked_records` (bad lines are not records)."""
+    return checked.where(~F.col("bad_line")).select(*BRONZE_COLUMNS)
+
+
+def problems_of(checked: DataFrame) -> DataFrame:
+    """The quarantine rows of :func:`checked_records`: one per (line or record, reason)."""
+    return checked.select("path", "run_date", "line_no", "pos", F.explode("reasons").alias("reason"))
+
+
+def quarantine(raw: DataFrame) -> DataFrame:
+    """Problems of raw sales, one row per (line or record, reason), in one pass.
+
+    bad_json: the line is not JSON or its top level is not an object or array
+    (pos null).  Per record: null_key, bad_date, bad_amount (see
+    :func:`checked_records`).
+    """
+    return problems_of(checked_records(raw))
 
 
 def distinct_sale_dates(records: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ from lakecurate.operators.sinks import (MissingInput, append_batch, overwrite_sn
 from lakecurate.operators.versions import null_safe_differs, running_winner, version_ranges
 from lakecurate.plans import extract as ex
 from lakecurate.plans.sales import (BRONZE_COLUMNS, SALES_BRONZE_QUARANTINE_SQL, SALES_BRONZE_SQL,
-                                    SALES_SILVER_LATEST_SQL, SILVER_COLUMNS,
-                                    VALUES, latest_sales, quarantine, silver_order, typed_sales)
+                                    SALES_SILVER_LATEST_SQL, SILVER_COLUMNS, VALUES, bronze_of, checked_records,
+                                    latest_sales, problems_of, quarantine, silver_order, typed_sales)
 from lakecurate.session import Tables, scratch_dir
 
 BRONZE_SCHEMA = ("path string, line_no bigint, pos int, id_venda bigint, id_funcionario bigint, "
@@ -42,10 +43,16 @@ def write_bronze(raw: DataFrame, lake: Lake) -> dict[str, int]:
     """Type raw lines into bronze batches, quarantine their problems, then advance the marks.
 
     Returns the rows each write stored (bronze records, quarantine rows, marks),
-    counted by the writes themselves.
+    counted by the writes themselves.  Each line is parsed once: the checked
+    records are kept on the executors' disks (recomputed from the raw lines if
+    an executor is lost) while bronze and quarantine are written from them.
     """
-    written = {"bronze": append_batch(typed_sales(raw), lake.bronze("venda"), observe=True),
-               "quarantine": append_batch(quarantine(raw), lake.quarantine("venda"), observe=True)}
+    checked = checked_records(raw).persist(StorageLevel.DISK_ONLY)
+    try:
+        written = {"bronze": append_batch(bronze_of(checked), lake.bronze("venda"), observe=True),
+                   "quarantine": append_batch(problems_of(checked), lake.quarantine("venda"), observe=True)}
+    finally:
+        checked.unpersist()
     marks = raw.groupBy("run_date").agg(F.count("*").alias("raw_lines"))
     written["marks"] = append_batch(marks, lake.marks("venda"), observe=True)
     return written

@@ -111,3 +111,16 @@ def test_salted_lookup_on_two_keys_equals_plain_join(spark):
         broadcast = lookup_join(fact, dim, ["a", "b"], how)
         assert sorted(map(tuple, salted.collect()), key=str) == plain
         assert sorted(map(tuple, broadcast.collect()), key=str) == plain
+
+
+def test_stratified_sample_is_the_lowest_hashes_for_any_bin_count(spark):
+    from lakecurate.operators.sample import uniform
+    silver = skewed_silver(spark)
+    pdf = silver.withColumn("_u", uniform(5, ["id_venda"])).toPandas()
+    want = set()
+    for _, group in pdf.groupby("id_categoria", dropna=False):
+        k = max(1, round(0.03 * len(group)))
+        want |= set(group.sort_values(["_u", "id_venda"]).head(k)["id_venda"])
+    for bins in (1, 4, 4096, 1 << 20):
+        got = stratified_sample(silver, "id_categoria", ["id_venda"], 0.03, seed=5, bins=bins)
+        assert {r.id_venda for r in got.collect()} == want
