@@ -124,6 +124,76 @@ def daily_sales_run(spark: SparkSession, source: DataFrame, files: DataFrame, la
     return rebuild_sales_silver(spark, lake)
 
 
+# -- incremental silver: merge only what bronze gained --------------------------------------------
+
+ID_BLOCK = 1_000_000  # sale ids per silver partition; ids ascend with entry time
+SILVER_BLOCKS_SCHEMA = ("id_venda bigint, id_funcionario bigint, id_categoria bigint, data_venda date, "
+                        "venda double, run_date date, path string, line_no bigint, pos int, id_block bigint")
+
+
+def upsert_sales(spark: SparkSession, new: DataFrame, silver: str) -> None:
+    """Merge typed records into a silver table partitioned by id block, rewriting touched blocks only.
+
+    The merged blocks are checkpointed (to the shared checkpoint folder) before
+    they overwrite their partitions, so the write never reads what it replaces.
+    Merging is idempotent, so re-applying a half-applied batch is safe.  Only
+    the list of touched block numbers reaches the driver: at most the id range
+    divided by ``ID_BLOCK``.
+    """
+    block = F.floor(F.col("id_venda") / F.lit(ID_BLOCK)).cast("bigint")
+    new = new.select(*SILVER_LINEAGE).withColumn("id_block", block)
+    touched = [r["id_block"] for r in new.select("id_block").distinct().collect()]
+    try:
+        current = spark.read.schema(SILVER_BLOCKS_SCHEMA).parquet(silver)
+        known = [b for b in touched if b is not None]
+        cond = F.col("id_block").isin(known) if known else F.lit(False)
+        if None in touched:
+            cond = cond | F.col("id_block").isNull()
+        current = current.where(cond)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        current = spark.createDataFrame([], SILVER_BLOCKS_SCHEMA)
+    merged = top_per_key(current.unionByName(new), ["id_venda"], silver_order()).checkpoint()
+    append_batch(merged, silver, ["id_block"])
+
+
+def merged_through(spark: SparkSession, lake: Lake) -> dt.date | None:
+    """The last run date whose bronze batch is merged into the block silver, or None."""
+    try:
+        row = spark.read.schema("run_date date").parquet(lake.marks("venda_silver")).agg(
+            F.max("run_date").alias("d")).first()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return None
+    return row["d"] if row else None
+
+
+def refresh_sales_silver(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Bring the block-partitioned silver up to date by merging only bronze batches not yet merged.
+
+    Bronze is read only for run dates after the last merged one (a partition
+    filter, so older batches are never listed or scanned); those records are
+    merged with the silver rows of the id blocks they touch, and only those
+    blocks are rewritten.  The cost follows the new batches, not the history.
+    The merged-through date is written after the blocks, so an interrupted
+    refresh merges the same batches again, which changes nothing.  Batches
+    appended for dates at or before the merged-through date (a rerun of an
+    old date) need a full :func:`rebuild_sales_silver`.
+    """
+    require_data_files(spark, lake.bronze("venda"))
+    done = merged_through(spark, lake)
+    bronze = read_bronze(spark, lake)
+    new = bronze if done is None else bronze.where(F.col("run_date") > F.lit(done))
+    latest = new.agg(F.max("run_date").alias("d")).first()["d"]
+    if latest is not None:
+        upsert_sales(spark, new, lake.silver("venda_blocks"))
+        mark = spark.createDataFrame([(latest,)], "run_date date").withColumn("merged_at", F.current_timestamp())
+        append_batch(mark, lake.marks("venda_silver"))
+    return spark.read.schema(SILVER_BLOCKS_SCHEMA).parquet(lake.silver("venda_blocks")).select(*SILVER_LINEAGE)
+
+
 # -- running silver: the state of silver after every run date -----------------------------------
 
 def running_silver(typed: DataFrame) -> DataFrame:
@@ -261,6 +331,26 @@ def sales_silver_latest(spark: SparkSession, tables: str) -> DataFrame:
     return rebuild_sales_silver(spark, lake).select(*SILVER_COLUMNS)
 
 
+def sales_silver_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep silver current incrementally: refresh after the first half of the landings, then after the rest.
+
+    The second refresh reads only the bronze batches landed after the first
+    one and rewrites only the id blocks they touch; the result equals a full
+    rebuild from all of bronze.
+    """
+    raw = Tables(spark, tables).venda_raw
+    # One row per landed run date: a calendar-sized list.
+    dates = [r["run_date"] for r in raw.select("run_date").distinct().orderBy("run_date").collect()]
+    lake = Lake(scratch_dir(spark, "lake"))
+    if len(dates) >= 2:
+        cut = dates[len(dates) // 2]
+        backfill_sales_bronze(raw.where(F.col("run_date") < F.lit(cut)), lake)
+        refresh_sales_silver(spark, lake)
+        raw = raw.where(F.col("run_date") >= F.lit(cut))
+    backfill_sales_bronze(raw, lake)
+    return refresh_sales_silver(spark, lake).select(*SILVER_COLUMNS)
+
+
 def sales_bronze_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Write raw sales problems to the quarantine table beside bronze and read them back."""
     lake = Lake(scratch_dir(spark, "lake"))

@@ -15,18 +15,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.operators.dedup import top_per_key
 from lakecurate.operators.sinks import append_batch
 from lakecurate.plans.lake import landings
-from lakecurate.plans.sales import SILVER_COLUMNS, quarantine, silver_order, typed_sales
-from lakecurate.plans.sales_runs import SILVER_LINEAGE
+from lakecurate.plans.sales import SILVER_COLUMNS, quarantine, typed_sales
+from lakecurate.plans.sales_runs import SILVER_BLOCKS_SCHEMA, upsert_sales
 from lakecurate.plans.staff import current_names, scan
 
 LAKE_FILES_SCHEMA = "path string, size_bytes bigint, modified timestamp"
 RAW_LINES_SCHEMA = "path string, run_date date, line_no bigint, line string"
 RESPONSES_SCHEMA = ("request_id bigint, run_date date, id bigint, status int, body binary, error string, "
                     "fetched_at timestamp")
-ID_BLOCK = 1_000_000  # sale ids per silver partition; ids ascend with entry time
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -89,35 +87,6 @@ def stream_sales_bronze(spark: SparkSession, source: str, bronze: str, quarantin
 
 # -- current sales -----------------------------------------------------------------------------
 
-SILVER_SCHEMA = ("id_venda bigint, id_funcionario bigint, id_categoria bigint, data_venda date, venda double, "
-                 "run_date date, path string, line_no bigint, pos int, id_block bigint")
-
-
-def upsert_sales(spark: SparkSession, new: DataFrame, silver: str) -> None:
-    """Merge typed records into a silver table partitioned by id block, rewriting touched blocks only.
-
-    The merged blocks are checkpointed (to the shared checkpoint folder) before
-    they overwrite their partitions, so the write never reads what it replaces.
-    Merging is idempotent, so re-applying a half-applied batch is safe.
-    """
-    block = F.floor(F.col("id_venda") / F.lit(ID_BLOCK)).cast("bigint")
-    new = new.select(*SILVER_LINEAGE).withColumn("id_block", block)
-    touched = [r["id_block"] for r in new.select("id_block").distinct().collect()]  # a few ids per batch
-    try:
-        current = spark.read.schema(SILVER_SCHEMA).parquet(silver)
-        known = [b for b in touched if b is not None]
-        cond = F.col("id_block").isin(known) if known else F.lit(False)
-        if None in touched:
-            cond = cond | F.col("id_block").isNull()
-        current = current.where(cond)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        current = spark.createDataFrame([], SILVER_SCHEMA)
-    merged = top_per_key(current.unionByName(new), ["id_venda"], silver_order()).checkpoint()
-    append_batch(merged, silver, ["id_block"])
-
-
 def stream_sales_silver(spark: SparkSession, source: str, silver: str, quarantined: str, checkpoint: str,
                         max_files: int = 1, available_now: bool = True) -> DataFrame:
     """Keep silver sales current as landing files arrive, in any order."""
@@ -130,7 +99,7 @@ def stream_sales_silver(spark: SparkSession, source: str, silver: str, quarantin
         batch.unpersist()
 
     _run(lines, handle, checkpoint, available_now)
-    return spark.read.schema(SILVER_SCHEMA).parquet(silver).select(*SILVER_COLUMNS)
+    return spark.read.schema(SILVER_BLOCKS_SCHEMA).parquet(silver).select(*SILVER_COLUMNS)
 
 
 # -- staff snapshot ----------------------------------------------------------------------------

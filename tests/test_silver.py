@@ -117,3 +117,30 @@ def test_corrections_audit(spark):
         6: (6, 2, B1, B2, None, 60.0, None, 61.0, False),
         7: (7, 3, B1, b3, d(4), 70.0, d(4), 72.0, False),
     }
+
+
+def test_incremental_refresh_equals_rebuild(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lakecurate.lake import Lake
+    from lakecurate.operators.sinks import append_batch
+    from lakecurate.plans.sales_runs import merged_through, refresh_sales_silver, upsert_sales
+    recs = random_records(spark, seed=11)
+    lake = Lake(str(tmp_path / "lake"))
+    days = [dt.date(2025, 5, 2), dt.date(2025, 5, 4), dt.date(2025, 5, 7)]
+    lo = dt.date(2025, 1, 1)
+    for hi in days:
+        append_batch(recs.where((F.col("run_date") > F.lit(lo)) & (F.col("run_date") <= F.lit(hi))),
+                     lake.bronze("venda"))
+        got = refresh_sales_silver(spark, lake)
+        assert rows(got) == rows(latest_with_lineage(recs.where(F.col("run_date") <= F.lit(hi))))
+        lo = hi
+    assert merged_through(spark, lake) == dt.date(2025, 5, 6)      # the last landed run date
+    again = refresh_sales_silver(spark, lake)                      # nothing new: unchanged
+    assert rows(again) == rows(latest_with_lineage(recs))
+    # An interrupted refresh: blocks rewritten, mark not written.  The next refresh merges again.
+    extra = spark.createDataFrame([rec(dt.date(2025, 5, 8), 9, 3, 3, 99)], SCHEMA)
+    append_batch(extra, lake.bronze("venda"))
+    upsert_sales(spark, extra, lake.silver("venda_blocks"))
+    done = refresh_sales_silver(spark, lake)
+    assert rows(done) == rows(latest_with_lineage(recs.unionByName(extra)))
