@@ -21,12 +21,15 @@ def rank_versions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     many tasks, numbered inside each partition, and shifted by the row counts
     of the earlier partitions of the same key.  Hot keys are found with a
     partially aggregated count; at most rows / hot_rows of them exist, so their
-    list is small.
+    list is small.  When there is none, the input is numbered by the one
+    window and read only once more.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     if hot_rows is None:
         return df.withColumn(rank_col, F.row_number().over(w))
     hot = df.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > hot_rows).select(*keys)
+    if hot.isEmpty():
+        return df.withColumn(rank_col, F.row_number().over(w))
     hot = F.broadcast(hot)
     cond = None
     for k in keys:

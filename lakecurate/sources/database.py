@@ -35,3 +35,22 @@ def since(df: DataFrame, date_col: str, bound: dt.date | None) -> DataFrame:
     if bound is None:
         return df
     return df.where(F.col(date_col) >= F.lit(bound))
+
+
+def refresh_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                       partitions: int | None = None) -> None:
+    """Replace a database table's rows with ``df``, keeping the table's definition.
+
+    ``truncate`` keeps the table (its keys, sort and distribution settings) and
+    only replaces the rows.  Each write task inserts its partition in its own
+    transaction, so a failure part way leaves a partial table: check contracts
+    first, and prefer the catalog publish (versioned tables behind views) where
+    readers must never see a half-loaded table.  ``partitions`` bounds the
+    number of concurrent connections.
+    """
+    out = df.coalesce(partitions) if partitions else df
+    writer = (out.write.format("jdbc").mode("overwrite").option("truncate", "true")
+                 .option("url", url).option("dbtable", table))
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
