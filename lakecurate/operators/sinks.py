@@ -74,15 +74,19 @@ def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's own file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def data_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> DataFrame:
     """The data files under a folder (recursively), by name suffix; markers and notes are ignored."""
-    try:
-        listing = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
-                   .option("recursiveFileLookup", "true").load(path))
-    except Exception as exc:  # the folder does not exist
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], "path string")
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "path string")
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
+               .option("recursiveFileLookup", "true").load(path))
     return listing.select("path")
 
 

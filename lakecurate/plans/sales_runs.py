@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakecurate.lake import Lake
 from lakecurate.operators.dedup import top_per_key
-from lakecurate.operators.sinks import (MissingInput, append_batch, overwrite_snapshot, read_history,
+from lakecurate.operators.sinks import (MissingInput, append_batch, overwrite_snapshot, path_exists, read_history,
                                         require_data_files)
 from lakecurate.operators.versions import null_safe_differs, running_winner, version_ranges
 from lakecurate.plans import extract as ex
@@ -143,16 +143,13 @@ def upsert_sales(spark: SparkSession, new: DataFrame, silver: str) -> None:
     block = F.floor(F.col("id_venda") / F.lit(ID_BLOCK)).cast("bigint")
     new = new.select(*SILVER_LINEAGE).withColumn("id_block", block)
     touched = [r["id_block"] for r in new.select("id_block").distinct().collect()]
-    try:
-        current = spark.read.schema(SILVER_BLOCKS_SCHEMA).parquet(silver)
+    if path_exists(spark, silver):
         known = [b for b in touched if b is not None]
         cond = F.col("id_block").isin(known) if known else F.lit(False)
         if None in touched:
             cond = cond | F.col("id_block").isNull()
-        current = current.where(cond)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+        current = spark.read.schema(SILVER_BLOCKS_SCHEMA).parquet(silver).where(cond)
+    else:
         current = spark.createDataFrame([], SILVER_BLOCKS_SCHEMA)
     merged = top_per_key(current.unionByName(new), ["id_venda"], silver_order()).checkpoint()
     append_batch(merged, silver, ["id_block"])
@@ -160,13 +157,10 @@ def upsert_sales(spark: SparkSession, new: DataFrame, silver: str) -> None:
 
 def merged_through(spark: SparkSession, lake: Lake) -> dt.date | None:
     """The last run date whose bronze batch is merged into the block silver, or None."""
-    try:
-        row = spark.read.schema("run_date date").parquet(lake.marks("venda_silver")).agg(
-            F.max("run_date").alias("d")).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if not path_exists(spark, lake.marks("venda_silver")):
         return None
+    row = spark.read.schema("run_date date").parquet(lake.marks("venda_silver")).agg(
+        F.max("run_date").alias("d")).first()
     return row["d"] if row else None
 
 
@@ -250,11 +244,8 @@ def replay_landings(spark: SparkSession, raw: DataFrame, lake: Lake) -> DataFram
     root = lake.silver("venda_replay")
     dates = [r["run_date"] for r in raw.select("run_date").distinct().orderBy("run_date").collect()]
     done: set[dt.date] = set()
-    try:
+    if path_exists(spark, root):
         done = {r["as_of"] for r in spark.read.parquet(root).select("as_of").distinct().collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     silver = None
     previous = None
     for day in dates:

@@ -135,3 +135,32 @@ def test_bronze_write_reports_what_each_stage_stored(spark, tmp_path):
                        "quarantine": spark.read.parquet(lake.quarantine("venda")).count(),
                        "marks": 2}
     assert written["bronze"] == 3 and written["quarantine"] == 3
+
+
+def test_replay_resumes_after_a_stop(spark, tmp_path):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from lakecurate.plans.sales import SILVER_COLUMNS, typed_sales
+    from lakecurate.plans.sales_runs import latest_with_lineage, replay_landings, replay_report
+    days = [dt.date(2025, 5, d) for d in (1, 2, 4, 5)]
+    lines = []
+    for i, day in enumerate(days):
+        for sale in range(1, 6):
+            rec = {"id_venda": sale, "id_funcionario": 7, "id_categoria": 1,
+                   "data_venda": str(dt.date(2025, 4, 28) + dt.timedelta(days=(sale + i) % 6)), "venda": sale * 10 + i}
+            lines.append((f"raw/{day}/s000/venda.json", day, sale, json.dumps(rec)))
+    raw = spark.createDataFrame(lines, "path string, run_date date, line_no bigint, line string")
+    lake = Lake(str(tmp_path / "lake"))
+    replay_landings(spark, raw.where(F.col("run_date") <= F.lit(days[1])), lake)     # stops after two dates
+    root = lake.silver("venda_replay")
+    first = {d.name for d in (tmp_path / "lake" / "silver" / "venda_replay").iterdir() if d.name.startswith("as_of=")}
+    assert first == {f"as_of={d}" for d in days[:2]}
+    report = replay_landings(spark, raw, lake)                                          # resumes
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, replay_report(raw).collect()))
+    typed = typed_sales(raw)
+    for day in days:
+        state = spark.read.parquet(f"{root}/as_of={day}").select(*SILVER_COLUMNS)
+        want = latest_with_lineage(typed.where(F.col("run_date") <= F.lit(day))).select(*SILVER_COLUMNS)
+        assert sorted(map(tuple, state.collect())) == sorted(map(tuple, want.collect()))
