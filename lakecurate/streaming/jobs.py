@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakecurate.operators.sinks import append_batch
 from lakecurate.plans.lake import landings
-from lakecurate.plans.sales import SILVER_COLUMNS, quarantine, typed_sales
+from lakecurate.plans.sales import SILVER_COLUMNS, bronze_of, checked_records, problems_of
 from lakecurate.plans.sales_runs import SILVER_BLOCKS_SCHEMA, upsert_sales
 from lakecurate.plans.staff import current_names, scan
 
@@ -74,10 +74,12 @@ def stream_sales_bronze(spark: SparkSession, source: str, bronze: str, quarantin
     lines = _read(spark, source, RAW_LINES_SCHEMA, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        append_batch(typed_sales(batch).withColumn("_batch", F.lit(batch_id)), bronze, ["_batch"])
-        append_batch(quarantine(batch).withColumn("_batch", F.lit(batch_id)), quarantined, ["_batch"])
-        batch.unpersist()
+        checked = checked_records(batch).persist()   # each line parsed once for both outputs
+        try:
+            append_batch(bronze_of(checked).withColumn("_batch", F.lit(batch_id)), bronze, ["_batch"])
+            append_batch(problems_of(checked).withColumn("_batch", F.lit(batch_id)), quarantined, ["_batch"])
+        finally:
+            checked.unpersist()
 
     _run(lines, handle, checkpoint, available_now)
     return spark.read.schema(
@@ -93,10 +95,12 @@ def stream_sales_silver(spark: SparkSession, source: str, silver: str, quarantin
     lines = _read(spark, source, RAW_LINES_SCHEMA, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        append_batch(quarantine(batch).withColumn("_batch", F.lit(batch_id)), quarantined, ["_batch"])
-        upsert_sales(spark, typed_sales(batch), silver)
-        batch.unpersist()
+        checked = checked_records(batch).persist()   # each line parsed once for both outputs
+        try:
+            append_batch(problems_of(checked).withColumn("_batch", F.lit(batch_id)), quarantined, ["_batch"])
+            upsert_sales(spark, bronze_of(checked), silver)
+        finally:
+            checked.unpersist()
 
     _run(lines, handle, checkpoint, available_now)
     return spark.read.schema(SILVER_BLOCKS_SCHEMA).parquet(silver).select(*SILVER_COLUMNS)
