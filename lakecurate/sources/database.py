@@ -46,11 +46,12 @@ def refresh_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str
     transaction, so a failure part way leaves a partial table: check contracts
     first, and prefer the catalog publish (versioned tables behind views) where
     readers must never see a half-loaded table.  ``partitions`` bounds the
-    number of concurrent connections.
+    number of concurrent connections (the JDBC source's ``numPartitions``).
     """
-    out = df.coalesce(partitions) if partitions else df
-    writer = (out.write.format("jdbc").mode("overwrite").option("truncate", "true")
-                 .option("url", url).option("dbtable", table))
+    writer = (df.write.format("jdbc").mode("overwrite").option("truncate", "true")
+                .option("url", url).option("dbtable", table))
+    if partitions:
+        writer = writer.option("numPartitions", str(partitions))
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
