@@ -115,14 +115,25 @@ def score_new_sales(typed: DataFrame, silver: DataFrame) -> DataFrame:
 # -- registered queries ------------------------------------------------------------------------
 
 def category_daily_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """Next week's daily sales total per category, from the last four weeks of current sales."""
+    """Next week's daily sales total per category, from the last four weeks of current sales.
+
+    The daily totals (categories times days, small) are checkpointed once:
+    the last day, the category list and the recent window all read them
+    instead of recomputing silver from the raw sales.
+    """
     silver = latest_sales(typed_sales(Tables(spark, tables).venda_raw))
-    daily = daily_totals(silver)
+    daily = daily_totals(silver).checkpoint()
     last = daily.agg(F.max("data_venda").alias("d")).first()["d"]
     return weekday_forecast(daily, last)
 
 
 def sale_amount_anomaly_model(spark: SparkSession, tables: str) -> DataFrame:
-    """New sales of each landing scored against per-category-and-employee amount profiles."""
-    typed = typed_sales(Tables(spark, tables).venda_raw)
-    return score_new_sales(typed, latest_sales(typed))
+    """New sales of each landing scored against per-category-and-employee amount profiles.
+
+    The typed records and silver are checkpointed (to the shared checkpoint
+    folder) once each: the profiles, the global fallback and the new-sale
+    selection read them many times, and would otherwise parse every raw line
+    again for each read.
+    """
+    typed = typed_sales(Tables(spark, tables).venda_raw).checkpoint()
+    return score_new_sales(typed, latest_sales(typed).checkpoint())
