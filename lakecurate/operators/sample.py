@@ -26,22 +26,24 @@ def stratified_sample(df: DataFrame, stratum: str, key: Sequence[str], fraction:
     the k-th row, every row of lower bins is kept, and only the rows of that
     one boundary bin (about n / bins of them) are ranked.  With about a
     million bins both per-stratum steps stay near a million rows even for a
-    stratum of 10^12 rows; the result does not depend on ``bins``.  Null strata form
-    one stratum.
+    stratum of 10^12 rows; the result does not depend on ``bins``.  Null
+    strata form one stratum.
     """
     hashed = df.withColumn("_u", uniform(seed, key)).withColumn("_bin", F.floor(F.col("_u") * bins))
-    sizes = hashed.groupBy(stratum).agg(F.count("*").alias("_n")).withColumn(
-        "_k", F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction)).cast("long")))
+    # The input is read twice: once for the per-bin counts (which also give the
+    # stratum sizes) and once to pick the rows.
     per_bin = hashed.groupBy(stratum, "_bin").agg(F.count("*").alias("_c"))
     upto = Window.partitionBy(stratum).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_bin.withColumn("_through", F.sum("_c").over(upto)).withColumn("_before", F.col("_through") - F.col("_c"))
-    cum = cum.join(sizes, cum[stratum].eqNullSafe(sizes[stratum])).drop(sizes[stratum])
+    cum = (per_bin.withColumn("_through", F.sum("_c").over(upto))
+                  .withColumn("_before", F.col("_through") - F.col("_c"))
+                  .withColumn("_n", F.sum("_c").over(Window.partitionBy(stratum)))
+                  .withColumn("_k", F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction)).cast("long"))))
     edge = cum.where((F.col("_before") < F.col("_k")) & (F.col("_through") >= F.col("_k"))).select(
         F.col(stratum).alias("_s"), F.col("_bin").alias("_edge"), (F.col("_k") - F.col("_before")).alias("_take"))
-    marked = hashed.join(edge, hashed[stratum].eqNullSafe(edge["_s"]))
-    below = marked.where(F.col("_bin") < F.col("_edge"))
-    at = marked.where(F.col("_bin") == F.col("_edge"))
-    ranked = at.withColumn("_r", F.row_number().over(
-        Window.partitionBy("_s").orderBy("_u", *[F.col(c) for c in key])))
-    chosen = below.unionByName(ranked.where(F.col("_r") <= F.col("_take")).drop("_r"))
+    # Candidates are the rows up to the boundary bin (about the sample's size);
+    # they are numbered within their own bin, so no window holds more than a bin.
+    candidates = hashed.join(edge, hashed[stratum].eqNullSafe(edge["_s"])).where(F.col("_bin") <= F.col("_edge"))
+    ranked = candidates.withColumn("_r", F.row_number().over(
+        Window.partitionBy("_s", "_bin").orderBy("_u", *[F.col(c) for c in key])))
+    chosen = ranked.where((F.col("_bin") < F.col("_edge")) | (F.col("_r") <= F.col("_take")))
     return chosen.select(*df.columns)
