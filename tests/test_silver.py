@@ -144,3 +144,13 @@ def test_incremental_refresh_equals_rebuild(spark, tmp_path):
     upsert_sales(spark, extra, lake.silver("venda_blocks"))
     done = refresh_sales_silver(spark, lake)
     assert rows(done) == rows(latest_with_lineage(recs.unionByName(extra)))
+
+
+def test_silver_rows_are_input_rows(spark):
+    from lakecurate.plans.sales import SILVER_COLUMNS
+    for seed in range(3):
+        recs = random_records(spark, seed)
+        inputs = set(rows(recs.select(*SILVER_LINEAGE)))
+        chosen = rows(latest_with_lineage(recs))
+        assert set(chosen) <= inputs
+        assert set(rows(latest_sales(recs))) <= {r[:len(SILVER_COLUMNS)] for r in inputs}
