@@ -15,6 +15,7 @@ one pass as a running winner per sale (versions, change feed, replay report).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,15 +47,19 @@ def write_bronze(raw: DataFrame, lake: Lake) -> dict[str, int]:
     counted by the writes themselves.  Each line is parsed once: the checked
     records are kept on the executors' disks (recomputed from the raw lines if
     an executor is lost) while bronze and quarantine are written from them.
+    Once bronze is written, the quarantine and the marks (both small) are
+    written as two concurrent jobs.
     """
     checked = checked_records(raw).persist(StorageLevel.DISK_ONLY)
     try:
-        written = {"bronze": append_batch(bronze_of(checked), lake.bronze("venda"), observe=True),
-                   "quarantine": append_batch(problems_of(checked), lake.quarantine("venda"), observe=True)}
+        written = {"bronze": append_batch(bronze_of(checked), lake.bronze("venda"), observe=True)}
+        marks = raw.groupBy("run_date").agg(F.count("*").alias("raw_lines"))
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            problems = pool.submit(append_batch, problems_of(checked), lake.quarantine("venda"), observe=True)
+            marked = pool.submit(append_batch, marks, lake.marks("venda"), observe=True)
+            written["quarantine"], written["marks"] = problems.result(), marked.result()
     finally:
         checked.unpersist()
-    marks = raw.groupBy("run_date").agg(F.count("*").alias("raw_lines"))
-    written["marks"] = append_batch(marks, lake.marks("venda"), observe=True)
     return written
 
 
