@@ -16,6 +16,7 @@ a blocked or failed refresh leaves the previous tables readable.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,16 +139,16 @@ def publish_star(spark: SparkSession, snaps: dict[str, DataFrame], database: str
     """
     create_schema(spark, database, location)
     version = uuid.uuid4().hex[:12]
-    staged = {}
-    for name, df in snaps.items():
-        contract = CONTRACTS[name]
-        table = f"{database}.{name}_v{version}"
-        path = f"{location}/{name}_v{version}"
-        if name == "venda":
-            write_fact(df, table, path)
-        else:
-            write_dimension(df, table, path)
-        staged[name] = spark.table(table)
+
+    def stage(name: str, df: DataFrame) -> None:
+        table, path = f"{database}.{name}_v{version}", f"{location}/{name}_v{version}"
+        (write_fact if name == "venda" else write_dimension)(df, table, path)
+
+    # The three tables are independent: they are staged as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(snaps)) as pool:
+        for job in [pool.submit(stage, name, df) for name, df in snaps.items()]:
+            job.result()
+    staged = {name: spark.table(f"{database}.{name}_v{version}") for name in snaps}
     counts = contract_check(staged)
     blocked = counts.where(F.col("violations") > 0).count() > 0
     shapes_ok = all(fits_by_position(staged[n], CONTRACTS[n]) for n in staged)
