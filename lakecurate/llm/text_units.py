@@ -16,7 +16,7 @@ from collections.abc import Callable
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Unicode's White_Space characters: what \s means in that pattern.
-_WHITE = r"\t-\r \x85\xa0  -     　"
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNIT = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
 
@@ -28,7 +28,7 @@ class UnitEncoder:
     does not change any result.
     """
 
-    def __init__(self, encode_units: Callable[[list[str]], list[bytes]], cache_units: int = 400_000):
+    def __init__(self, encode_units: Callable[[list[str]], list[bytes]], cache_units: int = 200_000):
         self._encode_units = encode_units
         self._cache_units = cache_units
         self._known: dict[str, bytes] = {}
