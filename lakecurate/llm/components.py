@@ -1,22 +1,11 @@
-"""Connected components of a link table, and intermediate tables in shared storage."""
+"""Connected components of a link table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecurate.session import scratch_dir
-
-
-def saved(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared scratch folder and read it back.
-
-    It cuts the plan for readers that follow, and a lost executor takes none of
-    its rows with it.
-    """
-    path = scratch_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+from lakecurate.llm.tables import saved
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

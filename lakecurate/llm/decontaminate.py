@@ -16,14 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.llm.components import saved
+from lakecurate.llm.tables import broadcast_if_small, saved
 from lakecurate.llm.url_filter import LOWER, UPPER
 from lakecurate.session import Tables
 
 WINDOW_WORDS = 13
 LISTS = 2  # posting lists intersected for each window
 HIT_SHARE = 20  # one hit word in so many makes a document contaminated
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 200_000  # with up to a few hundred bytes each
 
 # ASCII other than digits and letters; every other character belongs to a word.
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -45,17 +45,12 @@ def words(text: Column) -> Column:
     return F.filter(F.transform(_pieces(text), _lower_ascii), lambda word: word != "")
 
 
-def _shared(small: DataFrame, rows: int) -> DataFrame:
-    """Send a table to every executor if it has few rows; else leave the join to a shuffle."""
-    return F.broadcast(small) if rows <= BROADCAST_ROWS else small
-
-
 def _tokens(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``term, text_key, position`` of every corpus word among ``terms``; copies of a text share a key."""
     placed = docs.select(F.xxhash64("text").alias("text_key"), F.posexplode(_pieces(F.col("text")))
                          .alias("position", "piece"))
     return placed.select(_lower_ascii(F.col("piece")).alias("term"), "text_key", "position").join(
-        _shared(terms, terms.count()), "term")
+        broadcast_if_small(terms, terms.count(), BROADCAST_ROWS), "term")
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -91,7 +86,7 @@ def postings(docs: DataFrame, picks: DataFrame) -> DataFrame:
 def phrase_candidates(index: DataFrame, picks: DataFrame) -> DataFrame:
     """``text_key, item, shift``: where all lists of a window agree; item word i meets text piece i + shift."""
     start = F.col("position") - F.col("offset")
-    return index.join(_shared(picks, picks.count()), "term") \
+    return index.join(broadcast_if_small(picks, picks.count(), BROADCAST_ROWS), "term") \
         .groupBy("text_key", "item", "window", "lists", start.alias("start")) \
         .agg(F.bit_or(F.expr("shiftleft(1, list)")).alias("found")) \
         .where(F.bit_count("found") == F.col("lists")) \
@@ -105,7 +100,7 @@ def proximity_matches(index: DataFrame, picks: DataFrame, slop: int) -> DataFram
     of ``slop + 1`` words, so only neighbouring places are compared.
     """
     start = F.col("position") - F.col("offset")
-    placed = index.join(_shared(picks, picks.count()), "term").select(
+    placed = index.join(broadcast_if_small(picks, picks.count(), BROADCAST_ROWS), "term").select(
         "text_key", "item", "window", "lists", "list", start.alias("start"),
         F.floor(start / (slop + 1)).alias("block"))
     first = placed.where("list = 0")
@@ -153,7 +148,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     pieces = _pieces(F.col("doc.text"))
     edges = F.when(F.size("pieces") == 1, (F.element_at("pieces", 1) == "").cast("int")).otherwise(
         (F.element_at("pieces", 1) == "").cast("int") + (F.element_at("pieces", -1) == "").cast("int"))
-    found = own.withColumn("text_key", F.xxhash64("doc.text")).join(_shared(by_text, rows), "text_key", "left") \
+    found = own.withColumn("text_key", F.xxhash64("doc.text")) \
+        .join(broadcast_if_small(by_text, rows, BROADCAST_ROWS), "text_key", "left") \
         .select("doc", "alignments", pieces.alias("pieces")) \
         .select("doc", (F.size("pieces") - edges).cast("long").alias("n_words"),
                 F.when(F.col("alignments").isNotNull(), F.transform("alignments", lambda alignment: F.struct(

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate.llm.arrow_batches import slices, utf8
-from lakecurate.llm.components import connected_components, saved
+from lakecurate.llm.components import connected_components
+from lakecurate.llm.tables import saved
 from lakecurate.session import Tables
 
 SHINGLE_WORDS = 3

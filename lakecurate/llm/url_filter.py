@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecurate.llm.tables import broadcast_if_small
 from lakecurate.session import Tables
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DIGEST_PREFIX = 8  # hex digits of the equi-join key
-BROADCAST_RULES = 1_000_000
 DEFAULT_VERDICT = "allow"
 
 # (host, path prefix, verdict)
@@ -63,8 +63,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     # A path prefix can only match a rule of its own length, so just those lengths are cut.
     lengths = rules.where("path IS NOT NULL").agg(
         F.array_sort(F.collect_set(F.length("path"))).alias("lengths"), F.count("*").alias("rules")).first()
-    if lengths["rules"] <= BROADCAST_RULES:
-        listed = F.broadcast(listed)
+    listed = broadcast_if_small(listed, lengths["rules"])
 
     urls = pages.select(
         F.monotonically_increasing_id().alias("row"), "page_id",
