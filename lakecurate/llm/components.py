@@ -16,14 +16,13 @@ def _hooked(links: DataFrame, larger: bool) -> DataFrame:
     """Hang neighbours on the smallest node around each node.
 
     ``larger`` moves a node's larger neighbours, otherwise the node itself and
-    its smaller ones.  The minimum is an aggregate that combines before the
-    shuffle, so a node with very many links is no single task's work.
+    its smaller ones.  The minimum combines before its shuffle and is stored, so
+    that the join reads two plain tables and Spark can split a node with very
+    many links over tasks.
     """
     around = _both_ways(links) if larger else links  # a > b in every link
-    least = around.groupBy("a").agg(F.min("b").alias("least"))
-    least = saved(least, "least-neighbours")
-    moved = around.join(least, "a").select(
-        "a", "b", F.least("a", "least").alias("least"))
+    least = saved(around.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
+    moved = around.join(least, "a").select("a", "b", F.least("a", "least").alias("least"))
     if larger:
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:

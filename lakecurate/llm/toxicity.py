@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from lakecurate.llm.arrow_batches import slices, strings
 from lakecurate.llm.tables import saved
@@ -25,7 +26,8 @@ from lakecurate.session import Tables
 
 TRAINING_DOCS = 20_000  # labelled documents that the weights are fitted on, at most
 FEATURES = 4096  # words and stems with a weight
-STEMS = (4, 5, 6)  # letters
+STEMS = (4, 5, 6, 7, 8)  # letters
+PRIOR_DOCS = 50  # documents of the overall mix added to those that hold a feature
 THRESHOLD = 0.7
 HELD_OUT = 1  # remainder of the id's checksum modulo 3
 
@@ -93,18 +95,19 @@ def _sentence_features(training: DataFrame, known: dict[str, int]) -> DataFrame:
 
 
 def fit_noisy_or(toxic: np.ndarray, sentences: np.ndarray, doc: np.ndarray, place: np.ndarray, feature: np.ndarray,
-                 features: int, steps: int = 400, rate: float = 0.1, decay: float = 1e-5) -> tuple[np.ndarray, float]:
+                 start: np.ndarray, steps: int = 400, rate: float = 0.1, pull: float = 1e-5) -> tuple[np.ndarray, float]:
     """Feature weights and bias that maximise the likelihood of document labels under the noisy-or.
 
     ``doc``, ``place`` and ``feature`` list every known feature in a sentence.
-    Sentences without one share the bias, so only their number per document counts.
+    Sentences without one share the bias, so only their number per document
+    counts.  Weights begin at ``start`` and are pulled towards it: an insult that
+    always stood beside others keeps its weight though they explain the label.
     """
-    if not len(toxic):
-        return np.zeros(features), -10.0
+    features = len(start)
     keys, sentence = np.unique(doc.astype(np.int64) << 32 | place, return_inverse=True)
     owner = keys >> 32
     plain = sentences - np.bincount(owner, minlength=len(toxic))
-    theta = np.append(np.full(features, 0.5), -6.0)
+    theta = np.append(start, -6.0)
     mean, square = np.zeros(features + 1), np.zeros(features + 1)
     for step in range(1, steps + 1):
         chance = 1 / (1 + np.exp(-(theta[-1] + np.bincount(sentence, theta[feature], len(keys)))))
@@ -115,7 +118,7 @@ def fit_noisy_or(toxic: np.ndarray, sentences: np.ndarray, doc: np.ndarray, plac
         by_sentence = -slope[owner] * chance
         gradient = np.append(np.bincount(feature, by_sentence[sentence], features),
                              by_sentence.sum() - (slope * plain).sum() * bias_chance) / len(toxic)
-        gradient[:-1] -= decay * theta[:-1]
+        gradient[:-1] -= pull * (theta[:-1] - start)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         theta += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         theta[:-1] = np.maximum(theta[:-1], 0)  # a harmless word doesn't excuse an insult beside it
@@ -134,10 +137,16 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) ->
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     training = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "training-documents")
     total, toxic = training.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    # Share of toxic documents among those with the feature, drawn towards the overall share.
-    share = (F.col("toxic") + toxic / max(total, 1)) / (F.col("docs") + 1)
-    known = [row.feature for row in _count_features(training).where((F.col("toxic") >= 2) & (share > 2 * toxic / total))
-             .orderBy(F.desc(share * F.log1p("toxic")), "feature").limit(FEATURES).collect()] if toxic else []
+    if not toxic or toxic == total:
+        return {}, -10.0
+    # A word and its stems share the evidence, so each begins with a fifth of its
+    # log odds against the overall mix.  The odds are drawn towards the mix where few
+    # documents hold the feature.
+    overall = toxic / total
+    share = (F.col("toxic") + PRIOR_DOCS * overall) / (F.col("docs") + PRIOR_DOCS)
+    odds = F.log(share / (1 - share)) - float(np.log(overall / (1 - overall)))
+    known = {row.feature: row.odds for row in _count_features(training).where("toxic >= 2").select(
+        "feature", odds.alias("odds")).where("odds > 1").orderBy(F.desc("odds"), "feature").limit(FEATURES).collect()}
     if not known:
         return {}, -10.0
     rows = _sentence_features(training, {feature: i for i, feature in enumerate(known)}).toArrow()
@@ -145,7 +154,7 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) ->
     weights, bias = fit_noisy_or(
         rows.column("toxic").to_numpy(), rows.column("sentences").to_numpy(),
         np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy())), places.flatten().to_numpy(),
-        found.flatten().to_numpy(), len(known))
+        found.flatten().to_numpy(), 0.2 * np.array(list(known.values())))
     return {feature: float(weight) for feature, weight in zip(known, weights) if weight > 0}, bias
 
 
@@ -193,8 +202,8 @@ def score_documents(docs: DataFrame, weights: dict[str, float], bias: float) ->
                 ["doc", "score", "offending"])
 
     own = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"), "text")
-    schema = own.select("doc").schema.add("score", "double").add(
-        "offending", "array<struct<start:int,sentence:string,score:double>>")
+    sentence = StructType().add("start", "integer").add("sentence", "string").add("score", "double")
+    schema = own.select("doc").schema.add("score", "double").add("offending", ArrayType(sentence))
     return own.mapInArrow(scored, schema)
 
 
