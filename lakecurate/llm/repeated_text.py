@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate.llm.arrow_batches import slices, utf8
-from lakecurate.llm.tables import broadcast_if_small, saved
+from lakecurate.llm.tables import saved
 from lakecurate.session import Tables
 
 MIN_BYTES = 400
@@ -182,11 +182,6 @@ def _with_keys(docs: DataFrame) -> DataFrame:
         F.xxhash64("doc.text").alias("text_hash"), F.col("doc.text").alias("text"))
 
 
-def _join_small(docs: DataFrame, lists: DataFrame, rows: int, how: str) -> DataFrame:
-    """Join a list per document; the text is only shuffled if the lists are too large to broadcast."""
-    return docs.join(broadcast_if_small(lists, rows), ["id", "text_hash"], how)
-
-
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, seed_bytes: int = SEED_BYTES,
                    hot_runs: int = HOT_RUNS) -> DataFrame:
     """``id, text_hash, start, end``: bytes covered by strings that start more than once in the corpus.
@@ -206,10 +201,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, seed_bytes: int
         "run.id", "run.text_hash", F.struct("run.start", "run.windows", "seed", (F.col("rows") > 1).alias("copied"),
                                             "hot").alias("run")).groupBy("id", "text_hash")
         .agg(F.collect_list("run").alias("runs")), "open-runs")
-    rows, hot = open_runs.agg(F.coalesce(F.sum(F.size("runs")), F.lit(0)),
-                              F.bool_or(F.exists("runs", lambda run: run["hot"]))).first()
-    pieces = saved(_cut_pieces(_join_small(docs.select("id", "text_hash", "text"), open_runs, rows, "inner"),
-                               min_bytes), "open-pieces")
+    hot = open_runs.agg(F.bool_or(F.exists("runs", lambda run: run["hot"]))).first()[0]
+    pieces = saved(_cut_pieces(docs.select("id", "text_hash", "text").join(open_runs, ["id", "text_hash"]), min_bytes),
+                   "open-pieces")
     spans = whole.unionByName(_compare_in_tasks(pieces.where("NOT hot"), min_bytes))
     return spans.unionByName(_compare_across_tasks(pieces.where("hot"), min_bytes)) if hot else spans
 
@@ -228,7 +222,6 @@ def remove_repeated_text(docs: DataFrame, min_bytes: int = MIN_BYTES, seed_bytes
     keyed = _with_keys(docs)
     spans = saved(repeated_spans(keyed, min_bytes, seed_bytes, hot_runs).groupBy("id", "text_hash").agg(
         F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
-    rows = spans.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0))).first()[0]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -253,7 +246,7 @@ def remove_repeated_text(docs: DataFrame, min_bytes: int = MIN_BYTES, seed_bytes
                 ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
     lists = spans.select("id", "text_hash", F.struct("spans.start", "spans.end").alias("spans"))
-    joined = _join_small(keyed, lists, rows, "left").select("doc", "text", "spans")
+    joined = keyed.drop("text").join(lists, ["id", "text_hash"], "left").select("doc", "doc.text", "spans")
     schema = joined.select("doc").schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, "long")
