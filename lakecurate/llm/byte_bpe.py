@@ -64,13 +64,16 @@ class PairTable:
         return found
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Bytes and id of every token of a rank file."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class ByteBpe:
-    """A byte-level vocabulary: ``tokens[id]`` are a token's bytes, and ids are merge ranks."""
+    """Encodes with a byte-level vocabulary whose ids are merge ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         pairs = [(ranks[token[:cut]], ranks[token[cut:]], rank)
                  for token, rank in ranks.items() for cut in range(1, len(token))
@@ -80,8 +83,7 @@ class ByteBpe:
 
     @classmethod
     def from_file(cls, path: str) -> ByteBpe:
-        with open(path, "rb") as lines:
-            return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+        return cls(read_ranks(path))
 
     def encode_units(self, units: list[str]) -> list[bytes]:
         """Ids of each unit; every match of the split pattern is merged separately."""
@@ -162,15 +164,16 @@ class ByteBpe:
             ids = np.delete(ids, at + 1)
         return ids.astype("<u4").tobytes()
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> UnitEncoder:
+    """Loaded once in each Python worker, as is the decoder's table."""
+    return UnitEncoder(ByteBpe.from_file(path).encode_units, cache_units=100_000)
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> tuple[ByteBpe, UnitEncoder]:
-    """Loaded once in each Python worker."""
-    bpe = ByteBpe.from_file(path)
-    return bpe, UnitEncoder(bpe.encode_units)
+def _tokens(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -181,7 +184,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     and null ids included; other columns are left out.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, units = _encoder(rank_file)
+        units = _encoder(rank_file)
         for batch in slices(batches, "text"):
             ids = pa.array(units.encode_all(strings(batch, "text")), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
@@ -192,9 +195,10 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
 def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for, to ``doc_id`` and ``ids``; null ids count as none."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, _ = _encoder(rank_file)
+        tokens = _tokens(rank_file)
         for batch in slices(batches, "ids"):
-            decoded = pa.array([bpe.decode(ids or b"") for ids in batch.column("ids").to_pylist()], pa.binary())
+            decoded = pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+                                for ids in batch.column("ids").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded binary")

@@ -26,6 +26,7 @@ from lakecurate.session import Tables
 
 TRAINING_DOCS = 20_000  # labelled documents that the weights are fitted on, at most
 FEATURES = 4096  # words and stems with a weight
+COUNTED_FEATURES = 200_000  # that a task holds before it passes their counts on
 STEMS = (4, 5, 6, 7, 8)  # letters
 PRIOR_DOCS = 50  # documents of the overall mix added to those that hold a feature
 THRESHOLD = 0.7
@@ -58,17 +59,24 @@ def held_out(doc_id: Column) -> Column:
 
 def _count_features(training: DataFrame) -> DataFrame:
     """``feature, docs, toxic``: each task counts its documents before anything is shuffled."""
+    def counts(docs: Counter, toxic: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(docs), pa.string()), pa.array(list(docs.values()), pa.int64()),
+             pa.array([toxic[feature] for feature in docs], pa.int64())], ["feature", "docs", "toxic"])
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, toxic = Counter(), Counter()
-        for batch in batches:
+        for batch in slices(batches, "text"):
             for text, label in zip(strings(batch, "text"), batch.column("toxic").to_pylist()):
                 own = {feature for token in set(text.lower().split()) for feature in _features(token)}
                 docs.update(own)
                 if label:
                     toxic.update(own)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(docs), pa.string()), pa.array(list(docs.values()), pa.int64()),
-             pa.array([toxic[feature] for feature in docs], pa.int64())], ["feature", "docs", "toxic"])
+            if len(docs) > COUNTED_FEATURES:
+                yield counts(docs, toxic)
+                docs.clear()
+                toxic.clear()
+        yield counts(docs, toxic)
 
     return training.select("text", "toxic").mapInArrow(counted, "feature string, docs long, toxic long").groupBy(
         "feature").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
@@ -165,7 +173,7 @@ class _TokenScores(dict):
         self._weights = weights
 
     def __missing__(self, token: str) -> float:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         score = self[token] = sum(self._weights.get(feature, 0.0) for feature in _features(token))
         return score
