@@ -4,7 +4,7 @@
 field can be read as "a JSON integer", "a JSON number" or "a JSON string"
 without a Python UDF.  Integer literals come back as TINYINT..BIGINT, fractional
 literals as DECIMAL or DOUBLE, and integers beyond 64 bits as DECIMAL(p, 0).
-Objects with a repeated key are rejected by the parser and count as invalid.
+Objects with a repeated key are only accepted where the session allows them.
 """
 
 from __future__ import annotations

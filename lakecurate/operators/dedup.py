@@ -39,7 +39,7 @@ def rank_versions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     many = df.join(hot, cond, "left_semi")
     parts = max(1, many.sparkSession.sparkContext.defaultParallelism)
     spread = many.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], *order).withColumn(
-        "_pid", F.spark_partition_id())
+        "_pid", F.spark_partition_id()).checkpoint()  # counts and ranks must see the same partition borders
     local = spread.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
     sizes = local.groupBy(*keys, "_pid").agg(F.count("*").alias("_c"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lakecurate.functions import jsonvalues as J
 
+LONG_LINE = 100 << 20  # bytes; below the size that one variant can hold
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over every core before CPU-heavy row work.
@@ -21,13 +23,23 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_doc`` (the parsed variant) and ``_kind`` ('{', '[' or '' for other values).
+    """Add ``_elements``: the variants of an array line, or an object line's own as the only one.
 
-    ``_doc`` is null for text that is not valid JSON.
+    It is null for text that is not valid JSON and for other top-level values.
+    An object that repeats a key keeps the key's last value.  A variant holds a
+    limited number of bytes, so a longer array is cut into its elements' texts
+    first and each is parsed on its own.
     """
     lines = spread(lines)
-    return lines.withColumn("_doc", J.parse_json(F.col(line_col))).withColumn(
-        "_kind", F.when(F.col("_doc").isNotNull(), J.top_level_kind(F.col(line_col))))
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(line_col)
+    is_long = F.octet_length(text) > LONG_LINE
+    texts = F.from_json(F.when(is_long, text), "array<string>")
+    return lines.select("*", F.when(~is_long, J.parse_json(text)).alias("_doc"), J.top_level_kind(text).alias("_kind")) \
+        .withColumn("_elements", F.when((F.col("_kind") == "[") & is_long, F.transform(texts, J.parse_json))
+                    .when(F.col("_kind") == "[", J.json_elements(F.col("_doc")))
+                    .when((F.col("_kind") == "{") & F.col("_doc").isNotNull(), F.array("_doc"))) \
+        .drop("_doc", "_kind")
 
 
 def explode_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -40,12 +52,8 @@ def explode_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     generate, no shuffle.
     """
     parsed = parse_lines(lines, line_col)
-    elements = (
-        F.when(F.col("_kind") == "{", F.array(F.col("_doc")))
-        .when(F.col("_kind") == "[", J.json_elements(F.col("_doc")))
-    )
     cols = [c for c in lines.columns if c != line_col]
-    return parsed.select(*cols, F.posexplode(elements).alias("_pos0", "_rec")).select(
+    return parsed.select(*cols, F.posexplode("_elements").alias("_pos0", "_rec")).select(
         *cols, (F.col("_pos0") + 1).cast("int").alias("pos"), "_rec")
 
 
@@ -56,10 +64,8 @@ def line_summary(lines: DataFrame, by: str = "run_date", line_col: str = "line")
     is materialised.
     """
     parsed = parse_lines(lines.select(by, line_col), line_col)
-    records = (F.when(F.col("_kind") == "{", F.lit(1))
-               .when(F.col("_kind") == "[", F.coalesce(F.size(J.json_elements(F.col("_doc"))), F.lit(0)))
-               .otherwise(F.lit(0)))
-    bad = F.col("_doc").isNull() | (F.col("_kind") == "")
+    bad = F.col("_elements").isNull()
+    records = F.when(bad, 0).otherwise(F.size("_elements"))
     return parsed.groupBy(by).agg(F.count(F.lit(1)).alias("lines"), F.sum(records).cast("bigint").alias("records"),
                                   F.count_if(bad).alias("bad_lines"))
 
@@ -67,4 +73,4 @@ def line_summary(lines: DataFrame, by: str = "run_date", line_col: str = "line")
 def bad_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The lines that are not valid JSON or whose top level is not an object or array."""
     parsed = parse_lines(lines, line_col)
-    return parsed.where(F.col("_doc").isNull() | (F.col("_kind") == "")).drop("_doc", "_kind")
+    return parsed.where(F.col("_elements").isNull()).drop("_elements")

@@ -183,10 +183,11 @@ def load_by_position(spark: SparkSession, df: DataFrame, contract: Contract, dat
     target = spark.table(table)
     if not fits_by_position(df, contract):
         return target.limit(0)
-    conformed = conform(df, contract)
-    if violation_counts(conformed, contract).where(F.col("violations") > 0).count() > 0:
+    # Rules see the values as they came: a cast would fail on an id beyond the column's range.
+    named = df.toDF(*[name for name, _ in contract.columns])
+    if violation_counts(named, contract).where(F.col("violations") > 0).count() > 0:
         return target.limit(0)
-    conformed.write.insertInto(table, overwrite=True)
+    conform(df, contract).write.insertInto(table, overwrite=True)
     return spark.table(table)
 
 

@@ -99,11 +99,10 @@ def checked_records(raw: DataFrame) -> DataFrame:
     this, so a job writing both parses each line once.
     """
     parsed = parse_lines(raw.select("path", "run_date", "line_no", "line"))
-    bad = F.col("_doc").isNull() | (F.col("_kind") == "")
+    bad = F.col("_elements").isNull()
     elements = (
         F.when(bad, F.array(F.lit(None).cast("variant")))
-        .when(F.col("_kind") == "{", F.array(F.col("_doc")))
-        .otherwise(J.json_elements(F.col("_doc")))
+        .otherwise(F.col("_elements"))
     )
     exploded = parsed.select("path", "run_date", "line_no", bad.alias("bad_line"),
                              F.posexplode(elements).alias("_pos0", "_rec"))

@@ -160,36 +160,33 @@ def upsert_sales(spark: SparkSession, new: DataFrame, silver: str) -> None:
     append_batch(merged, silver, ["id_block"])
 
 
-def merged_through(spark: SparkSession, lake: Lake) -> dt.date | None:
-    """The last run date whose bronze batch is merged into the block silver, or None."""
+def merged_batches(spark: SparkSession, lake: Lake) -> DataFrame:
+    """``run_date, rows`` of the bronze batches as they were last merged into the block silver."""
+    schema = "run_date date, rows bigint"
     if not path_exists(spark, lake.marks("venda_silver")):
-        return None
-    row = spark.read.schema("run_date date").parquet(lake.marks("venda_silver")).agg(
-        F.max("run_date").alias("d")).first()
-    return row["d"] if row else None
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(lake.marks("venda_silver"))
 
 
 def refresh_sales_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Bring the block-partitioned silver up to date by merging only bronze batches not yet merged.
-
-    Bronze is read only for run dates after the last merged one (a partition
-    filter, so older batches are never listed or scanned); those records are
-    merged with the silver rows of the id blocks they touch, and only those
-    blocks are rewritten.  The cost follows the new batches, not the history.
-    The merged-through date is written after the blocks, so an interrupted
-    refresh merges the same batches again, which changes nothing.  Batches
-    appended for dates at or before the merged-through date (a rerun of an
-    old date) need a full :func:`rebuild_sales_silver`.
+    """Bring the block-partitioned silver up to date by merging only bronze batches that are new or have grown.
+
+    A batch is pending if its row count differs from the one last merged, so a
+    batch that lands late, or a second one for a date already merged, is taken
+    too.  Pending batches are merged with the silver rows of the id blocks they
+    touch, and only those blocks are rewritten.  The counts are written after the
+    blocks, so an interrupted refresh merges the same batches again, which
+    changes nothing.  A corrected batch from which records were taken away needs
+    a full :func:`rebuild_sales_silver`.
     """
     require_data_files(spark, lake.bronze("venda"))
-    done = merged_through(spark, lake)
     bronze = read_bronze(spark, lake)
-    new = bronze if done is None else bronze.where(F.col("run_date") > F.lit(done))
-    latest = new.agg(F.max("run_date").alias("d")).first()["d"]
-    if latest is not None:
-        upsert_sales(spark, new, lake.silver("venda_blocks"))
-        mark = spark.createDataFrame([(latest,)], "run_date date").withColumn("merged_at", F.current_timestamp())
-        append_batch(mark, lake.marks("venda_silver"))
+    held = bronze.groupBy("run_date").agg(F.count("*").alias("rows"))
+    pending = held.join(merged_batches(spark, lake), ["run_date", "rows"], "left_anti").collect()  # calendar-sized
+    if pending:
+        dates = [row["run_date"] for row in pending]
+        upsert_sales(spark, bronze.where(F.col("run_date").isin(dates)), lake.silver("venda_blocks"))
+        append_batch(spark.createDataFrame(pending, "run_date date, rows bigint"), lake.marks("venda_silver"))
     return spark.read.schema(SILVER_BLOCKS_SCHEMA).parquet(lake.silver("venda_blocks")).select(*SILVER_LINEAGE)
 
 

@@ -142,6 +142,8 @@ def land_scans(names: DataFrame, lake: Lake) -> None:
 def read_landed_scans(spark: SparkSession, lake: Lake, run_date=None) -> DataFrame:
     """The landed names, all run dates or only ``run_date`` (failing when it has no landing)."""
     lines = spark.read.text(lake.raw_root("funcionario"))
+    if "run_date" not in lines.columns:  # every scan failed, so none has landed
+        lines = lines.withColumn("run_date", F.lit(None).cast("date"))
     if run_date is not None:
         lines = lines.where(F.col("run_date") == F.lit(run_date))
         if lines.isEmpty():

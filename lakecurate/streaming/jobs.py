@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.operators.sinks import append_batch
+from lakecurate.operators.sinks import append_batch, path_exists
 from lakecurate.plans.lake import landings
 from lakecurate.plans.sales import SILVER_COLUMNS, bronze_of, checked_records, problems_of
 from lakecurate.plans.sales_runs import SILVER_BLOCKS_SCHEMA, upsert_sales
@@ -131,9 +131,13 @@ def stream_staff_snapshot(spark: SparkSession, source: str, lake_root: str, chec
         collected = collected.checkpoint()
         if not collected.isEmpty():
             append_batch(collected, names, ["run_date"])
+        if not path_exists(spark, names):
+            return  # no scan has finished yet
         ok = spark.read.parquet(outcomes).where(F.col("outcome") == "ok").select("run_date")
         bronze = spark.read.schema("id bigint, name string, run_date date").parquet(names).join(ok, "run_date")
         current_names(bronze).hint("rebalance").write.mode("overwrite").parquet(snapshot)
 
     _run(stream, handle, checkpoint, available_now)
+    if not path_exists(spark, snapshot):
+        return spark.createDataFrame([], "id bigint, name string")
     return spark.read.parquet(snapshot).select("id", "name")

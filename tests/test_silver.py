@@ -124,7 +124,7 @@ def test_incremental_refresh_equals_rebuild(spark, tmp_path):
 
     from lakecurate.lake import Lake
     from lakecurate.operators.sinks import append_batch
-    from lakecurate.plans.sales_runs import merged_through, refresh_sales_silver, upsert_sales
+    from lakecurate.plans.sales_runs import merged_batches, refresh_sales_silver, upsert_sales
     recs = random_records(spark, seed=11)
     lake = Lake(str(tmp_path / "lake"))
     days = [dt.date(2025, 5, 2), dt.date(2025, 5, 4), dt.date(2025, 5, 7)]
@@ -135,7 +135,7 @@ def test_incremental_refresh_equals_rebuild(spark, tmp_path):
         got = refresh_sales_silver(spark, lake)
         assert rows(got) == rows(latest_with_lineage(recs.where(F.col("run_date") <= F.lit(hi))))
         lo = hi
-    assert merged_through(spark, lake) == dt.date(2025, 5, 6)      # the last landed run date
+    assert merged_batches(spark, lake).count() == recs.select("run_date").distinct().count()
     again = refresh_sales_silver(spark, lake)                      # nothing new: unchanged
     assert rows(again) == rows(latest_with_lineage(recs))
     # An interrupted refresh: blocks rewritten, mark not written.  The next refresh merges again.
@@ -144,6 +144,22 @@ def test_incremental_refresh_equals_rebuild(spark, tmp_path):
     upsert_sales(spark, extra, lake.silver("venda_blocks"))
     done = refresh_sales_silver(spark, lake)
     assert rows(done) == rows(latest_with_lineage(recs.unionByName(extra)))
+    # A batch dated before the last merged one lands late.
+    late = spark.createDataFrame([rec(dt.date(2024, 12, 1), 777, 3, 3, 99)], SCHEMA)
+    append_batch(late, lake.bronze("venda"))
+    assert rows(refresh_sales_silver(spark, lake)) == rows(
+        latest_with_lineage(recs.unionByName(extra).unionByName(late)))
+
+
+def test_ranks_of_a_key_with_a_million_rows(spark):
+    from pyspark.sql import functions as F
+
+    from lakecurate.operators.dedup import rank_versions
+    many = spark.range(1_000_000).select(F.lit(1).alias("key"), F.xxhash64("id").alias("at"), F.lit("x").alias("a"),
+                                         F.col("id").alias("b"))
+    ranks = rank_versions(many, ["key"], [F.col("at"), F.col("b")], "r", hot_rows=1000)
+    assert tuple(ranks.agg(F.count("*"), F.count_distinct("r"), F.min("r"), F.max("r")).first()) == (
+        1_000_000, 1_000_000, 1, 1_000_000)
 
 
 def test_silver_rows_are_input_rows(spark):
