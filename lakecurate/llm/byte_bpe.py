@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.llm.arrow_batches import slices, strings
+from lakecurate.llm.arrow_batches import map_texts, slices, strings
 from lakecurate.llm.text_units import SPLIT_PATTERN, UnitEncoder
 from lakecurate.session import Tables
 
@@ -189,7 +189,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
             ids = pa.array(units.encode_all(strings(batch, "text")), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), encode, "doc_id long, ids binary")
 
 
 def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -201,7 +201,7 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
                                 for ids in batch.column("ids").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded binary")
+    return map_texts(encoded.select("doc_id", "ids"), decode, "doc_id long, ids binary, decoded binary")
 
 
 def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:

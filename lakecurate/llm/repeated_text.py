@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.llm.arrow_batches import slices, utf8
+from lakecurate.llm.arrow_batches import map_texts, slices, utf8
 from lakecurate.llm.tables import saved
 from lakecurate.session import Tables
 
@@ -92,7 +92,7 @@ def _ranked_runs(docs: DataFrame, min_bytes: int, seed_bytes: int) -> DataFrame:
                      pa.array(np.array(content, np.uint64).view(np.int64))],
                     ["id", "text_hash", "start", "windows", "seed", "content"])
 
-    return docs.select("id", "text_hash", "text").mapInArrow(ranked, _RUN)
+    return map_texts(docs.select("id", "text_hash", "text"), ranked, _RUN)
 
 
 def _cut_pieces(docs: DataFrame, min_bytes: int) -> DataFrame:
@@ -108,7 +108,7 @@ def _cut_pieces(docs: DataFrame, min_bytes: int) -> DataFrame:
                 ("id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()),
                 ("seed", pa.int64()), ("copied", pa.bool_()), ("hot", pa.bool_()), ("piece", pa.binary())]))
 
-    return docs.mapInArrow(cut, "id long, text_hash long, start int, windows int, seed long, copied boolean, "
+    return map_texts(docs, cut, "id long, text_hash long, start int, windows int, seed long, copied boolean, "
                                 "hot boolean, piece binary")
 
 
@@ -153,8 +153,8 @@ def _compare_in_tasks(pieces: DataFrame, min_bytes: int) -> DataFrame:
         if held and sum(batch.num_rows for batch in held):
             yield repeated(pa.concat_batches(held))
 
-    return pieces.repartition("seed").sortWithinPartitions("seed").mapInArrow(
-        by_seed, "id long, text_hash long, start int, end int")
+    return map_texts(
+        pieces.repartition("seed").sortWithinPartitions("seed"), by_seed, "id long, text_hash long, start int, end int")
 
 
 def _compare_across_tasks(pieces: DataFrame, min_bytes: int) -> DataFrame:
@@ -167,8 +167,8 @@ def _compare_across_tasks(pieces: DataFrame, min_bytes: int) -> DataFrame:
                 [*own.columns, pa.array(place, pa.int32()), pa.array(rank.view(np.int64))],
                 ["id", "text_hash", "copied", "start", "string_rank"])
 
-    strings = saved(pieces.mapInArrow(
-        ranked, "id long, text_hash long, copied boolean, start int, string_rank long"), "string-ranks")
+    strings = saved(map_texts(
+        pieces, ranked, "id long, text_hash long, copied boolean, start int, string_rank long"), "string-ranks")
     repeated = saved(strings.groupBy("string_rank").count().where("count > 1"), "repeated-strings")
     return strings.where("NOT copied").join(repeated, "string_rank").select(
         "id", "text_hash", "start", (F.col("start") + min_bytes).alias("end"))
@@ -250,7 +250,7 @@ def remove_repeated_text(docs: DataFrame, min_bytes: int = MIN_BYTES, seed_bytes
     schema = joined.select("doc").schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, "long")
-    return joined.mapInArrow(cut, schema.add("kept", "string" if as_text else "binary"))
+    return map_texts(joined, cut, schema.add("kept", "string" if as_text else "binary"))
 
 
 def without_repeated_text(docs: DataFrame) -> DataFrame:

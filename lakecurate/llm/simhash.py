@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.llm.arrow_batches import slices, utf8
+from lakecurate.llm.arrow_batches import map_texts, slices, utf8
 from lakecurate.llm.components import connected_components
 from lakecurate.llm.tables import saved
 from lakecurate.session import Tables
@@ -53,7 +53,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))],
                                              ["doc_id", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, bits long")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), hashed, "doc_id long, bits long")
 
 
 def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:

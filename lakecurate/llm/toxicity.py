@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lakecurate.llm.arrow_batches import slices, strings
+from lakecurate.llm.arrow_batches import map_texts, slices, strings
 from lakecurate.llm.tables import saved
 from lakecurate.session import Tables
 
@@ -78,7 +78,7 @@ def _count_features(training: DataFrame) -> DataFrame:
                 toxic.clear()
         yield counts(docs, toxic)
 
-    return training.select("text", "toxic").mapInArrow(counted, "feature string, docs long, toxic long").groupBy(
+    return map_texts(training.select("text", "toxic"), counted, "feature string, docs long, toxic long").groupBy(
         "feature").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
 
 
@@ -98,8 +98,8 @@ def _sentence_features(training: DataFrame, known: dict[str, int]) -> DataFrame:
                 [batch.column("toxic"), pa.array(counts, pa.int32()), pa.array(places, pa.list_(pa.int32())),
                  pa.array(features, pa.list_(pa.int32()))], ["toxic", "sentences", "places", "features"])
 
-    return training.select("text", "toxic").mapInArrow(
-        found, "toxic int, sentences int, places array<int>, features array<int>")
+    return map_texts(
+        training.select("text", "toxic"), found, "toxic int, sentences int, places array<int>, features array<int>")
 
 
 def fit_noisy_or(toxic: np.ndarray, sentences: np.ndarray, doc: np.ndarray, place: np.ndarray, feature: np.ndarray,
@@ -212,7 +212,7 @@ def score_documents(docs: DataFrame, weights: dict[str, float], bias: float) ->
     own = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"), "text")
     sentence = StructType().add("start", "integer").add("sentence", "string").add("score", "double")
     schema = own.select("doc").schema.add("score", "double").add("offending", ArrayType(sentence))
-    return own.mapInArrow(scored, schema)
+    return map_texts(own, scored, schema)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
