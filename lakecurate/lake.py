@@ -3,9 +3,10 @@
     raw/<YYYY-MM-DD>/<shard>/<entity>.json   one run's landed extract, JSON Lines (a folder of part files)
     raw/<entity>/run_date=<YYYY-MM-DD>/      landings of many run dates written by one backfill job
     bronze/<entity>/run_date=<YYYY-MM-DD>/   append-only typed history, one partition per batch
-    quarantine/<entity>/run_date=<...>/      raw lines and records that failed validation
+    bronze/venda/batch=<name>/run_date=<..>/ the same for sales, of which one date may have several batches
+    quarantine/venda/batch=<name>/           raw lines and records that failed validation
     silver/<entity>/                         current snapshot, rewritten as a whole
-    marks/<entity>/run_date=<...>/           one row per completed batch; the incremental mark
+    marks/venda/batch=<name>/                one row per run date of a completed batch; the incremental mark
 
 The root must be a folder every executor can reach (the cluster's shared
 storage), never a machine-local temporary folder.

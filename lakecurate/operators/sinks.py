@@ -44,8 +44,27 @@ def append_batch(df: DataFrame, path: str, batch_cols: Sequence[str] = ("run_dat
         df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     (df.hint("rebalance", *batch_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*batch_cols).parquet(path))
-    if obs is None:
-        return None
+    return _observed_rows(obs) if obs is not None else None
+
+
+def replace_batch(df: DataFrame, path: str, batch: str, partition_cols: Sequence[str] = (),
+                  observe: bool = False) -> int | None:
+    """Write one named batch of a history, ``<path>/batch=<name>``, in place of its earlier rows.
+
+    The batch is replaced as a whole: a rerun that has fewer rows, fewer
+    partitions or none at all leaves nothing of the run before it.  Batches with
+    other names stay, so several sources can land on one date.  With ``observe``
+    the number of rows written is returned.
+    """
+    obs = Observation() if observe else None
+    if obs is not None:
+        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*partition_cols) if partition_cols else writer).parquet(f"{path}/batch={batch}")
+    return _observed_rows(obs) if obs is not None else None
+
+
+def _observed_rows(obs: Observation) -> int:
     try:
         return int(obs.get["rows"])
     except Py4JJavaError:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakecurate.functions import jsonvalues as J
 from lakecurate.lake import Lake
-from lakecurate.operators.sinks import land_json_lines
+from lakecurate.operators.sinks import land_json_lines, path_exists
 from lakecurate.plans.lake import LOOKBACK_DAYS, sales_landings
 from lakecurate.session import Tables, scratch_dir
 from lakecurate.sources.database import SALES_SOURCE_SCHEMA, since
@@ -32,10 +32,27 @@ def sales_mark(files: DataFrame, run_date: dt.date) -> dt.date | None:
     return row["mark"] if row else None
 
 
+def completed_mark(spark: SparkSession, lake: Lake, run_date: dt.date) -> dt.date | None:
+    """The latest date before ``run_date`` whose sales reached bronze in this lake, or None.
+
+    A run that landed its extract but failed before bronze has no mark, so the
+    next run extracts those days again.
+    """
+    if not path_exists(spark, lake.marks("venda")):
+        return None
+    return spark.read.schema("run_date date").parquet(lake.marks("venda")).where(
+        F.col("run_date") < F.lit(run_date)).agg(F.max("run_date")).first()[0]
+
+
 def extract_sales(source: DataFrame, files: DataFrame, run_date: dt.date,
                   lookback: int = LOOKBACK_DAYS) -> tuple[DataFrame, dt.date | None]:
-    """(extract, bound): rows since the bound, or all rows on a first run (bound None)."""
-    mark = sales_mark(files, run_date)
+    """(extract, bound) since the last landing of a file listing; see :func:`extract_since`."""
+    return extract_since(source, sales_mark(files, run_date), lookback)
+
+
+def extract_since(source: DataFrame, mark: dt.date | None,
+                  lookback: int = LOOKBACK_DAYS) -> tuple[DataFrame, dt.date | None]:
+    """(extract, bound): rows since ``mark`` less the lookback, or all rows on a first run (bound None)."""
     bound = mark - dt.timedelta(days=lookback) if mark else None
     return since(source, "data_venda", bound), bound
 

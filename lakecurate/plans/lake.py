@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakecurate.functions.dates import is_iso_date_text, iso_date, lookback_bound
 from lakecurate.functions.paths import file_stem, segment, segments
+from lakecurate.lake import Lake
 from lakecurate.plans import sales
 from lakecurate.session import Tables
 
@@ -21,6 +22,18 @@ LOOKBACK_DAYS = 3
 ENTITIES = ("venda", "funcionario", "categoria")
 
 
+def landed_folders(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Listing (path, size_bytes, modified) of the raw landings that this library's jobs wrote.
+
+    Spark writes a landing as a folder of part files; it is listed as the one file it stands for.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", "part-*").load(f"{lake.root}/raw")
+    landing = F.regexp_extract("path", r".*/(raw/\d{4}-\d\d-\d\d/.*)/[^/]+$", 1)
+    return found.groupBy(landing.alias("path")).agg(
+        F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified")).where("path <> ''")
+
+
 def landings(files: DataFrame) -> DataFrame:
     """Every raw landing: path, landing_date, entity, size_bytes."""
     path = F.col("path")

@@ -8,9 +8,10 @@ The published schema has one fact and two dimensions:
                  data_venda DATE, venda DOUBLE)   bucketed by id_funcionario, sorted by id_categoria, id_funcionario
 
 Keys are unique.  The staff snapshot's ``name`` is loaded into ``nome`` by
-position.  A refresh stages and checks all three tables before any of them
-is replaced; the published names are views repointed to the new versions, so
-a blocked or failed refresh leaves the previous tables readable.
+position.  A refresh stages and checks all three snapshots before it writes a
+table; the published names are views repointed to the new versions, so a
+blocked or failed refresh leaves the previous tables readable.  Versions that a
+refresh supersedes stay registered for readers still at work on them.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ VENDA = Contract("venda", "id_venda", not_null=("id_funcionario", "id_categoria"
 CONTRACTS = {c.table: c for c in (CATEGORIA, FUNCIONARIO, VENDA)}
 NOT_NULL_DDL = {"categoria": {"id"}, "funcionario": {"id"}, "venda": {"id_venda", "id_funcionario", "id_categoria"}}
 
-FACT_BUCKETS = 16
-FACT_SALT = 8
+BUCKET_ROWS = 4_000_000  # aimed at; an employee's rows are never split over buckets
+MAX_BUCKETS = 16_384
 
 
 class PublishBlocked(RuntimeError):
@@ -91,18 +92,22 @@ def ddl(contract: Contract) -> str:
     return f"({cols})"
 
 
-def write_fact(df: DataFrame, table: str, path: str, buckets: int = FACT_BUCKETS, salt: int = FACT_SALT) -> None:
+def fact_buckets(rows: int) -> int:
+    """Number of buckets for so many rows: a power of two, so that tables of different sizes still join by bucket."""
+    return min(MAX_BUCKETS, 1 << max(2, (rows // BUCKET_ROWS).bit_length()))
+
+
+def write_fact(df: DataFrame, table: str, path: str, buckets: int) -> None:
     """Write the fact bucketed by employee and sorted by (category, employee) inside each bucket.
 
-    Rows are spread over write tasks by (bucket, salt).  The bucket is
-    computed exactly as the table's bucketing does (Murmur3 of the employee
-    id, modulo the bucket count), so a task only holds rows of its own
-    bucket and writes one file; a bucket holding a hot employee is written
-    by ``salt`` tasks in parallel instead of one.  The table therefore has at
-    most ``buckets * salt`` files.
+    Write tasks take ranges of (bucket, category, employee, sale), with the bucket
+    computed as the table's bucketing does (Murmur3 of the employee id, modulo
+    the bucket count).  A bucket's files therefore follow one another in its
+    order, a bucket with a hot employee is written by several tasks, and their
+    number follows the data.
     """
     bucket = F.pmod(F.hash(F.col("id_funcionario")), F.lit(buckets))
-    spread = df.repartition(buckets * salt, bucket, F.pmod(F.xxhash64("id_venda"), F.lit(salt)))
+    spread = df.repartitionByRange(bucket, "id_categoria", "id_funcionario", "id_venda")
     (spread.write.mode("overwrite").format("parquet").option("path", path)
            .bucketBy(buckets, "id_funcionario").sortBy("id_categoria", "id_funcionario").saveAsTable(table))
 
@@ -127,28 +132,57 @@ def create_schema(spark: SparkSession, database: str, location: str) -> None:
             spark.sql(f"CREATE VIEW {database}.{name} AS SELECT * FROM {database}.{name}_v0")
 
 
+def _view_text(spark: SparkSession, view: str) -> str | None:
+    """The query behind a view, or None if there is no such view."""
+    if not spark.catalog.tableExists(view):
+        return None
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {view}").where("col_name = 'View Text'").first()["data_type"]
+
+
+def repoint_views(spark: SparkSession, targets: dict[str, str]) -> None:
+    """Point each view at its new table; if one of them fails, all go back to what they showed before.
+
+    A view selects plain columns, so readers keep the table's buckets.
+    """
+    before = {view: _view_text(spark, view) for view in targets}
+    try:
+        for view, table in targets.items():
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {table}")
+    except Exception:
+        for view, text in before.items():
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {text}" if text else f"DROP VIEW IF EXISTS {view}")
+        raise
+
+
 def publish_star(spark: SparkSession, snaps: dict[str, DataFrame], database: str, location: str,
                  fail_when_blocked: bool = True) -> DataFrame:
     """Replace all three published tables with the snapshots, or none of them.
 
-    Stages a new version of every table (the fact with its bucket layout),
-    checks every contract on the staged data, and only then repoints the three
-    views.  Returns (table_name, rows, status).  When blocked, the previous
+    Stages the snapshots in the shared scratch folder and checks every contract on
+    what is staged.  Only then are new versions of the tables written, with their
+    types and layout, and the three views repointed.  Returns (table_name, rows, status).  When blocked, the previous
     tables stay published and, with ``fail_when_blocked``, the job raises after
     building the report.
     """
     create_schema(spark, database, location)
     version = uuid.uuid4().hex[:12]
 
-    def stage(name: str, df: DataFrame) -> None:
+    def stage(name: str) -> DataFrame:
+        path = scratch_dir(spark, f"staged-{name}")
+        snaps[name].write.parquet(path)
+        return spark.read.schema(snaps[name].schema).parquet(path)
+
+    def write(name: str) -> None:
+        df = conform(staged[name], CONTRACTS[name])
         table, path = f"{database}.{name}_v{version}", f"{location}/{name}_v{version}"
-        (write_fact if name == "venda" else write_dimension)(df, table, path)
+        if name == "venda":
+            write_fact(df, table, path, fact_buckets(df.count()))
+        else:
+            write_dimension(df, table, path)
 
-    # The three tables are independent: they are staged as concurrent jobs.
+    # The three tables are independent: they are staged, and later written, as concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(snaps)) as pool:
-        for job in [pool.submit(stage, name, df) for name, df in snaps.items()]:
-            job.result()
-    staged = {name: spark.table(f"{database}.{name}_v{version}") for name in snaps}
+        staged = dict(zip(snaps, pool.map(stage, snaps)))
     counts = contract_check(staged)
     blocked = counts.where(F.col("violations") > 0).count() > 0
     shapes_ok = all(fits_by_position(staged[n], CONTRACTS[n]) for n in staged)
@@ -163,10 +197,9 @@ def publish_star(spark: SparkSession, snaps: dict[str, DataFrame], database: str
         if fail_when_blocked:
             raise PublishBlocked(report)
         return report
-    for name, contract in CONTRACTS.items():
-        cols = ", ".join(f"CAST({n} AS {t.split('(')[0].replace('varchar', 'string').upper()}) AS {n}"
-                         for n, t in contract.columns)
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {cols} FROM {database}.{name}_v{version}")
+    with ThreadPoolExecutor(max_workers=len(snaps)) as pool:
+        list(pool.map(write, snaps))
+    repoint_views(spark, {f"{database}.{name}": f"{database}.{name}_v{version}" for name in snaps})
     return report
 
 
@@ -174,12 +207,11 @@ def load_by_position(spark: SparkSession, df: DataFrame, contract: Contract, dat
     """Load a snapshot into a published table by column position, all rows or none.
 
     Checks the column count and types, then every rule of the contract; any
-    failure loads nothing and gives no rows.  Otherwise the table is replaced
-    by the rows and read back.
+    failure loads nothing and gives no rows.  Otherwise the rows are loaded into a
+    new version of the table, to which the published view turns once it is whole.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    create_schema(spark, database, location)
     table = f"{database}.{contract.table}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {ddl(contract)} USING parquet LOCATION '{location}/{contract.table}'")
     target = spark.table(table)
     if not fits_by_position(df, contract):
         return target.limit(0)
@@ -187,7 +219,10 @@ def load_by_position(spark: SparkSession, df: DataFrame, contract: Contract, dat
     named = df.toDF(*[name for name, _ in contract.columns])
     if violation_counts(named, contract).where(F.col("violations") > 0).count() > 0:
         return target.limit(0)
-    conform(df, contract).write.insertInto(table, overwrite=True)
+    version = f"{contract.table}_v{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {database}.{version} {ddl(contract)} USING parquet LOCATION '{location}/{version}'")
+    conform(df, contract).write.insertInto(f"{database}.{version}")
+    repoint_views(spark, {table: f"{database}.{version}"})
     return spark.table(table)
 
 
@@ -231,7 +266,10 @@ def sales_fact_clustered_write(spark: SparkSession, tables: str) -> DataFrame:
     location = scratch_dir(spark, "warehouse")
     database = f"wh_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    write_fact(silver, f"{database}.venda", f"{location}/venda")
+    staged = f"{location}/staged-venda"  # counted and sampled for its ranges without another parse
+    silver.write.parquet(staged)
+    silver = spark.read.schema(silver.schema).parquet(staged)
+    write_fact(silver, f"{database}.venda", f"{location}/venda", fact_buckets(silver.count()))
     return spark.table(f"{database}.venda")
 
 

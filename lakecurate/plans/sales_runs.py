@@ -1,9 +1,9 @@
 """Sales runs over a lake: bronze batches, silver rebuild and merge, replays and histories.
 
-Bronze is partitioned by run_date, one partition per landed batch, written
-with dynamic partition overwrite: earlier batches are never rewritten and a
-rerun of a run date replaces its own batch.  The mark of a run date is written
-only after its bronze batch, so a failed run does not advance it.
+Every run writes one named batch of bronze, quarantine and marks.  Other
+batches are never rewritten, so two sources may land on one date, and a rerun
+replaces its own batch as a whole.  The mark of a run date is written only after
+its bronze batch, so a failed run does not advance it.
 
 Silver keeps the winner's lineage (run_date, path, line_no, pos) next to the
 published columns.  Because the silver order is total and associative,
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lakecurate.lake import Lake
 from lakecurate.operators.dedup import top_per_key
 from lakecurate.operators.sinks import (MissingInput, append_batch, overwrite_snapshot, path_exists, read_history,
-                                        require_data_files)
+                                        replace_batch, require_data_files)
 from lakecurate.operators.versions import null_safe_differs, running_winner, version_ranges
 from lakecurate.plans import extract as ex
 from lakecurate.plans.sales import (BRONZE_COLUMNS, SALES_BRONZE_QUARANTINE_SQL, SALES_BRONZE_SQL,
@@ -40,8 +40,8 @@ RANK_FIELDS = ["data_venda", "run_date", "path", "line_no", "pos"]
 
 # -- bronze ------------------------------------------------------------------------------------
 
-def write_bronze(raw: DataFrame, lake: Lake) -> dict[str, int]:
-    """Type raw lines into bronze batches, quarantine their problems, then advance the marks.
+def write_bronze(raw: DataFrame, lake: Lake, batch: str) -> dict[str, int]:
+    """Type raw lines into a batch of bronze, quarantine their problems, then advance the marks.
 
     Returns the rows each write stored (bronze records, quarantine rows, marks),
     counted by the writes themselves.  Each line is parsed once: the checked
@@ -52,11 +52,11 @@ def write_bronze(raw: DataFrame, lake: Lake) -> dict[str, int]:
     """
     checked = checked_records(raw).persist(StorageLevel.DISK_ONLY)
     try:
-        written = {"bronze": append_batch(bronze_of(checked), lake.bronze("venda"), observe=True)}
+        written = {"bronze": replace_batch(bronze_of(checked), lake.bronze("venda"), batch, ["run_date"], observe=True)}
         marks = raw.groupBy("run_date").agg(F.count("*").alias("raw_lines"))
         with ThreadPoolExecutor(max_workers=2) as pool:
-            problems = pool.submit(append_batch, problems_of(checked), lake.quarantine("venda"), observe=True)
-            marked = pool.submit(append_batch, marks, lake.marks("venda"), observe=True)
+            problems = pool.submit(replace_batch, problems_of(checked), lake.quarantine("venda"), batch, observe=True)
+            marked = pool.submit(replace_batch, marks, lake.marks("venda"), batch, observe=True)
             written["quarantine"], written["marks"] = problems.result(), marked.result()
     finally:
         checked.unpersist()
@@ -68,12 +68,12 @@ def ingest_sales_day(raw: DataFrame, lake: Lake, run_date: dt.date) -> dict[str,
     day = raw.where(F.col("run_date") == F.lit(run_date))
     if day.isEmpty():
         raise MissingInput(f"no sales landing for {run_date}")
-    return write_bronze(day, lake)
+    return write_bronze(day, lake, run_date.isoformat())
 
 
-def backfill_sales_bronze(raw: DataFrame, lake: Lake) -> dict[str, int]:
-    """All landed run dates at once: one job writing one bronze partition per run date."""
-    return write_bronze(raw, lake)
+def backfill_sales_bronze(raw: DataFrame, lake: Lake, batch: str = "backfill") -> dict[str, int]:
+    """All run dates of ``raw`` at once, as one batch with a bronze partition per run date."""
+    return write_bronze(raw, lake, batch)
 
 
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -109,23 +109,28 @@ def merge_landing(silver: DataFrame, new: DataFrame) -> DataFrame:
     return untouched.unionByName(top_per_key(contenders, ["id_venda"], silver_order()).select(*SILVER_LINEAGE))
 
 
-def daily_sales_run(spark: SparkSession, source: DataFrame, files: DataFrame, lake: Lake,
-                    run_date: dt.date) -> DataFrame:
+def daily_sales_run(spark: SparkSession, source: DataFrame, files: DataFrame | None, lake: Lake,
+                    run_date: dt.date, shard: str = ex.SHARD) -> DataFrame:
     """One run: extract, land under raw/<run date>/, append to bronze, rebuild silver.
 
-    Each step replaces its own output (the day's landing, the day's bronze
-    partition, the silver table), so rerunning after a stop at any step gives
-    the same tables.  The mark is written after the bronze batch.
+    The extract starts at the last date that this lake's bronze holds, less the
+    lookback; ``files``, a listing of landings, takes the marks' place for a lake
+    that others fill.  ``shard`` names the source: each has a landing and a
+    bronze batch of its own.  Each step replaces its own output, so rerunning
+    after a stop at any step gives the same tables.  The mark is written after
+    the bronze batch.
     """
-    extract, _ = ex.extract_sales(source, files, run_date)
-    landing = ex.land_extract(extract, lake, run_date)
+    mark = ex.completed_mark(spark, lake, run_date) if files is None else ex.sales_mark(files, run_date)
+    extract, _ = ex.extract_since(source, mark)
+    landing = ex.land_extract(extract, lake, run_date, shard)
+    batch = f"{run_date.isoformat()}-{shard}"
     landed = ex.read_landing(spark, landing)
     records = landed.select(
         F.lit(landing.split(lake.root + "/", 1)[-1]).alias("path"), F.lit(run_date).alias("run_date"),
         F.col("id_venda").alias("line_no"), F.lit(1).alias("pos"), "id_venda", *VALUES)
-    append_batch(records, lake.bronze("venda"))
-    append_batch(landed.groupBy().agg(F.count("*").alias("raw_lines")).select(
-        F.lit(run_date).alias("run_date"), "raw_lines"), lake.marks("venda"))
+    replace_batch(records, lake.bronze("venda"), batch, ["run_date"])
+    replace_batch(landed.groupBy().agg(F.count("*").alias("raw_lines")).select(
+        F.lit(run_date).alias("run_date"), "raw_lines"), lake.marks("venda"), batch)
     return rebuild_sales_silver(spark, lake)
 
 
@@ -337,7 +342,7 @@ def sales_silver_refresh(spark: SparkSession, tables: str) -> DataFrame:
     lake = Lake(scratch_dir(spark, "lake"))
     if len(dates) >= 2:
         cut = dates[len(dates) // 2]
-        backfill_sales_bronze(raw.where(F.col("run_date") < F.lit(cut)), lake)
+        backfill_sales_bronze(raw.where(F.col("run_date") < F.lit(cut)), lake, "first-half")
         refresh_sales_silver(spark, lake)
         raw = raw.where(F.col("run_date") >= F.lit(cut))
     backfill_sales_bronze(raw, lake)
@@ -347,7 +352,7 @@ def sales_silver_refresh(spark: SparkSession, tables: str) -> DataFrame:
 def sales_bronze_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Write raw sales problems to the quarantine table beside bronze and read them back."""
     lake = Lake(scratch_dir(spark, "lake"))
-    append_batch(quarantine(Tables(spark, tables).venda_raw), lake.quarantine("venda"))
+    replace_batch(quarantine(Tables(spark, tables).venda_raw), lake.quarantine("venda"), "backfill")
     return spark.read.schema("path string, line_no bigint, pos int, reason string, run_date date").parquet(
         lake.quarantine("venda")).select("path", "run_date", "line_no", "pos", "reason")
 

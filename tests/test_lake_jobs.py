@@ -8,8 +8,8 @@ import pytest
 from lakecurate.lake import Lake
 from lakecurate.operators.sinks import MissingInput, require_data_files
 from lakecurate.plans import category as cat
-from lakecurate.plans.extract import extract_sales, sales_mark
-from lakecurate.plans.lake import marks
+from lakecurate.plans.extract import completed_mark, extract_sales, land_extract, read_landing, sales_mark
+from lakecurate.plans.lake import landed_folders, marks, sales_landings
 from lakecurate.plans.sales_runs import daily_sales_run, ingest_sales_day, read_bronze
 from lakecurate.sources.database import SALES_SOURCE_SCHEMA
 
@@ -60,6 +60,41 @@ def test_daily_run_rerun_gives_the_same_tables(spark, tmp_path):
     assert sales_mark(files, RUN) == dt.date(2025, 5, 1)
 
 
+def test_two_sources_of_one_date_both_stay_and_an_empty_rerun_clears_its_own(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    sales = source(spark)
+    daily_sales_run(spark, sales.where("id_venda = 1"), None, lake, RUN, "north")
+    both = daily_sales_run(spark, sales.where("id_venda = 2"), None, lake, RUN, "south")
+    assert {r.id_venda for r in both.collect()} == {1, 2}
+    left = daily_sales_run(spark, sales.where("id_venda = 99"), None, lake, RUN, "north")
+    assert {r.id_venda for r in left.collect()} == {2}
+
+
+def test_next_run_starts_from_what_the_last_one_finished(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    daily_sales_run(spark, source(spark), None, lake, RUN)
+    next_run = RUN + dt.timedelta(days=2)
+    land_extract(source(spark), lake, RUN + dt.timedelta(days=1))     # landed, but never reached bronze
+    assert completed_mark(spark, lake, next_run) == RUN
+    assert completed_mark(spark, lake, RUN) is None
+    daily_sales_run(spark, source(spark), None, lake, next_run)
+    landed = read_landing(spark, lake.raw(next_run, "venda", "s000"))
+    assert {r.id_venda for r in landed.collect()} == {4}              # since 7 May
+    found = {r.landing_date for r in sales_landings(landed_folders(spark, lake)).collect()}
+    assert found == {RUN, RUN + dt.timedelta(days=1), next_run}
+
+
+def test_corrected_rerun_leaves_no_old_quarantine_rows(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    schema = "path string, run_date date, line_no bigint, line string"
+    broken = spark.createDataFrame([("raw/2025-05-10/s000/venda.json", RUN, 1, "{not json")], schema)
+    mended = spark.createDataFrame([("raw/2025-05-10/s000/venda.json", RUN, 1,
+                                     '{"id_venda": 1, "data_venda": "2025-05-01", "venda": 5}')], schema)
+    assert ingest_sales_day(broken, lake, RUN)["quarantine"] == 1
+    assert ingest_sales_day(mended, lake, RUN) == {"bronze": 1, "quarantine": 0, "marks": 1}
+    assert spark.read.parquet(lake.quarantine("venda")).count() == 0
+
+
 def test_missing_inputs_fail_before_writing(spark, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
     raw = spark.createDataFrame([], "path string, run_date date, line_no bigint, line string")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakecurate.operators.contract import violation_counts
 from lakecurate.operators.joins import lookup_join
 from lakecurate.plans.extract import extract_sales
-from lakecurate.plans.publish import FACT_BUCKETS, FACT_SALT, VENDA, write_fact
+from lakecurate.plans.publish import VENDA, write_fact
 from lakecurate.plans.sales import latest_sales, typed_sales
 from lakecurate.session import Tables
 
@@ -60,19 +60,21 @@ def test_small_dimension_is_broadcast_without_shuffling_the_fact(spark, data_roo
     assert "Exchange hashpartitioning(id_funcionario" not in text
 
 
-def test_fact_files_each_hold_one_bucket(spark, tmp_path):
+def test_fact_buckets_are_sorted_as_a_whole(spark, tmp_path):
     # One hot employee (a third of the rows), many ordinary ones, and a null employee.
     rows = [(i, 7 if i % 3 == 0 else (None if i % 97 == 0 else i % 50), i % 5, dt.date(2025, 5, 1), float(i))
             for i in range(3000)]
     df = spark.createDataFrame(rows, "id_venda bigint, id_funcionario bigint, id_categoria bigint, "
                                      "data_venda date, venda double")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS layout_check LOCATION '{tmp_path}/db'")
-    write_fact(df, "layout_check.venda", f"{tmp_path}/venda")
+    write_fact(df, "layout_check.venda", f"{tmp_path}/venda", buckets=4)
     files = glob.glob(os.path.join(str(tmp_path), "venda", "*.parquet"))
-    assert 0 < len(files) <= FACT_BUCKETS * FACT_SALT
-    for f in files:
+    held = {}
+    for f in sorted(files):  # part files are named in the order of their tasks
         bucket = int(re.search(r"_(\d+)\.c\d+\.", os.path.basename(f)).group(1))
         got = spark.read.parquet(f).select(
-            F.pmod(F.hash("id_funcionario"), F.lit(FACT_BUCKETS)).alias("b")).distinct().collect()
-        assert [r["b"] for r in got] == [bucket]
+            F.pmod(F.hash("id_funcionario"), F.lit(4)).alias("b"), "id_categoria", "id_funcionario").collect()
+        assert {r["b"] for r in got} == {bucket}
+        held.setdefault(bucket, []).extend((r["id_categoria"], r["id_funcionario"] or -1) for r in got)
+    assert len(held) == 4 and all(rows == sorted(rows) for rows in held.values())
     assert spark.table("layout_check.venda").count() == 3000

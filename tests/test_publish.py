@@ -4,8 +4,8 @@ import uuid
 
 import pytest
 
-from lakecurate.plans.publish import (FUNCIONARIO, PublishBlocked, contract_check, load_by_position,
-                                      publish_star)
+from lakecurate.plans.publish import (FUNCIONARIO, PublishBlocked, contract_check, fact_buckets, load_by_position,
+                                      publish_star, repoint_views)
 
 
 def snapshots(spark, staff_name="Ana", category_id=1):
@@ -53,3 +53,23 @@ def test_load_by_position(spark, tmp_path):
     assert load_by_position(spark, too_long, FUNCIONARIO, db, str(tmp_path / "wh")).count() == 0
     three = spark.createDataFrame([(1, "a", "b")], "id bigint, name string, extra string")
     assert load_by_position(spark, three, FUNCIONARIO, db, str(tmp_path / "wh")).count() == 0
+
+
+def test_published_fact_keeps_its_buckets(spark, tmp_path):
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    publish_star(spark, snapshots(spark), db, str(tmp_path / "wh"))
+    totals = spark.table(f"{db}.venda").groupBy("id_funcionario").count()
+    assert "Exchange" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_failed_swap_puts_every_view_back(spark, tmp_path):
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    publish_star(spark, snapshots(spark), db, str(tmp_path / "wh"))
+    with pytest.raises(Exception, match="absent"):
+        repoint_views(spark, {f"{db}.categoria": f"{db}.funcionario", f"{db}.venda": f"{db}.absent"})
+    assert spark.table(f"{db}.categoria").columns == ["id", "nome_categoria"]
+    assert spark.table(f"{db}.venda").count() == 2
+
+
+def test_bucket_count_follows_the_rows():
+    assert [fact_buckets(rows) for rows in (0, 10**8, 10**12)] == [4, 32, 16_384]
