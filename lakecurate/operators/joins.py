@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +23,23 @@ def lookup_join(fact: DataFrame, dim: DataFrame, key: str | Sequence[str], how:
     fact key holding more than ``hot_rows`` rows is salted: its fact rows are
     spread over ``salts`` sub-keys and its dimension row is copied to each, so
     no task receives a whole hot key.  Hot keys are found by a partially
-    aggregated count; there are at most rows / hot_rows of them, so the table
-    marking them is broadcast.
+    aggregated count, and their list is broadcast if it is short enough.  Null
+    keys match nothing and are spread like hot ones.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if dim.count() <= broadcast_rows:
         return fact.join(F.broadcast(dim), keys, how)
     hot = (fact.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys)
                .withColumn("_hot", F.lit(True)))
-    if hot.isEmpty():
+    hot_keys = hot.count()
+    if not hot_keys:
         return fact.join(dim, keys, how)
-    hot = F.broadcast(hot)
+    if hot_keys <= broadcast_rows:
+        hot = F.broadcast(hot)
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    no_key = reduce(or_, [F.col(c).isNull() for c in keys])
     salted_fact = fact.join(hot, keys, "left").withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts)))
+        "_salt", F.when(is_hot | no_key, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts)))
                   .otherwise(F.lit(0)).cast("int")).drop("_hot")
     salted_dim = dim.join(hot, keys, "left").withColumn("_salt", F.explode(
         F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))).drop("_hot")

@@ -98,7 +98,7 @@ def score_new_sales(typed: DataFrame, silver: DataFrame) -> DataFrame:
     first = typed.where(F.col("id_venda").isNotNull()).groupBy("id_venda").agg(F.min("run_date").alias("_first"))
     new = (typed.join(first, "id_venda").where((F.col("run_date") == F.col("_first")) & F.col("venda").isNotNull())
                 .drop("_first"))
-    scored = (new.join(pair, ["id_categoria", "id_funcionario"], "left").join(cat, "id_categoria", "left")
+    scored = (lookup_join(lookup_join(new, pair, ["id_categoria", "id_funcionario"]), cat, "id_categoria")
                  .withColumn("m0", F.lit(m0).cast("double")).withColumn("d0", F.lit(d0).cast("double")))
     own = (F.col("n2") >= MIN_GROUP) & (F.col("d2") > 0)
     by_cat = (F.col("n1") >= MIN_GROUP) & (F.col("d1") > 0)

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lakecurate.operators.sinks import append_batch, path_exists
 from lakecurate.plans.lake import landings
@@ -28,12 +29,15 @@ RESPONSES_SCHEMA = ("request_id bigint, run_date date, id bigint, status int, bo
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-         available_now: bool = True) -> None:
+         available_now: bool = True) -> StreamingQuery | None:
+    """Process what has arrived and return None, or keep running and return the query's handle."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
-    if available_now:
-        query.awaitTermination()
+    if not available_now:
+        return query
+    query.awaitTermination()
+    return None
 
 
 def _read(spark: SparkSession, source: str, schema: str, max_files: int) -> DataFrame:
@@ -44,24 +48,26 @@ def _read(spark: SparkSession, source: str, schema: str, max_files: int) -> Data
 
 def watch_landings(spark: SparkSession, source: str, out: str, triggers: str, checkpoint: str,
                    max_files: int = 1, on_landing: Callable[[DataFrame, int], None] | None = None,
-                   available_now: bool = True) -> DataFrame:
+                   available_now: bool = True) -> DataFrame | StreamingQuery:
     """Classify arriving object listings; each new landing is recorded once and triggers its feed.
 
     Paths seen before are dropped by streaming deduplication (its state lives
     in the checkpoint), so a path listed twice triggers once.  ``triggers``
-    receives one row per landing and micro-batch; ``on_landing`` may start
-    the feed's ingest for the batch's landings.
+    receives one row per landing and micro-batch, once ``on_landing`` has returned,
+    which may start the feed's ingest.  A batch that runs again after that starts none.
     """
     fresh = landings(_read(spark, source, LAKE_FILES_SCHEMA, max_files)).dropDuplicates(["path"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_batch", F.lit(batch_id))
         append_batch(rows, out, ["_batch"])
-        append_batch(rows.select("entity", "path", "landing_date", "_batch"), triggers, ["_batch"])
-        if on_landing is not None:
+        if on_landing is not None and not path_exists(spark, f"{triggers}/_batch={batch_id}"):
             on_landing(batch, batch_id)
+        append_batch(rows.select("entity", "path", "landing_date", "_batch"), triggers, ["_batch"])
 
-    _run(fresh, handle, checkpoint, available_now)
+    running = _run(fresh, handle, checkpoint, available_now)
+    if running is not None:
+        return running
     return spark.read.schema("path string, landing_date date, entity string, size_bytes bigint, _batch bigint") \
         .parquet(out).drop("_batch")
 
@@ -69,7 +75,7 @@ def watch_landings(spark: SparkSession, source: str, out: str, triggers: str, ch
 # -- bronze append -----------------------------------------------------------------------------
 
 def stream_sales_bronze(spark: SparkSession, source: str, bronze: str, quarantined: str, checkpoint: str,
-                        max_files: int = 1, available_now: bool = True) -> DataFrame:
+                        max_files: int = 1, available_now: bool = True) -> DataFrame | StreamingQuery:
     """Type arriving raw sales lines into bronze exactly once; unparseable lines go to quarantine."""
     lines = _read(spark, source, RAW_LINES_SCHEMA, max_files)
 
@@ -81,7 +87,9 @@ def stream_sales_bronze(spark: SparkSession, source: str, bronze: str, quarantin
         finally:
             checked.unpersist()
 
-    _run(lines, handle, checkpoint, available_now)
+    running = _run(lines, handle, checkpoint, available_now)
+    if running is not None:
+        return running
     return spark.read.schema(
         "path string, run_date date, line_no bigint, pos int, id_venda bigint, id_funcionario bigint, "
         "id_categoria bigint, data_venda date, venda double, _batch bigint").parquet(bronze).drop("_batch")
@@ -90,7 +98,7 @@ def stream_sales_bronze(spark: SparkSession, source: str, bronze: str, quarantin
 # -- current sales -----------------------------------------------------------------------------
 
 def stream_sales_silver(spark: SparkSession, source: str, silver: str, quarantined: str, checkpoint: str,
-                        max_files: int = 1, available_now: bool = True) -> DataFrame:
+                        max_files: int = 1, available_now: bool = True) -> DataFrame | StreamingQuery:
     """Keep silver sales current as landing files arrive, in any order."""
     lines = _read(spark, source, RAW_LINES_SCHEMA, max_files)
 
@@ -102,14 +110,16 @@ def stream_sales_silver(spark: SparkSession, source: str, silver: str, quarantin
         finally:
             checked.unpersist()
 
-    _run(lines, handle, checkpoint, available_now)
+    running = _run(lines, handle, checkpoint, available_now)
+    if running is not None:
+        return running
     return spark.read.schema(SILVER_BLOCKS_SCHEMA).parquet(silver).select(*SILVER_COLUMNS)
 
 
 # -- staff snapshot ----------------------------------------------------------------------------
 
 def stream_staff_snapshot(spark: SparkSession, source: str, lake_root: str, checkpoint: str,
-                          max_files: int = 1, available_now: bool = True) -> DataFrame:
+                          max_files: int = 1, available_now: bool = True) -> DataFrame | StreamingQuery:
     """Maintain the staff snapshot from endpoint responses as they are fetched.
 
     Responses accumulate per run date; after each micro-batch the outcome of
@@ -137,7 +147,9 @@ def stream_staff_snapshot(spark: SparkSession, source: str, lake_root: str, chec
         bronze = spark.read.schema("id bigint, name string, run_date date").parquet(names).join(ok, "run_date")
         current_names(bronze).hint("rebalance").write.mode("overwrite").parquet(snapshot)
 
-    _run(stream, handle, checkpoint, available_now)
+    running = _run(stream, handle, checkpoint, available_now)
+    if running is not None:
+        return running
     if not path_exists(spark, snapshot):
         return spark.createDataFrame([], "id bigint, name string")
     return spark.read.parquet(snapshot).select("id", "name")
