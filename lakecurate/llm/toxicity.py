@@ -5,7 +5,9 @@ its sentences.  Each sentence gets a probability from a linear score over its
 words and word stems, and a document's score is their noisy-or: the chance that
 at least one sentence is toxic.  Training fits the sentence scores through that
 noisy-or from document labels alone, so the same weights then locate the
-offending sentences.
+offending sentences.  Scoring leaves out sentences that are probably harmless:
+their small chances would otherwise add up until a text is rejected for its
+length alone.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ COUNTED_FEATURES = 200_000  # that a task holds before it passes their counts on
 STEMS = (4, 5, 6, 7, 8)  # letters
 PRIOR_DOCS = 50  # documents of the overall mix added to those that hold a feature
 THRESHOLD = 0.7
+SUSPECT = 0.3  # least chance at which a sentence counts towards its document's score
 HELD_OUT = 1  # remainder of the id's checksum modulo 3
 
 _SENTENCE_END = re.compile(r"[.!?\n]+")
@@ -183,25 +186,23 @@ def score_documents(docs: DataFrame, weights: dict[str, float], bias: float) ->
     """``doc, score, offending`` for every row of ``docs (text, ...)``.
 
     ``doc`` is the row as it came.  ``offending`` lists the sentences that are
-    more likely toxic than not, with their place in the text.  A null, empty or
-    blank text has no sentences and scores 0.
+    more likely toxic than not, with their place in the text.  A text without
+    suspect sentences scores 0, however long it is.
     """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _TokenScores(weights)
-        plain = np.log1p(np.exp(bias))  # -log(1 - chance) of a sentence without known features
+        suspect = np.log(SUSPECT / (1 - SUSPECT))
         for batch in slices(batches, "text"):
             scores, offending = [], []
             for text in strings(batch, "text"):
                 clean, worst = 0.0, []
                 for place, sentence in _sentences(text):
                     own = sum(map(tokens.__getitem__, sentence.lower().split()))
-                    if own:
-                        clean += np.logaddexp(0, bias + own)
+                    if own and bias + own >= suspect:
+                        clean += np.logaddexp(0, bias + own)  # -log(1 - chance)
                         if bias + own > 0:
                             worst.append({"start": place, "sentence": sentence,
                                           "score": float(1 / (1 + np.exp(-bias - own)))})
-                    else:
-                        clean += plain
                 scores.append(float(-np.expm1(-clean)))
                 offending.append(worst)
             yield pa.RecordBatch.from_arrays(

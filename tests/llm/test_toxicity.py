@@ -50,3 +50,15 @@ def test_odd_rows_and_tables(spark):
     assert [row.score for row in rows if not (row.doc.text or "").startswith("word")] == [0.0] * 3
     assert all(0 <= row.score < t.THRESHOLD for row in rows)
     assert t.score_documents(docs.limit(0), {"bad": 9.0}, -5.0).count() == 0
+
+
+def test_length_alone_rejects_no_document(spark):
+    # The sentences and the insult are made up for the test.
+    weights, bias = {"grumbel": 12.0, "doubtful": 7.0}, -8.8
+    harmless = "They walked home along the river. " * 50_000
+    doubtful = "They walked home along the river. A doubtful plan. " * 25_000
+    docs = spark.createDataFrame([(1, harmless), (2, doubtful), (3, harmless + "You grumbel."), (4, "You grumbel.")],
+                                 "doc_id long, text string")
+    scores = {row.doc.doc_id: row.score for row in t.score_documents(docs, weights, bias).collect()}
+    assert scores[1] == scores[2] == 0
+    assert scores[3] == scores[4] > t.THRESHOLD
