@@ -144,10 +144,7 @@ class Wrapper:
         return self.letters + sum(part.own_letters() for part in self.parts.values())
 
     def region(self) -> list[Wrapper]:
-        """The parts that hold the main text: articles, or else the smallest part with nearly all the text."""
-        articles = self._named_articles()
-        if articles:
-            return articles
+        """The smallest part with nearly all the text."""
         part, total = self, self.own_letters()
         while True:
             inner = next((below for below in part.parts.values()
@@ -156,16 +153,6 @@ class Wrapper:
                 return [part]
             part = inner
 
-    def _named_articles(self) -> list[Wrapper]:
-        found = []
-        for part in self.parts.values():
-            if is_aside(part.tag, part.names):
-                continue
-            named = part.tag in ("article", "main") and part.own_letters() > 0
-            inner = part._named_articles() if part.tag != "article" else []
-            found += inner or ([part] if named else [])
-        return found
-
     def pattern(self) -> str:
         """The expression as text, with ``?`` for optional parts, ``+`` for repeated ones and ``*`` for slots."""
         if self.tag == "#text":
@@ -185,36 +172,42 @@ def infer(pages: list[Element]) -> Wrapper:
 
 
 def extract(page: Element, wrapper: Wrapper, region: list[Wrapper]) -> str:
-    """Text blocks of a page's region, one on a line, with single blanks inside."""
-    blocks, words = [], []
+    """Text blocks of a page, one on a line, with single blanks inside.
+
+    Where the page's own article or main elements hold most of its text, only theirs are taken.
+    """
+    blocks, articles, words = [], [], []
 
-    def end_block() -> None:
+    def end_block(article: bool) -> None:
         text = " ".join(unescape("".join(words)).split())
         if text:
             blocks.append(text)
+            if article:
+                articles.append(text)
         words.clear()
 
-    def walk(element: Element, part: Wrapper, inside: bool) -> None:
-        inside = inside or part in region
+    def walk(element: Element, part: Wrapper, inside: bool, article: bool) -> None:
+        around, article = article, article or element.tag in ("article", "main")
+        inside = inside or article or part in region
         if element.tag == "#text":
             if inside:
                 words.append(element.text)
             return
         if is_aside(element.tag, element.names):
-            end_block()
+            end_block(around)
             return
         if element.tag == "br":
             words.append(" ")
         if element.tag in BLOCKS:
-            end_block()
+            end_block(around)
         for child in element.children:
-            walk(child, part.parts[child.key], inside)
+            walk(child, part.parts[child.key], inside, article)
         if element.tag in BLOCKS:
-            end_block()
+            end_block(article)
 
-    walk(page, wrapper, False)
-    end_block()
-    return "\n".join(blocks)
+    walk(page, wrapper, False, False)
+    end_block(False)
+    return "\n".join(articles if 2 * sum(map(len, articles)) >= sum(map(len, blocks)) else blocks)
 
 
 def main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:

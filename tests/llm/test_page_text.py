@@ -15,6 +15,13 @@ def texts(spark, pages, **options):
     return [got[i].text for i in range(len(rows))]
 
 
+def host_texts(*bodies):
+    """Texts of pages that share a wrapper."""
+    pages = [p.parse(page(body)) for body in bodies]
+    wrapper = p.infer(pages)
+    return [p.extract(found, wrapper, wrapper.region()) for found in pages]
+
+
 def test_articles_without_their_surroundings(spark):
     article = ("<div class='ad'>Buy</div><article><h1>One &amp; two</h1><p><b>First\n  line<br>next"
                "<p>Second&nbsp;&lt;b&gt; &am</p><aside>See also</aside><ul><li>a<li>b</ul><form>Mail <input></form>"
@@ -47,3 +54,8 @@ def test_deep_long_and_unbalanced_pages(spark):
     found = texts(spark, [("http://d.com/", deep), ("http://e.com/", long), ("http://f.com/", stray)])
     assert found[0] == "core" and len(found[1]) == 999_999
     assert texts(spark, [("http://g.com/", "<article>a < b</article>")]) == ["a < b"]
+
+
+def test_host_with_two_templates():
+    assert host_texts("<article><p>One.</p></article>", "<div><p>Two.</p></div>", "<main><p>Three.</p></main>") == [
+        "One.", "Two.", "Three."]
