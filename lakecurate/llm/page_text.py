@@ -104,11 +104,11 @@ def is_aside(tag: str, names: str) -> bool:
 class Wrapper:
     """One element of the expression: its parts in order, and how pages differ in it."""
 
-    __slots__ = ("tag", "names", "seen", "optional", "repeated", "text", "slot", "letters", "parts")
+    __slots__ = ("tag", "names", "seen", "optional", "repeated", "text", "slot", "parts")
 
     def __init__(self, tag: str, names: str):
         self.tag, self.names = tag, names
-        self.seen = self.letters = 0
+        self.seen = 0
         self.optional = self.repeated = self.slot = False
         self.text: str | None = None
         self.parts: dict[tuple[str, str], Wrapper] = {}
@@ -119,7 +119,6 @@ class Wrapper:
             text = " ".join(element.text.split())
             self.slot |= self.text is not None and self.text != text
             self.text = text
-            self.letters += len(text)
         order = {key: place for place, key in enumerate(self.parts)}
         met, last = set(), -1
         for child in element.children:
@@ -137,22 +136,6 @@ class Wrapper:
             part.optional |= key not in met
         self.seen += 1
 
-    def own_letters(self) -> int:
-        """Letters in text slots outside menus and the like; fixed text counts where nothing varies."""
-        if is_aside(self.tag, self.names):
-            return 0
-        return self.letters + sum(part.own_letters() for part in self.parts.values())
-
-    def region(self) -> list[Wrapper]:
-        """The smallest part with nearly all the text."""
-        part, total = self, self.own_letters()
-        while True:
-            inner = next((below for below in part.parts.values()
-                          if below.tag != "#text" and below.own_letters() > 0.95 * total), None)
-            if inner is None or total == 0 or inner.tag in ("p", "ul", "ol", "table"):
-                return [part]
-            part = inner
-
     def pattern(self) -> str:
         """The expression as text, with ``?`` for optional parts, ``+`` for repeated ones and ``*`` for slots."""
         if self.tag == "#text":
@@ -171,7 +154,7 @@ def infer(pages: list[Element]) -> Wrapper:
     return wrapper
 
 
-def extract(page: Element, wrapper: Wrapper, region: list[Wrapper]) -> str:
+def extract(page: Element) -> str:
     """Text blocks of a page, one on a line, with single blanks inside.
 
     Where the page's own article or main elements hold most of its text, only theirs are taken.
@@ -186,12 +169,10 @@ def extract(page: Element, wrapper: Wrapper, region: list[Wrapper]) -> str:
                 articles.append(text)
         words.clear()
 
-    def walk(element: Element, part: Wrapper, inside: bool, article: bool) -> None:
+    def walk(element: Element, article: bool) -> None:
         around, article = article, article or element.tag in ("article", "main")
-        inside = inside or article or part in region
         if element.tag == "#text":
-            if inside:
-                words.append(element.text)
+            words.append(element.text)
             return
         if is_aside(element.tag, element.names):
             end_block(around)
@@ -201,11 +182,11 @@ def extract(page: Element, wrapper: Wrapper, region: list[Wrapper]) -> str:
         if element.tag in BLOCKS:
             end_block(around)
         for child in element.children:
-            walk(child, part.parts[child.key], inside, article)
+            walk(child, article)
         if element.tag in BLOCKS:
             end_block(article)
 
-    walk(page, wrapper, False, False)
+    walk(page, False)
     end_block(False)
     return "\n".join(articles if 2 * sum(map(len, articles)) >= sum(map(len, blocks)) else blocks)
 
@@ -227,9 +208,7 @@ def main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:
         rows = (row for batch in slices(batches, "html") for row in batch.to_pylist())
         for _, group in groupby(rows, key=lambda row: (row["host"], row["part"])):
             found = [(row["page_id"], row["url"], parse(row["html"])) for row in group]
-            wrapper = infer([page for _, _, page in found])
-            region = wrapper.region()
-            texts = [extract(page, wrapper, region) for _, _, page in found]
+            texts = [extract(page) for _, _, page in found]
             yield pa.RecordBatch.from_pydict({
                 "page_id": pa.array([page_id for page_id, _, _ in found], pa.int64()),
                 "url": pa.array([url for _, url, _ in found], pa.string()),

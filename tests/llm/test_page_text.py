@@ -17,9 +17,7 @@ def texts(spark, pages, **options):
 
 def host_texts(*bodies):
     """Texts of pages that share a wrapper."""
-    pages = [p.parse(page(body)) for body in bodies]
-    wrapper = p.infer(pages)
-    return [p.extract(found, wrapper, wrapper.region()) for found in pages]
+    return [p.extract(p.parse(page(body))) for body in bodies]
 
 
 def test_articles_without_their_surroundings(spark):
@@ -59,3 +57,9 @@ def test_deep_long_and_unbalanced_pages(spark):
 def test_host_with_two_templates():
     assert host_texts("<article><p>One.</p></article>", "<div><p>Two.</p></div>", "<main><p>Three.</p></main>") == [
         "One.", "Two.", "Three."]
+
+
+def test_text_beside_the_largest_part_stays():
+    long = "<h2>Lead</h2><div><p>" + "Much text. " * 500 + "</p></div>"
+    assert host_texts(long, "<section><p>Short page.</p></section>") == [
+        "Lead\n" + ("Much text. " * 500).strip(), "Short page."]
