@@ -46,16 +46,23 @@ SIDE_NAMES = set("ad ads advert adverts advertisement advertising alert banner b
                  "consent cookie cookies disqus footer form header login masthead menu modal nav navbar navigation newsletter "
                  "notice notices notification pagination popup promo promotion related replies search share sharing sidebar "
                  "signup social sponsor sponsored subscribe subscription toolbar widget".split())
+COMMENTS = set("comment comments disqus replies".split())
+# In a compound name these say where or how something stands, or that something else has or lacks it.
+PLACES = set("area bar block bottom box container inner left list main outer right section top wrap wrapper".split())
+ABOUT_OTHERS = set("has no not with without".split())
+# The header of a site is an aside, that of an article holds its headline.
+SITE_WORDS = set("global main masthead site top".split())
 
 
 class Element:
     """A tag with its class names, or a text, and what it holds."""
 
-    __slots__ = ("key", "tag", "names", "text", "children")
+    __slots__ = ("key", "tag", "names", "text", "children", "aside")
 
     def __init__(self, tag: str, names: str = "", text: str = ""):
         self.key, self.tag, self.names, self.text = (tag, names), tag, names, text
         self.children: list[Element] = []
+        self.aside = False
 
 
 def parse(html: str) -> Element:
@@ -87,18 +94,65 @@ def parse(html: str) -> Element:
                     if open_elements[depth].tag in BLOCKS:
                         break
             names = " ".join(sorted({name.lower() for found in _NAMES.findall(attributes) for name in
-                                     re.findall(r"[A-Za-z]+", " ".join(found))})) if attributes.strip() else ""
+                                     re.findall(r"[A-Za-z]+(?:[-_]+[A-Za-z]+)*", " ".join(found))})) if attributes.strip() else ""
             element = Element(tag, names)
             open_elements[-1].children.append(element)
             if tag not in VOID and len(open_elements) < DEEPEST:
                 open_elements.append(element)
+    mark_asides(root)
     return root
 
 
-def is_aside(tag: str, names: str) -> bool:
-    """Whether an element is a menu, header, footer, sidebar, notice, advert, form or comment section by name."""
-    return tag in SIDE_ELEMENTS or (tag not in ("html", "body", "article", "main") or "comment" in names) and \
-        not SIDE_NAMES.isdisjoint(names.split())
+def side_word(name: str) -> str:
+    """The main word of a class name if it names a menu, header, footer, sidebar, notice, advert, form or comments."""
+    words = re.split("[-_]+", name)
+    if words[0] in ABOUT_OTHERS:
+        return ""
+    main = next((word for word in reversed(words) if word not in PLACES), "")
+    if main in ("header", "footer") and not SITE_WORDS.issuperset(set(words) - {main} - PLACES):
+        return ""
+    return main if main in SIDE_NAMES else ""
+
+
+def mark_asides(page: Element) -> None:
+    """Mark the elements that are asides by tag or class name.
+
+    A class name doesn't count on an element that holds most of the page's text,
+    unless it names comments or the page has its article elsewhere.
+    """
+    sizes: dict[int, tuple[int, int]] = {}  # letters by element, and those of them in articles
+
+    def measure(element: Element, article: bool) -> tuple[int, int]:
+        if element.tag == "#text":
+            letters = len("".join(element.text.split()))
+            return letters, letters * article
+        element.aside = element.tag in SIDE_ELEMENTS and not (article and element.tag == "header")
+        if element.aside:
+            return 0, 0
+        article = article or element.tag in ("article", "main")
+        letters = in_articles = 0
+        for child in element.children:
+            more, more_in_articles = measure(child, article)
+            letters, in_articles = letters + more, in_articles + more_in_articles
+        sizes[id(element)] = letters, in_articles
+        return letters, in_articles
+
+    def mark(element: Element) -> None:
+        for child in element.children:
+            if child.tag == "#text" or child.aside:
+                continue
+            if child.names and child.tag not in ("html", "body"):
+                sides = {side_word(name) for name in child.names.split()} - {""}
+                if child.tag in ("article", "main"):
+                    sides &= COMMENTS
+                letters, in_articles = sizes[id(child)]
+                most = 2 * letters > total and (in_articles or not total_in_articles)
+                child.aside = bool(sides & COMMENTS or sides and not most)
+            if not child.aside:
+                mark(child)
+
+    total, total_in_articles = measure(page, False)
+    mark(page)
 
 
 class Wrapper:
@@ -174,7 +228,7 @@ def extract(page: Element) -> str:
         if element.tag == "#text":
             words.append(element.text)
             return
-        if is_aside(element.tag, element.names):
+        if element.aside:
             end_block(around)
             return
         if element.tag == "br":

@@ -63,3 +63,14 @@ def test_text_beside_the_largest_part_stays():
     long = "<h2>Lead</h2><div><p>" + "Much text. " * 500 + "</p></div>"
     assert host_texts(long, "<section><p>Short page.</p></section>") == [
         "Lead\n" + ("Much text. " * 500).strip(), "Short page."]
+
+
+def test_class_names_that_only_mention_asides():
+    text = "<p>Text of the page.</p>"
+    assert host_texts(
+        f"<div class='content has-sidebar'>{text}</div>", f"<div id='page' class='no-sidebar'>{text}</div>",
+        f"<div class='article-header'><h1>Head</h1></div><div>{text}</div>", f"<div class='sidebar'>{text}</div>",
+        f"<article><header><h1>Head</h1></header>{text}</article>",
+        f"<div class='site-header'>Site</div><div>{text}</div><div class='sidebar-left'>More</div>") == [
+        "Text of the page.", "Text of the page.", "Head\nText of the page.", "Text of the page.",
+        "Head\nText of the page.", "Text of the page."]
