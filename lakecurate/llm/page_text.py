@@ -4,8 +4,9 @@ Pages of a host share a template.  A wrapper is a regular expression without
 unions over their tags: it starts as the first page, and every further page is
 aligned with it.  Where the two differ, an element that some pages lack becomes
 optional, one that comes again after later ones marks a repeated group, and
-text that varies becomes a slot.  The wrapper then shows where the pages'
-own text stands, and the text of that region is extracted from each page.
+content that varies becomes a slot.  Blocks that the wrapper shows to be the same
+on all pages are text of the site; what else stands outside menus, adverts and the
+like is the page's own text.
 
 A host's pages are dealt into groups of bounded size that infer a wrapper each,
 so a host with a third of all pages is spread over many tasks.
@@ -28,6 +29,7 @@ from lakecurate.llm.url_filter import url_host
 from lakecurate.session import Tables
 
 GROUP_PAGES = 100
+FIXED_PAGES = 5  # different pages that a block must stand on unchanged to be text of the site
 DEEPEST = 100  # elements nested deeper count as children of the one at this depth
 
 _TOKEN = re.compile(
@@ -38,6 +40,7 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
              "h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())  # often the same in the texts of many pages
 # An open element of the second kind ends where one of the first kind starts.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -64,6 +67,10 @@ class Element:
         self.children: list[Element] = []
         self.aside = False
 
+    def content(self) -> int:
+        """A hash of the element and all it holds."""
+        return hash((self.key, self.text, *[child.content() for child in self.children]))
+
 
 def parse(html: str) -> Element:
     """The element tree of a page, however badly closed; scripts, styles and comments are left out."""
@@ -158,23 +165,24 @@ def mark_asides(page: Element) -> None:
 class Wrapper:
     """One element of the expression: its parts in order, and how pages differ in it."""
 
-    __slots__ = ("tag", "names", "seen", "optional", "repeated", "text", "slot", "parts")
+    __slots__ = ("tag", "names", "seen", "met", "optional", "repeated", "text", "content", "slot", "parts")
 
     def __init__(self, tag: str, names: str):
         self.tag, self.names = tag, names
-        self.seen = 0
+        self.seen = self.met = 0
         self.optional = self.repeated = self.slot = False
-        self.text: str | None = None
+        self.text = ""
+        self.content: int | None = None
         self.parts: dict[tuple[str, str], Wrapper] = {}
 
-    def align(self, element: Element) -> None:
-        """Widen the expression until it fits ``element`` too."""
+    def align(self, element: Element) -> int:
+        """Widen the expression until it fits ``element`` too; returns a hash of what the element holds."""
         if element.tag == "#text":
-            text = " ".join(element.text.split())
-            self.slot |= self.text is not None and self.text != text
-            self.text = text
+            self.text = " ".join(element.text.split())
+            return hash(self.text)
         order = {key: place for place, key in enumerate(self.parts)}
-        met, last = set(), -1
+        contents: dict[tuple[str, str], list[int]] = {}
+        last = -1
         for child in element.children:
             part = self.parts.get(child.key)
             if part is None:
@@ -184,16 +192,26 @@ class Wrapper:
             if order[child.key] <= last:
                 part.repeated = True  # another round of the group from here on
             last = order[child.key]
-            met.add(child.key)
-            part.align(child)
+            contents.setdefault(child.key, []).append(part.align(child))
         for key, part in self.parts.items():
-            part.optional |= key not in met
+            if key in contents:
+                content = hash(tuple(contents[key]))
+                part.slot |= part.content is not None and part.content != content
+                part.content = content
+                part.met += 1
+            else:
+                part.optional = True
         self.seen += 1
+        return hash(tuple((key, *found) for key, found in contents.items()))
+
+    def is_fixed(self) -> bool:
+        """Whether this is a block of the site: the same on all pages that have it, headings aside."""
+        return not self.slot and self.met >= FIXED_PAGES and self.tag in BLOCKS and self.tag not in HEADINGS
 
     def pattern(self) -> str:
         """The expression as text, with ``?`` for optional parts, ``+`` for repeated ones and ``*`` for slots."""
         if self.tag == "#text":
-            own = "*" if self.slot else self.text or ""
+            own = "*" if self.slot else self.text
         else:
             own = f"<{self.tag}>" + "".join(part.pattern() for part in self.parts.values()) + f"</{self.tag}>"
         mark = "+" * self.repeated + "?" * self.optional
@@ -201,48 +219,59 @@ class Wrapper:
 
 
 def infer(pages: list[Element]) -> Wrapper:
-    """The wrapper that fits all pages."""
-    wrapper = Wrapper("#page", "")
+    """The wrapper that fits all pages; copies of a page count once."""
+    wrapper, known = Wrapper("#page", ""), set()
     for page in pages:
-        wrapper.align(page)
+        content = page.content()
+        if content not in known:
+            known.add(content)
+            wrapper.align(page)
     return wrapper
 
 
-def extract(page: Element) -> str:
+def extract(page: Element, wrapper: Wrapper) -> str:
     """Text blocks of a page, one on a line, with single blanks inside.
 
     Where the page's own article or main elements hold most of its text, only theirs are taken.
+    Blocks of the site are left out elsewhere, unless they are nearly all of the page.
     """
-    blocks, articles, words = [], [], []
+    blocks, articles, site, words = [], [], set(), []
 
-    def end_block(article: bool) -> None:
+    def end_block(article: bool, fixed: bool) -> None:
         text = " ".join(unescape("".join(words)).split())
         if text:
+            if fixed:
+                site.add(len(blocks))
             blocks.append(text)
             if article:
                 articles.append(text)
         words.clear()
 
-    def walk(element: Element, article: bool) -> None:
-        around, article = article, article or element.tag in ("article", "main")
+    def walk(element: Element, part: Wrapper, article: bool, fixed: bool) -> None:
         if element.tag == "#text":
             words.append(element.text)
             return
+        around = article, fixed
         if element.aside:
-            end_block(around)
+            end_block(*around)
             return
+        article = article or element.tag in ("article", "main")
+        fixed = not article and (fixed or part.is_fixed())
         if element.tag == "br":
             words.append(" ")
         if element.tag in BLOCKS:
-            end_block(around)
+            end_block(*around)
         for child in element.children:
-            walk(child, article)
+            walk(child, part.parts[child.key], article, fixed)
         if element.tag in BLOCKS:
-            end_block(article)
+            end_block(article, fixed)
 
-    walk(page, False)
-    end_block(False)
-    return "\n".join(articles if 2 * sum(map(len, articles)) >= sum(map(len, blocks)) else blocks)
+    walk(page, wrapper, False, False)
+    end_block(False, False)
+    own = [text for place, text in enumerate(blocks) if place not in site]
+    if 10 * sum(map(len, own)) < sum(map(len, blocks)):
+        own = blocks
+    return "\n".join(articles if 2 * sum(map(len, articles)) >= sum(map(len, own)) else own)
 
 
 def main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:
@@ -262,7 +291,8 @@ def main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:
         rows = (row for batch in slices(batches, "html") for row in batch.to_pylist())
         for _, group in groupby(rows, key=lambda row: (row["host"], row["part"])):
             found = [(row["page_id"], row["url"], parse(row["html"])) for row in group]
-            texts = [extract(page) for _, _, page in found]
+            wrapper = infer([page for _, _, page in found])
+            texts = [extract(page, wrapper) for _, _, page in found]
             yield pa.RecordBatch.from_pydict({
                 "page_id": pa.array([page_id for page_id, _, _ in found], pa.int64()),
                 "url": pa.array([url for _, url, _ in found], pa.string()),

@@ -17,7 +17,9 @@ def texts(spark, pages, **options):
 
 def host_texts(*bodies):
     """Texts of pages that share a wrapper."""
-    return [p.extract(p.parse(page(body))) for body in bodies]
+    pages = [p.parse(page(body)) for body in bodies]
+    wrapper = p.infer(pages)
+    return [p.extract(found, wrapper) for found in pages]
 
 
 def test_articles_without_their_surroundings(spark):
@@ -36,7 +38,7 @@ def test_region_of_pages_without_an_article_element(spark):
     body = "<div id='top'>Our site</div><div class='box'><h2>Head {0}</h2><p>Text {0} goes on and on here.</p>{1}</div>"
     pages = [(f"http://c.com/{i}", page(body.format(i, "<p>More.</p>" * i))) for i in range(5)]
     found = texts(spark, pages, group_pages=50)
-    assert found[2].endswith("Head 2\nText 2 goes on and on here.\nMore.\nMore.")
+    assert found == [f"Head {i}\nText {i} goes on and on here." + "\nMore." * i for i in range(5)]
 
 
 def test_wrapper_has_slots_repeats_and_options():
@@ -74,3 +76,9 @@ def test_class_names_that_only_mention_asides():
         f"<div class='site-header'>Site</div><div>{text}</div><div class='sidebar-left'>More</div>") == [
         "Text of the page.", "Text of the page.", "Head\nText of the page.", "Text of the page.",
         "Head\nText of the page.", "Text of the page."]
+
+
+def test_fixed_text_of_a_site_needs_no_telling_name():
+    body = "<div class='x'><ul><li>Home<li>About us</ul></div><div class='y'><h3>Facts</h3><p>Text {0}.</p></div><p>Made here</p>"
+    assert host_texts(*[body.format(i) for i in range(6)]) == [f"Facts\nText {i}." for i in range(6)]
+    assert host_texts(*[body.format(1)] * 6) == ["Home\nAbout us\nFacts\nText 1.\nMade here"] * 6
