@@ -18,7 +18,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecurate.lake import Lake
@@ -134,13 +134,27 @@ def daily_sales_run(spark: SparkSession, source: DataFrame, files: DataFrame | N
     return rebuild_sales_silver(spark, lake)
 
 
-# -- incremental silver: merge only what bronze gained --------------------------------------------
+# -- incremental silver: rebuild only what bronze changed -------------------------------------------
 
 ID_BLOCK = 1_000_000  # sale ids per silver partition; ids ascend with entry time
 SILVER_BLOCKS_SCHEMA = ("id_venda bigint, id_funcionario bigint, id_categoria bigint, data_venda date, "
                         "venda double, run_date date, path string, line_no bigint, pos int, id_block bigint")
 
 
+def _with_block(typed: DataFrame) -> DataFrame:
+    return typed.select(*SILVER_LINEAGE).withColumn(
+        "id_block", F.floor(F.col("id_venda") / F.lit(ID_BLOCK)).cast("bigint"))
+
+
+def _blocks(rows: DataFrame) -> set[int | None]:
+    return {row["id_block"] for row in rows.select("id_block").distinct().collect()}
+
+
+def _in_blocks(blocks: set[int | None]) -> Column:
+    known = F.coalesce(F.col("id_block").isin([block for block in blocks if block is not None]), F.lit(False))
+    return known | F.col("id_block").isNull() if None in blocks else known
+
+
 def upsert_sales(spark: SparkSession, new: DataFrame, silver: str) -> None:
     """Merge typed records into a silver table partitioned by id block, rewriting touched blocks only.
 
@@ -150,49 +164,66 @@ def upsert_sales(spark: SparkSession, new: DataFrame, silver: str) -> None:
     the list of touched block numbers reaches the driver: at most the id range
     divided by ``ID_BLOCK``.
     """
-    block = F.floor(F.col("id_venda") / F.lit(ID_BLOCK)).cast("bigint")
-    new = new.select(*SILVER_LINEAGE).withColumn("id_block", block)
-    touched = [r["id_block"] for r in new.select("id_block").distinct().collect()]
+    new = _with_block(new)
+    touched = _blocks(new)
     if path_exists(spark, silver):
-        known = [b for b in touched if b is not None]
-        cond = F.col("id_block").isin(known) if known else F.lit(False)
-        if None in touched:
-            cond = cond | F.col("id_block").isNull()
-        current = spark.read.schema(SILVER_BLOCKS_SCHEMA).parquet(silver).where(cond)
+        current = spark.read.schema(SILVER_BLOCKS_SCHEMA).parquet(silver).where(_in_blocks(touched))
     else:
         current = spark.createDataFrame([], SILVER_BLOCKS_SCHEMA)
     merged = top_per_key(current.unionByName(new), ["id_venda"], silver_order()).checkpoint()
     append_batch(merged, silver, ["id_block"])
 
 
+MERGED_SCHEMA = "run_date date, rows bigint, checksum decimal(38,0)"
+
+
 def merged_batches(spark: SparkSession, lake: Lake) -> DataFrame:
-    """``run_date, rows`` of the bronze batches as they were last merged into the block silver."""
-    schema = "run_date date, rows bigint"
+    """``run_date, rows, checksum`` of the bronze batches as they were last merged into the block silver."""
     if not path_exists(spark, lake.marks("venda_silver")):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(lake.marks("venda_silver"))
+        return spark.createDataFrame([], MERGED_SCHEMA)
+    return spark.read.schema(MERGED_SCHEMA).parquet(lake.marks("venda_silver"))
+
+
+def batch_states(bronze: DataFrame) -> DataFrame:
+    """``run_date, rows, checksum`` of every run date; the order of rows doesn't matter."""
+    # A hash passes over nulls, so where they stand is hashed too.
+    row = F.xxhash64(*SILVER_LINEAGE, *[F.col(name).isNull() for name in SILVER_LINEAGE])
+    return bronze.groupBy("run_date").agg(
+        F.count("*").alias("rows"), F.sum(row.cast("decimal(20,0)")).cast("decimal(38,0)").alias("checksum"))
 
 
 def refresh_sales_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Bring the block-partitioned silver up to date by merging only bronze batches that are new or have grown.
-
-    A batch is pending if its row count differs from the one last merged, so a
-    batch that lands late, or a second one for a date already merged, is taken
-    too.  Pending batches are merged with the silver rows of the id blocks they
-    touch, and only those blocks are rewritten.  The counts are written after the
-    blocks, so an interrupted refresh merges the same batches again, which
-    changes nothing.  A corrected batch from which records were taken away needs
-    a full :func:`rebuild_sales_silver`.
+    """Bring the block-partitioned silver up to date with bronze batches that are new or have changed.
+
+    A run date is pending if the count or checksum of its rows differs from the
+    one last merged, so a late batch, a second one for the same date, and a
+    corrected or emptied one are all taken.  The id blocks that pending dates
+    touch, now or in silver, are rebuilt from bronze; the others stay.  The marks
+    are written after the blocks, so an interrupted refresh does the same again.
     """
     require_data_files(spark, lake.bronze("venda"))
-    bronze = read_bronze(spark, lake)
-    held = bronze.groupBy("run_date").agg(F.count("*").alias("rows"))
-    pending = held.join(merged_batches(spark, lake), ["run_date", "rows"], "left_anti").collect()  # calendar-sized
+    bronze, silver = read_bronze(spark, lake), lake.silver("venda_blocks")
+    now, last = batch_states(bronze).alias("now"), merged_batches(spark, lake).alias("last")
+    rows, checksum = (F.coalesce(f"now.{name}", F.lit(0)) for name in ("rows", "checksum"))
+    pending = now.join(last, "run_date", "full_outer").where(
+        ~rows.eqNullSafe(F.col("last.rows")) | ~checksum.eqNullSafe(F.col("last.checksum"))).select(
+        "run_date", rows.alias("rows"), checksum.cast("decimal(38,0)").alias("checksum")).collect()  # calendar-sized
     if pending:
-        dates = [row["run_date"] for row in pending]
-        upsert_sales(spark, bronze.where(F.col("run_date").isin(dates)), lake.silver("venda_blocks"))
-        append_batch(spark.createDataFrame(pending, "run_date date, rows bigint"), lake.marks("venda_silver"))
-    return spark.read.schema(SILVER_BLOCKS_SCHEMA).parquet(lake.silver("venda_blocks")).select(*SILVER_LINEAGE)
+        of_pending = F.col("run_date").isin([row["run_date"] for row in pending])
+        records = _with_block(bronze)
+        touched = _blocks(records.where(of_pending))
+        left = set()
+        if path_exists(spark, silver):
+            left = _blocks(spark.read.schema(SILVER_BLOCKS_SCHEMA).parquet(silver).where(of_pending)) - touched
+        rebuilt = top_per_key(records.where(_in_blocks(touched | left)), ["id_venda"], silver_order())
+        emptied = left - _blocks(records.where(_in_blocks(left))) if left else set()
+        if emptied:
+            # A partition is only replaced by rows, so an empty block holds one without a run date.
+            rebuilt = rebuilt.unionByName(
+                spark.createDataFrame([(block,) for block in emptied], "id_block bigint"), allowMissingColumns=True)
+        append_batch(rebuilt, silver, ["id_block"])
+        append_batch(spark.createDataFrame(pending, MERGED_SCHEMA), lake.marks("venda_silver"))
+    return spark.read.schema(SILVER_BLOCKS_SCHEMA).parquet(silver).where("run_date is not null").select(*SILVER_LINEAGE)
 
 
 # -- running silver: the state of silver after every run date -----------------------------------
@@ -332,9 +363,8 @@ def sales_silver_latest(spark: SparkSession, tables: str) -> DataFrame:
 def sales_silver_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Keep silver current incrementally: refresh after the first half of the landings, then after the rest.
 
-    The second refresh reads only the bronze batches landed after the first
-    one and rewrites only the id blocks they touch; the result equals a full
-    rebuild from all of bronze.
+    The second refresh rebuilds only the id blocks that batches landed since the
+    first one touch; the result equals a full rebuild from all of bronze.
     """
     raw = Tables(spark, tables).venda_raw
     # One row per landed run date: a calendar-sized list.

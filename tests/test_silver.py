@@ -151,6 +151,25 @@ def test_incremental_refresh_equals_rebuild(spark, tmp_path):
         latest_with_lineage(recs.unionByName(extra).unionByName(late)))
 
 
+def test_refresh_takes_corrected_batches(spark, tmp_path):
+    from lakecurate.lake import Lake
+    from lakecurate.operators.sinks import replace_batch
+    from lakecurate.plans.sales_runs import refresh_sales_silver
+    lake = Lake(str(tmp_path / "lake"))
+    first, second = dt.date(2025, 5, 1), dt.date(2025, 5, 2)
+
+    def land(batch, *records):
+        replace_batch(spark.createDataFrame(list(records), SCHEMA), lake.bronze("venda"), batch, ["run_date"])
+        return refresh_sales_silver(spark, lake)
+
+    kept = rec(first, 1, 1, 3, 10)
+    land("a", kept)
+    land("b", rec(second, 1, 1, 3, 20), rec(second, 2, 5_000_000, 3, 30))
+    corrected = [rec(second, 1, 1, 3, 21), rec(second, 2, 7_000_000, 3, 30)]  # as many rows; one id is another
+    assert rows(land("b", *corrected)) == rows(latest_with_lineage(spark.createDataFrame([kept, *corrected], SCHEMA)))
+    assert rows(land("b")) == rows(latest_with_lineage(spark.createDataFrame([kept], SCHEMA)))
+
+
 def test_ranks_of_a_key_with_a_million_rows(spark):
     from pyspark.sql import functions as F
 
