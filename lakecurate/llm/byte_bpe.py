@@ -168,7 +168,7 @@ class ByteBpe:
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> UnitEncoder:
     """Loaded once in each Python worker, as is the decoder's table."""
-    return UnitEncoder(ByteBpe.from_file(path).encode_units, cache_units=100_000)
+    return UnitEncoder(ByteBpe.from_file(path).encode_units, cache_bytes=32 << 20)
 
 
 @lru_cache(maxsize=2)

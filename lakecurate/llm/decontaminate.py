@@ -23,7 +23,8 @@ from lakecurate.session import Tables
 WINDOW_WORDS = 13
 LISTS = 2  # posting lists intersected for each window
 HIT_SHARE = 20  # one hit word in so many makes a document contaminated
-BROADCAST_ROWS = 200_000  # with up to a few hundred bytes each
+BROADCAST_ROWS = 200_000  # of a term and some numbers each
+BROADCAST_WORDS = 1_000_000  # of the items to compare with documents, about 30 bytes each
 
 # ASCII other than digits and letters; every other character belongs to a word.
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -127,7 +128,7 @@ def _matched_windows(pieces: Column, alignment: Column) -> Column:
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """All columns of ``docs (text, ...)`` plus ``n_words, n_hit, items, contaminated``.
+    """``doc, n_words, n_hit, items, contaminated`` for every row of ``docs (text, ...)``; ``doc`` is the row as it came.
 
     A word is hit if it stands in an occurrence of a window of any item; one hit
     word in twenty makes a document contaminated.  ``items`` holds the ids, as
@@ -142,14 +143,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     by_text = saved(candidates.join(items, "item").groupBy("text_key").agg(F.collect_list(
         F.struct("item_id", "item_words", "length", F.col("shift").cast("int").alias("shift"))).alias("alignments")),
         "candidates")
-    rows = by_text.agg(F.coalesce(F.sum(F.size("alignments")), F.lit(0))).first()[0]
+    sent_words = by_text.agg(F.coalesce(F.sum(F.aggregate("alignments", F.lit(0).cast("long"), lambda total, alignment:
+                                                          total + F.size(alignment["item_words"]) + 5)), F.lit(0))).first()[0]
 
     own = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"))
     pieces = _pieces(F.col("doc.text"))
     edges = F.when(F.size("pieces") == 1, (F.element_at("pieces", 1) == "").cast("int")).otherwise(
         (F.element_at("pieces", 1) == "").cast("int") + (F.element_at("pieces", -1) == "").cast("int"))
     found = own.withColumn("text_key", F.xxhash64("doc.text")) \
-        .join(broadcast_if_small(by_text, rows, BROADCAST_ROWS), "text_key", "left") \
+        .join(broadcast_if_small(by_text, sent_words, BROADCAST_WORDS), "text_key", "left") \
         .select("doc", "alignments", pieces.alias("pieces")) \
         .select("doc", (F.size("pieces") - edges).cast("long").alias("n_words"),
                 F.when(F.col("alignments").isNotNull(), F.transform("alignments", lambda alignment: F.struct(
@@ -158,7 +160,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
         .withColumn("matches", F.filter(F.coalesce("matches", F.array().cast(
             "array<struct<item_id:string,hit:array<int>>>")), lambda match: F.size(match["hit"]) > 0))
     return found.select(
-        "doc.*", "n_words",
+        "doc", "n_words",
         F.size(F.array_distinct(F.flatten("matches.hit"))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.filter("matches.item_id", lambda item: item.isNotNull()))).alias("items")) \
         .withColumn("contaminated", (F.col("n_hit") > 0) & (HIT_SHARE * F.col("n_hit") >= F.col("n_words")))
@@ -166,12 +168,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The clean rows of ``docs``, with its columns."""
-    return contamination(docs, benchmark).where("NOT contaminated").select(docs.columns)
+    return contamination(docs, benchmark).where("NOT contaminated").select("doc.*")
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages found in every document."""
     tables = Tables(spark, tables_dir)
     return contamination(tables.read("documents").select("doc_id", "text"), tables.read("benchmark")).select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        "doc.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")

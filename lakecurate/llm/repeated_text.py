@@ -36,6 +36,7 @@ MIN_BYTES = 400
 SEED_BYTES = 32
 BLOCK = 1 << 19  # start positions of a long text that are ranked together
 HOT_RUNS = 20_000  # unequal runs of one anchor that a task compares; more are ranked across tasks
+MOST_HOT_KEYS = 5_000  # sent to every executor
 
 _BYTE_RANKS = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
 _RUN = "id long, text_hash long, start int, windows int, seed long, content long"
@@ -182,6 +183,22 @@ def _with_keys(docs: DataFrame) -> DataFrame:
         F.xxhash64("doc.text").alias("text_hash"), F.col("doc.text").alias("text"))
 
 
+def _copied_runs(runs: DataFrame, equal: DataFrame, hot_runs: int) -> DataFrame:
+    """The rows of ``runs`` that stand more than once, by the counts in ``equal``.
+
+    A run with very many copies would put them all in one task of the join, so
+    these are found with a list of such runs on every executor.  They have at
+    least one in ``MOST_HOT_KEYS`` of all rows each, which bounds the list.
+    """
+    keys, hot_rows = ["seed", "content"], max(hot_runs, runs.count() // MOST_HOT_KEYS)
+    hot = equal.where(F.col("rows") > hot_rows).select(*keys)
+    copied = equal.where(F.col("rows").between(2, hot_rows)).select(*keys)
+    if hot.isEmpty():
+        return runs.join(copied, keys)
+    hot = F.broadcast(hot)
+    return runs.join(hot, keys, "left_anti").join(copied, keys).unionByName(runs.join(hot, keys))
+
+
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, seed_bytes: int = SEED_BYTES,
                    hot_runs: int = HOT_RUNS) -> DataFrame:
     """``id, text_hash, start, end``: bytes covered by strings that start more than once in the corpus.
@@ -191,7 +208,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, seed_bytes: int
     runs = saved(_ranked_runs(docs, min_bytes, seed_bytes), "ranked-runs")
     equal = saved(runs.groupBy("seed", "content").agg(
         F.count("*").alias("rows"), F.min(F.struct("id", "text_hash", "start", "windows")).alias("run")), "equal-runs")
-    whole = runs.join(equal.where("rows > 1").select("seed", "content"), ["seed", "content"]).select(
+    whole = _copied_runs(runs, equal, hot_runs).select(
         "id", "text_hash", "start", (F.col("start") + F.col("windows") + (min_bytes - 1)).alias("end"))
 
     # Anchors with unequal runs, at least one of which isn't settled.
@@ -253,12 +270,12 @@ def remove_repeated_text(docs: DataFrame, min_bytes: int = MIN_BYTES, seed_bytes
     return map_texts(joined, cut, schema.add("kept", "string" if as_text else "binary"))
 
 
-def without_repeated_text(docs: DataFrame) -> DataFrame:
+def without_repeated_text(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``docs`` with repeated text cut out of ``text``, and ``n_chars``, if there, counted anew.
 
     A character that a cut splits is dropped.
     """
-    return remove_repeated_text(docs, as_text=True).select(*[
+    return remove_repeated_text(docs, min_bytes, as_text=True).select(*[
         F.col("kept").alias(name) if name == "text" else F.length("kept").cast("long").alias(name)
         if name == "n_chars" else F.col(f"doc.`{name}`") for name in docs.columns])
 

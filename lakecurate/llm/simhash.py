@@ -106,9 +106,10 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     kept = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"), (F.count("*") > 1).alias("repeated")) \
         .where("first").drop("first")
-    found = docs.join(saved(kept, "kept-documents"), "doc_id")
+    own = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc")).select("doc", "doc.doc_id")
+    found = own.join(saved(kept, "kept-documents"), "doc_id")
     once = found.where("NOT repeated").unionByName(found.where("repeated").dropDuplicates(["doc_id"]))
-    return once.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    return once.select("doc").unionByName(own.where("doc_id IS NULL").select("doc")).select("doc.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Encode texts unit by unit, each distinct unit once.
 
 The split pattern of the byte-level vocabularies never joins a visible
-character with white space after it.  A run of white space together with the
-visible characters behind it can therefore be encoded on its own, and the ids
-of a text are the ids of its units in order.  Words repeat far more than texts
-do, so a cache of units saves most of the work.
+character with white space after it, nor a letter with an ASCII character behind
+it that is none.  A run of white space together with the visible characters
+behind it, or with the Latin letters that they begin with, can therefore be
+encoded on its own, and the ids of a text are the ids of its units in order.
+Words repeat far more than texts do, so a cache of units saves most of the work.
 """
 
 from __future__ import annotations
@@ -16,30 +17,42 @@ from collections.abc import Callable
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Unicode's White_Space characters: what \s means in that pattern.
-_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_UNIT = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+_UNIT = re.compile(rf"[{WHITE}]*+[{_LATIN}]++(?![^\x00-\x7f])|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 
 class UnitEncoder:
     """Turns texts into ids as little-endian unsigned 32-bit bytes.
 
-    ``encode_units`` encodes a list of distinct units.  The cache is emptied
-    whenever it holds ``cache_units`` units, which bounds a task's memory and
-    does not change any result.
+    ``encode_units`` encodes a list of distinct units.  The cache takes about
+    ``cache_bytes``: when its newer half is full, it becomes the older half and
+    the units that are not used again from there are dropped.  So units in
+    constant use stay, and the size changes no result.
     """
 
-    def __init__(self, encode_units: Callable[[list[str]], list[bytes]], cache_units: int = 200_000):
+    UNIT_BYTES = 150  # what a cached unit takes besides its characters and ids
+
+    def __init__(self, encode_units: Callable[[list[str]], list[bytes]], cache_bytes: int = 48 << 20):
         self._encode_units = encode_units
-        self._cache_units = cache_units
-        self._known: dict[str, bytes] = {}
+        self._half_bytes = cache_bytes // 2
+        self._newer: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._newer_bytes = 0
+
+    def _learn(self, found: dict[str, bytes]) -> None:
+        self._newer.update(found)
+        self._newer_bytes += self.UNIT_BYTES * len(found) + sum(map(len, found)) + sum(map(len, found.values()))
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Encode a batch; the units new to the cache are encoded together."""
+        if self._newer_bytes >= self._half_bytes:
+            self._older, self._newer, self._newer_bytes = self._newer, {}, 0
         split = [_UNIT.findall(text) for text in texts]
-        if len(self._known) >= self._cache_units:
-            self._known.clear()
-        known = self._known
-        new = list(set().union(*split).difference(known)) if split else []
+        missing = set().union(*split).difference(self._newer)
+        older = self._older
+        self._learn({unit: older[unit] for unit in missing if unit in older})
+        new = list(missing.difference(older))
         if new:
-            known.update(zip(new, self._encode_units(new)))
-        return [b"".join(map(known.__getitem__, units)) for units in split]
+            self._learn(dict(zip(new, self._encode_units(new), strict=True)))
+        return [b"".join(map(self._newer.__getitem__, units)) for units in split]

@@ -15,6 +15,7 @@ a table of 64-bit offsets, so any document can be read on its own.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer
 from lakecurate.llm.arrow_batches import BATCH_BYTES, slices, strings
 from lakecurate.llm.shared_files import new_file, open_file
 from lakecurate.llm.tables import saved
-from lakecurate.llm.text_units import UnitEncoder
+from lakecurate.llm.text_units import WHITE, UnitEncoder
 from lakecurate.session import Tables, scratch_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -37,6 +38,8 @@ END_ID = 2
 MAGIC = b"TOKENEF1"
 FOOTER = "<QQQqBQQ8s"  # documents, null ids, ids, least id, id bytes, boundary and id bytes, magic
 SELECT_EVERY = 256
+READ_DOCUMENTS = 16 * SELECT_EVERY  # whose boundaries a reader decodes at once
+CACHE_BYTES = 200 << 20  # of encoded words in each Python worker
 
 
 class EliasFano:
@@ -65,22 +68,22 @@ class EliasFano:
 
     def select(self, k: int) -> int:
         """The k-th value, from 0."""
-        sample = k // SELECT_EVERY
-        byte, seen = int(self._sampled[sample]), int(self._before[sample])
-        while seen + int(self.high[byte]).bit_count() <= k:
-            seen += int(self.high[byte]).bit_count()
-            byte += 1
-        place = 8 * byte + int(np.flatnonzero(np.unpackbits(self.high[byte:byte + 1], bitorder="little"))[k - seen])
-        start = k * self.low_bits
-        bits = np.unpackbits(self.low[start // 8:(start + self.low_bits + 7) // 8], bitorder="little")
-        low = sum(int(bit) << i for i, bit in enumerate(bits[start % 8:start % 8 + self.low_bits]))
-        return (place - k) << self.low_bits | low
-
-    def values(self) -> np.ndarray:
-        places = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[:self.count] - np.arange(self.count)
-        bits = np.unpackbits(self.low, bitorder="little", count=self.count * self.low_bits)
-        low = bits.reshape(self.count, self.low_bits).astype(np.int64) @ (1 << np.arange(self.low_bits, dtype=np.int64))
-        return (places << self.low_bits) + low
+        return int(self.values(k, k + 1)[0])
+
+    def values(self, start: int, stop: int) -> np.ndarray:
+        """The values from number ``start`` to before ``stop``; only the bytes that hold them are decoded."""
+        if start >= stop:
+            return np.empty(0, np.int64)
+        sample, last = start // SELECT_EVERY, (stop - 1) // SELECT_EVERY + 1
+        first_byte = int(self._sampled[sample])
+        last_byte = int(self._sampled[last]) + 1 if last < len(self._sampled) else len(self.high)
+        ones = np.flatnonzero(np.unpackbits(self.high[first_byte:last_byte], bitorder="little"))
+        skipped = int(self._before[sample])
+        places = 8 * first_byte + ones[start - skipped:stop - skipped] - np.arange(start, stop)
+        bit, bits = start * self.low_bits, (stop - start) * self.low_bits
+        low = np.unpackbits(self.low[bit // 8:(bit + bits + 7) // 8], bitorder="little")[bit % 8:bit % 8 + bits]
+        return (places << self.low_bits) + low.reshape(stop - start, self.low_bits).astype(np.int64) @ (
+            1 << np.arange(self.low_bits, dtype=np.int64))
 
     def to_bytes(self) -> bytes:
         return self.HEADER.pack(self.count, self.low_bits, len(self.low)) + self.low.tobytes() + self.high.tobytes()
@@ -106,8 +109,12 @@ class TokenFile:
         self.ends = EliasFano.from_bytes(self._file.read(ends))
         self._doc_ids = EliasFano.from_bytes(self._file.read(doc_ids))
 
-    def doc_ids(self) -> list[int | None]:
-        return [None] * self.null_ids + (self._doc_ids.values() + self.least).tolist()
+    def doc_ids(self, start: int, stop: int) -> list[int | None]:
+        """Ids of the documents from place ``start`` to before ``stop``."""
+        nulls = min(max(self.null_ids - start, 0), stop - start)
+        known = self._doc_ids.values(start + nulls - self.null_ids, stop - self.null_ids) if start + nulls < stop \
+            else np.empty(0, np.int64)
+        return [None] * nulls + (known + self.least).tolist()
 
     def read(self, start: int, end: int) -> np.ndarray:
         """Token ids from ``start`` to before ``end``, as unsigned 32-bit integers."""
@@ -124,11 +131,13 @@ class TokenFile:
 class _LineEncoder:
     """Encodes many units in one call of the library, one unit a line.
 
-    A line break is a token of its own between units without other white space
-    than a leading blank, and no other unit holds its id, so the ids can be cut
-    apart again.  The few units with more white space are encoded one by one.
+    A line break is a token of its own between units that start with a visible
+    character or one blank before it, and no other unit holds its id, so the ids
+    can be cut apart again.  Units with other white space are encoded one by one.
     """
 
+    _PLAIN = re.compile(f" ?[^{WHITE}]")
+
     def __init__(self, tokenizer: Tokenizer, lines: int = 500):
         self._tokenizer, self._lines = tokenizer, lines
         self._break, = tokenizer.encode("\n", add_special_tokens=False).ids
@@ -137,16 +146,21 @@ class _LineEncoder:
         return [np.array(text.ids, "<u4")
                 for text in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_lines(self, units: list[str]) -> list[bytes]:
+        ids, = self._ids(["\n".join(units)])
+        flat, breaks = ids.tobytes(), (np.flatnonzero(ids == self._break) * 4).tolist()
+        if len(breaks) != len(units) - 1:
+            raise ValueError(f"{len(units)} units came back in {len(breaks) + 1} parts")
+        return [flat[low:high] for low, high in zip([0, *(place + 4 for place in breaks)], [*breaks, len(flat)])]
+
     def __call__(self, units: list[str]) -> list[bytes]:
-        spaced = [place for place, unit in enumerate(units) if len(f".{unit}.".split()) > 1 + (unit[0] == " ")]
-        found = dict(zip(spaced, map(bytes, self._ids([units[place] for place in spaced]))))
-        plain = [unit for place, unit in enumerate(units) if place not in found]
-        cut: list[bytes] = []
-        for ids in self._ids(["\n".join(plain[low:low + self._lines]) for low in range(0, len(plain), self._lines)]):
-            flat, breaks = ids.tobytes(), (np.flatnonzero(ids == self._break) * 4).tolist()
-            cut += [flat[low:high] for low, high in zip([0, *(place + 4 for place in breaks)], [*breaks, len(flat)])]
-        rest = iter(cut)
-        return [found[place] if place in found else next(rest) for place in range(len(units))]
+        plain = [unit for unit in units if self._PLAIN.match(unit)]
+        spaced = [unit for unit in units if not self._PLAIN.match(unit)]
+        found = dict(zip(spaced, map(bytes, self._ids(spaced))))
+        for low in range(0, len(plain), self._lines):
+            lines = plain[low:low + self._lines]
+            found.update(zip(lines, self._encode_lines(lines)))
+        return [found[unit] for unit in units]
 
 
 @lru_cache(maxsize=2)
@@ -154,7 +168,7 @@ def _encoder(path: str) -> tuple[UnitEncoder, int]:
     """The vocabulary's encoder, loaded once in each Python worker, and the bytes an id takes."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings are ordinary text
-    return UnitEncoder(_LineEncoder(tokenizer)), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    return UnitEncoder(_LineEncoder(tokenizer), CACHE_BYTES), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int = END_ID) -> DataFrame:
@@ -200,19 +214,21 @@ def read_token_files(files: DataFrame) -> DataFrame:
         for batch in batches:
             for listed in batch.to_pylist():
                 stored = TokenFile(listed["uri"])
-                ends = stored.ends.values()
-                doc_ids, low = pa.array(stored.doc_ids(), pa.int64()), 0
-                while low < len(ends):
-                    start = int(ends[low - 1]) if low else 0
-                    high = max(low + 1, int(np.searchsorted(ends, start + BATCH_BYTES // 4, "right")))
-                    starts = np.concatenate([[start], ends[low:high - 1]])
-                    ids = pa.Array.from_buffers(pa.large_binary(), high - low, [None, pa.py_buffer(
-                        np.append(starts - start, ends[high - 1] - start) * 4),
-                        pa.py_buffer(stored.read(start, int(ends[high - 1])))]).cast(pa.binary())
-                    yield pa.RecordBatch.from_arrays(
-                        [doc_ids[low:high], pa.array(starts + listed["before"], pa.int64()), ids],
-                        ["doc_id", "start", "ids"])
-                    low = high
+                end = 0
+                for block in range(0, stored.documents, READ_DOCUMENTS):
+                    stop = min(block + READ_DOCUMENTS, stored.documents)
+                    ends = np.append(end, stored.ends.values(block, stop))
+                    doc_ids, low = pa.array(stored.doc_ids(block, stop), pa.int64()), 0
+                    while low < stop - block:
+                        start = int(ends[low])
+                        high = max(low + 1, int(np.searchsorted(ends, start + BATCH_BYTES // 4, "right")) - 1)
+                        end = int(ends[high])
+                        ids = pa.Array.from_buffers(pa.large_binary(), high - low, [None, pa.py_buffer(
+                            (ends[low:high + 1] - start) * 4), pa.py_buffer(stored.read(start, end))])
+                        yield pa.RecordBatch.from_arrays(
+                            [doc_ids[low:high], pa.array(ends[low:high] + listed["before"], pa.int64()),
+                             ids.cast(pa.binary())], ["doc_id", "start", "ids"])
+                        low = high
                 stored.close()
 
     # One small row per file, so a single window is enough; each file is then its own task's work.

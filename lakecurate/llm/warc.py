@@ -31,7 +31,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def captures(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """``page_id, url, payload, digest, first_page`` for every row of ``pages (page_id, url, html)``.
+    """``page_id, url, payload, digest, first_page, first_url`` for every row of ``pages (page_id, url, html)``.
 
     ``first_page`` is set where the capture revisits an equal payload of
     ``min_bytes`` or more with a smaller id.  Null pages have an empty payload;
@@ -41,10 +41,11 @@ def captures(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     own = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     firsts = saved(own.where(F.octet_length("payload") >= min_bytes).groupBy("digest").agg(
-        F.min("page_id").alias("first_page"), F.count("*").alias("rows")).where("rows > 1").drop("rows"), "first-captures")
+        F.min("page_id").alias("first_page"), F.min_by("url", "page_id").alias("first_url"), F.count("*").alias("rows"))
+        .where("rows > 1").drop("rows"), "first-captures")
     return own.join(broadcast_if_small(firsts, firsts.count()), "digest", "left").select(
         "page_id", "url", "payload", "digest",
-        F.when(~F.col("page_id").eqNullSafe(F.col("first_page")), F.col("first_page")).alias("first_page"))
+        F.when(~F.col("page_id").eqNullSafe(F.col("first_page")), F.col("first_page")).alias("first_page"), "first_url")
 
 
 def _record(kind: str, record_id: str, date: str, fields: dict[str, str | None], body: bytes) -> bytes:
@@ -56,6 +57,11 @@ def _record(kind: str, record_id: str, date: str, fields: dict[str, str | None],
     return packer.compress("\r\n".join(lines).encode() + body + b"\r\n\r\n") + packer.flush()
 
 
+def _target(url: str | None) -> str | None:
+    """A URL as a header value: blanks and control characters would break the header; all else stays as it is."""
+    return None if url is None else quote(url, safe=string.punctuation)
+
+
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Write the captures of ``pages`` to ``folder``, one archive per task; returns their places (``uri``)."""
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -73,8 +79,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = MIN_REVISIT_B
                     response, request, metadata = (
                         f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{folder}/{part}/{row}/{kind}').urn}>" for kind in range(3))
                     row += 1
-                    # Blanks and control characters would break the header; all else stays as it is.
-                    target = None if page["url"] is None else quote(page["url"], safe=string.punctuation)
+                    target = _target(page["url"])
                     head = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                             f"Content-Length: {len(page['payload'])}\r\n\r\n").encode()
                     fields = {"WARC-Target-URI": target, "WARC-Payload-Digest": f"sha256:{page['digest']}",
@@ -82,7 +87,9 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = MIN_REVISIT_B
                     if page["first_page"] is None:
                         out.write(_record("response", response, date, fields, head + page["payload"]))
                     else:
-                        out.write(_record("revisit", response, date, fields | {"WARC-Profile": PROFILE}, head))
+                        out.write(_record("revisit", response, date, fields | {
+                            "WARC-Profile": PROFILE, "WARC-Refers-To-Target-URI": _target(page["first_url"]),
+                            "WARC-Refers-To-Date": date}, head))
                     path = urlsplit(target or "", allow_fragments=False).path if "[" not in (target or "") else "/"
                     out.write(_record("request", request, date, {
                         "WARC-Target-URI": target, "WARC-Concurrent-To": response,
@@ -152,7 +159,8 @@ def assemble(archives: DataFrame) -> DataFrame:
     """One nested row per capture: ``request``, ``response`` and ``metadata``.
 
     Captures whose request or metadata record is missing keep their response
-    and have null in its place.
+    and have null in its place.  There is a row per capture on every side, so
+    the joins are shuffled, whatever size the list of archives suggests.
     """
     responses = read_records(archives, "response", "revisit").select("record_id", F.struct(
         "type", "target", "digest", "head", "payload").alias("response"))
@@ -162,7 +170,8 @@ def assemble(archives: DataFrame) -> DataFrame:
         F.expr("try_cast(regexp_extract(head, '(?m)^page-id: (-?[0-9]+)', 1) AS LONG)").alias("page_id"),
         F.expr("try_cast(regexp_extract(head, '(?m)^first-page-id: (-?[0-9]+)', 1) AS LONG)").alias("first_page_id"))
         .alias("metadata"))
-    return responses.join(requests, "record_id", "left").join(metadata, "record_id", "left")
+    about = requests.hint("merge").join(metadata, "record_id", "full")
+    return responses.join(about.hint("merge"), "record_id", "left")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,6 +42,6 @@ def test_empty_table(spark, rank_file):
 def test_small_unit_cache_changes_nothing(rank_file):
     bpe = byte_bpe.ByteBpe.from_file(rank_file)
     texts = ["one two three", "two three four", "five"] * 3
-    tight = byte_bpe.UnitEncoder(bpe.encode_units, cache_units=1)
+    tight = byte_bpe.UnitEncoder(bpe.encode_units, cache_bytes=1)
     roomy = byte_bpe.UnitEncoder(bpe.encode_units)
     assert [tight.encode_all([text])[0] for text in texts] == roomy.encode_all(texts)

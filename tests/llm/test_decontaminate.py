@@ -36,10 +36,10 @@ def test_matches_a_word_by_word_search(spark):
         around = [" ".join(dice.choice(pool[:5]) for _ in range(dice.randrange(0, 40))) for _ in range(2)]
         texts.append(dice.choice(["", ", "]) + around[0] + " " + middle + " " + around[1] + dice.choice(["", "."]))
     texts += [None, "", "...", item_texts[0], item_texts[0], "The Of " * 3000]
-    rows = [(i, text, "pieces") for i, text in enumerate(texts)] + [(None, item_texts[1], "alignments")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, item string")
+    rows = [(i, text, "pieces", 1) for i, text in enumerate(texts)] + [(None, item_texts[1], "alignments", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, contaminated string, n_hit long")
     benchmark = spark.createDataFrame([*items, items[0]], "item_id long, text string")
-    got = d.contamination(docs, benchmark).select("doc_id", "n_words", "n_hit", "items", "contaminated").collect()
+    got = d.contamination(docs, benchmark).select("doc.doc_id", "n_words", "n_hit", "items", "contaminated").collect()
     assert len(got) == len(rows)
     for row in got:
         text = item_texts[1] if row.doc_id is None else texts[row.doc_id]

@@ -42,7 +42,7 @@ def test_groups_match_all_pairs(spark):
             texts.append(dice.choice([" ", "\n", "  ", "\x0b"]).join(edited))
     texts += [None, "", " \n", "one", "two words", "Two\twords", "a\xa0b c d", texts[0], "long " * 20000]
     rows = [(i, text, 9) for i, text in enumerate(texts)]
-    docs = spark.createDataFrame(rows + [rows[3], (None, texts[0], 1)], "doc_id long, text string, component_id int")
+    docs = spark.createDataFrame(rows + [rows[3], (None, texts[0], 1)], "doc_id long, text string, repeated int")
     prints = {i: slow_fingerprint(text) for i, text, _ in rows}
     linked = [(a, b) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= 3]
     want = slow_components(prints, linked)

@@ -15,7 +15,9 @@ def test_elias_fano_round_trip(count, top):
     dice = random.Random(count)
     values = np.array(sorted(dice.randint(0, top) for _ in range(count)), np.int64)
     coded = t.EliasFano.from_bytes(t.EliasFano.encode(values).to_bytes())
-    assert coded.values().tolist() == values.tolist()
+    assert coded.values(0, count).tolist() == values.tolist()
+    for low, high in [sorted(dice.choices(range(count + 1), k=2)) for _ in range(20)]:
+        assert coded.values(low, high).tolist() == values[low:high].tolist()
     for k in dice.sample(range(count), min(count, 50)):
         assert coded.select(k) == values[k]
     assert len(coded.to_bytes()) <= 32 + count * (2 + max(1, top // max(count, 1)).bit_length()) / 8
@@ -23,12 +25,13 @@ def test_elias_fano_round_trip(count, top):
 
 def test_files_match_the_library(spark, monkeypatch):
     monkeypatch.setattr(t, "BATCH_BYTES", 400)
+    monkeypatch.setattr(t, "READ_DOCUMENTS", 7)
     path = os.path.join(os.environ["TOKENIZER_DIR"], t.VOCABULARY_FILE)
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
     dice = random.Random(4)
-    texts = [" ".join(dice.choice(["the", "Straße", "\n\n", "x1", "don't", "  ", "的"]) for _ in range(dice.randrange(80)))
-             for _ in range(60)] + [None, "", "<|endoftext|>", "word " * 5000]
+    texts = [" ".join(dice.choice(["the", "Straße", "\n\n", "\n", " \n", "x1", "don't", "  ", "的", "\x85", "\x1c", "\t"]) for _ in range(dice.randrange(80)))
+             for _ in range(60)] + [None, "", "<|endoftext|>", "word " * 5000, "Title \nBody text", " ", "end "]
     rows = [(7 * i - 100, text, "ids") for i, text in enumerate(texts)]
     shuffled = dice.sample(rows, len(rows)) + [rows[5], (None, "no id", "")]
     docs = spark.createDataFrame(shuffled, "doc_id long, text string, start string").repartition(5)
