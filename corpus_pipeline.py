@@ -15,6 +15,8 @@ from lakecurate.llm import byte_bpe, decontaminate, repeated_text, simhash, toxi
 from lakecurate.llm.tables import saved
 from lakecurate.session import Tables
 
+PASSAGE_BYTES = 250  # about fifty words
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score as toxic go."""
@@ -27,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Long passages that stand more than once are cut out of their documents."""
-    return repeated_text.without_repeated_text(docs)
+    """Passages of some fifty words or more that stand more than once are cut out of their documents."""
+    return repeated_text.without_repeated_text(docs, PASSAGE_BYTES)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
