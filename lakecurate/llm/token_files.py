@@ -15,7 +15,6 @@ a table of 64-bit offsets, so any document can be read on its own.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,12 +24,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lakecurate.llm.arrow_batches import BATCH_BYTES, slices, strings
 from lakecurate.llm.shared_files import new_file, open_file
 from lakecurate.llm.tables import saved
-from lakecurate.llm.text_units import WHITE, UnitEncoder
+from lakecurate.llm.text_units import LineEncoder, UnitEncoder, load_tokenizer
 from lakecurate.session import Tables, scratch_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -128,47 +126,11 @@ class TokenFile:
         self._file.close()
 
 
-class _LineEncoder:
-    """Encodes many units in one call of the library, one unit a line.
-
-    A line break is a token of its own between units that start with a visible
-    character or one blank before it, and no other unit holds its id, so the ids
-    can be cut apart again.  Units with other white space are encoded one by one.
-    """
-
-    _PLAIN = re.compile(f" ?[^{WHITE}]")
-
-    def __init__(self, tokenizer: Tokenizer, lines: int = 500):
-        self._tokenizer, self._lines = tokenizer, lines
-        self._break, = tokenizer.encode("\n", add_special_tokens=False).ids
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(text.ids, "<u4")
-                for text in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_lines(self, units: list[str]) -> list[bytes]:
-        ids, = self._ids(["\n".join(units)])
-        flat, breaks = ids.tobytes(), (np.flatnonzero(ids == self._break) * 4).tolist()
-        if len(breaks) != len(units) - 1:
-            raise ValueError(f"{len(units)} units came back in {len(breaks) + 1} parts")
-        return [flat[low:high] for low, high in zip([0, *(place + 4 for place in breaks)], [*breaks, len(flat)])]
-
-    def __call__(self, units: list[str]) -> list[bytes]:
-        plain = [unit for unit in units if self._PLAIN.match(unit)]
-        spaced = [unit for unit in units if not self._PLAIN.match(unit)]
-        found = dict(zip(spaced, map(bytes, self._ids(spaced))))
-        for low in range(0, len(plain), self._lines):
-            lines = plain[low:low + self._lines]
-            found.update(zip(lines, self._encode_lines(lines)))
-        return [found[unit] for unit in units]
-
-
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> tuple[UnitEncoder, int]:
     """The vocabulary's encoder, loaded once in each Python worker, and the bytes an id takes."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings are ordinary text
-    return UnitEncoder(_LineEncoder(tokenizer), CACHE_BYTES), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    tokenizer = load_tokenizer(path)
+    return UnitEncoder(LineEncoder(tokenizer), CACHE_BYTES), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int = END_ID) -> DataFrame:
