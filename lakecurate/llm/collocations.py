@@ -37,8 +37,8 @@ LEAST = 30  # occurrences of a phrase
 LONGEST = 4  # words
 COVERED_PERCENT = 80  # a phrase goes if a longer one stands for so much of it
 TOP_PHRASES = 2000  # listed for each language
-CHUNK_WORDS = 2_000_000  # whose numbers a task holds before it writes them
-SHARD_PHRASES = 2_000_000  # distinct runs of words that a task merges, about
+CHUNK_WORDS = 1_500_000  # whose numbers a task holds before it writes them
+SHARD_PHRASES = 1_000_000  # distinct runs of words that a task merges, about
 CUT_BYTES = 4 << 20  # of a long text that are split into words at once
 WORD_GROUPS = 4096  # within which ids ascend
 
@@ -203,35 +203,40 @@ class QuotientFilter:
 
 def phrase_filters(chunks: DataFrame, words: DataFrame, packing: Packing, shard_bits: int) -> DataFrame:
     """``shard, filter``: counted runs of two to four frequent words, from each chunk."""
+    high_bits = packing.bits - shard_bits
+
+    def filters_of(runs: list[np.ndarray]) -> list[tuple[int, bytes]]:
+        """A filter for each shard that runs of one length fall into."""
+        high, rest = packing.pack(runs)
+        high, rest, counts = merged(high, rest, np.ones(len(high), np.int64))
+        # A shift by all 64 bits is undefined, and a single shard takes everything.
+        shards = high >> np.uint64(high_bits) if shard_bits else np.zeros(len(high), np.uint64)
+        cuts = np.searchsorted(shards, np.arange((1 << shard_bits) + 1, dtype=np.uint64))
+        high &= np.uint64((1 << high_bits) - 1)
+        return [(shard, QuotientFilter.to_bytes(high[a:b], rest[a:b], counts[a:b], high_bits, packing.bits))
+                for shard, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        high_bits = packing.bits - shard_bits
         for batch in batches:
             for row in range(batch.num_rows):
-                codes = batch.column("codes")[row].values.to_numpy()
-                places, numbers = (batch.column("known")[row].values.field(i).to_numpy() for i in range(2))
-                table = np.zeros(max(int(codes.max()), int(places.max())) + 1, np.int64)
-                table[places] = numbers
-                ids = np.concatenate([table[codes], np.zeros(LONGEST, np.int64)])
+                codes, known = (batch.column(name)[row].values.to_numpy() for name in ("codes", "known"))
+                table = np.zeros(int(codes.max()) + 1, np.uint32)
+                table[known >> 32] = known & 0xFFFFFFFF
+                ids = np.concatenate([table[codes], np.zeros(LONGEST, np.uint32)])
                 for low in range(0, len(codes), CHUNK_WORDS):
                     size = min(CHUNK_WORDS, len(codes) - low)
                     runs = [ids[low + place:low + place + size] for place in range(LONGEST)]
-                    parts, whole = [], runs[0] > 0
+                    whole = runs[0] > 0
                     for length in range(2, LONGEST + 1):
-                        whole = whole & (runs[length - 1] > 0)
-                        parts.append([own[whole] if place < length else np.zeros(int(whole.sum()), np.int64)
-                                      for place, own in enumerate(runs)])
-                    high, rest = packing.pack([np.concatenate(own) for own in zip(*parts)])
-                    high, rest, counts = merged(high, rest, np.ones(len(high), np.int64))
-                    shards = (high >> np.uint64(high_bits)).astype(np.int64) if shard_bits else np.zeros(len(high), np.int64)
-                    cuts = np.searchsorted(shards, np.arange((1 << shard_bits) + 1))
-                    high &= np.uint64((1 << high_bits) - 1)
-                    found = [(shard, QuotientFilter.to_bytes(high[a:b], rest[a:b], counts[a:b], high_bits, packing.bits))
-                             for shard, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                    if found:
-                        yield pa.RecordBatch.from_arrays([pa.array(own, kind) for own, kind in zip(
-                            zip(*found), (pa.int32(), pa.binary()))], ["shard", "filter"])
-
-    known = words.groupBy("chunk").agg(F.collect_list(F.struct("place", "id")).alias("known"))
+                        whole &= runs[length - 1] > 0
+                        found = filters_of([own[whole] if place < length else np.zeros(1, np.uint32)
+                                            for place, own in enumerate(runs)])
+                        if found:
+                            yield pa.RecordBatch.from_arrays([pa.array(own, kind) for own, kind in zip(
+                                zip(*found), (pa.int32(), pa.binary()))], ["shard", "filter"])
+
+    known = words.groupBy("chunk").agg(F.collect_list(
+        F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("id"))).alias("known"))
     return map_texts(chunks.select("chunk", "codes").join(known.hint("merge"), "chunk").select("codes", "known"), counted,
                      "shard int, filter binary")
 

@@ -36,7 +36,7 @@ from lakecurate.session import Tables
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-CACHE_BYTES = 200 << 20  # of aligned pieces in each Python worker
+CACHE_BYTES = 80 << 20  # of aligned pieces in each Python worker
 COUNTED_LINKS = 4 << 20  # that a task counts before it passes them on
 
 _PIECE = re.compile(rf" +[^ ]*+(?:(?<=[{WHITE}])(?<! ) +[^ ]*+)*+")
