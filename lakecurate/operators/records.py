@@ -53,7 +53,9 @@ def explode_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     parsed = parse_lines(lines, line_col)
     cols = [c for c in lines.columns if c != line_col]
-    return parsed.select(*cols, F.posexplode("_elements").alias("_pos0", "_rec")).select(
+    # For the inner form Spark adds a filter on the array's size, which parses every line once more.
+    exploded = parsed.select(*cols, F.posexplode_outer("_elements").alias("_pos0", "_rec"))
+    return exploded.where(F.col("_pos0").isNotNull()).select(
         *cols, (F.col("_pos0") + 1).cast("int").alias("pos"), "_rec")
 
 
