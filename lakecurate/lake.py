@@ -1,11 +1,13 @@
 """Layout of a lake folder.
 
     raw/<YYYY-MM-DD>/<shard>/<entity>.json   one run's landed extract, JSON Lines (a folder of part files)
-    raw/<entity>/run_date=<YYYY-MM-DD>/      landings of many run dates written by one backfill job
     bronze/<entity>/run_date=<YYYY-MM-DD>/   append-only typed history, one partition per batch
     bronze/venda/batch=<name>/run_date=<..>/ the same for sales, of which one date may have several batches
     quarantine/venda/batch=<name>/           raw lines and records that failed validation
+    bronze/<entity>_batches/                 history whose batches can replace one another, with its registry
     silver/<entity>/                         current snapshot, rewritten as a whole
+    silver/<entity>_versions/                current snapshot in versions, of which the newest complete one counts
+    scans/<entity>/wave=<n>/                 answers of an endpoint, stored wave by wave
     marks/venda/batch=<name>/                one row per run date of a completed batch; the incremental mark
 
 The root must be a folder every executor can reach (the cluster's shared
@@ -29,10 +31,6 @@ class Lake:
         middle = f"{_day(run_date)}/{shard}" if shard else _day(run_date)
         return f"{self.root}/raw/{middle}/{entity}.json"
 
-    def raw_root(self, entity: str) -> str:
-        """Landings of many run dates written by one job: raw/<entity>/run_date=<date>/."""
-        return f"{self.root}/raw/{entity}"
-
     def bronze(self, entity: str) -> str:
         return f"{self.root}/bronze/{entity}"
 

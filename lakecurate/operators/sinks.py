@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +27,28 @@ def land_json_lines(df: DataFrame, path: str) -> None:
     rows_to_json(df).write.mode("overwrite").text(path)
 
 
+def land_by_date(df: DataFrame, place: Callable[[str], str], staging: str) -> None:
+    """Land the rows of each ``run_date`` as JSON Lines at ``place(<run date>)``, replacing an earlier landing there.
+
+    One job writes all dates to a new folder in ``staging``, each by one task (a
+    heavy one by several), and every date then moves to its place.
+    """
+    spark = df.sparkSession
+    staged = f"{staging}/_landing-{uuid.uuid4().hex}"
+    value = F.to_json(F.struct(*[name for name in df.columns if name != "run_date"]), {"ignoreNullFields": "false"})
+    df.select(value.alias("value"), "run_date").hint("rebalance", "run_date").write.partitionBy("run_date").text(staged)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = hadoop(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in [own.getPath() for own in files.listStatus(hadoop(staged)) if own.isDirectory()]:
+        target = hadoop(place(folder.getName().removeprefix("run_date=")))
+        if files.exists(target):
+            spark.read.text(folder.toString()).write.mode("overwrite").text(target.toString())
+        else:
+            files.mkdirs(target.getParent())
+            files.rename(folder, target)
+    files.delete(hadoop(staged), True)
+
+
 def append_batch(df: DataFrame, path: str, batch_cols: Sequence[str] = ("run_date",),
                  observe: bool = False) -> int | None:
     """Add a batch to an append-only history, one partition per batch.
@@ -94,10 +117,13 @@ def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked of the path's own file system (local, HDFS, object store)."""
+    """Whether a file or folder exists, asked of the path's own file system (local, HDFS, object store).
+
+    The path may be a pattern, which needs one match.
+    """
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target))
 
 
 def data_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> DataFrame:

@@ -13,7 +13,9 @@ decoded.
 
 from __future__ import annotations
 
+import datetime as dt
 import unicodedata
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,9 +26,11 @@ from lakecurate.functions.jsonvalues import trim_space
 from lakecurate.functions.text import STOP_TEXT, contains_bytes, is_valid_utf8, utf8_text
 from lakecurate.lake import Lake
 from lakecurate.operators.dedup import top_per_key
-from lakecurate.operators.sinks import (MissingInput, append_batch, overwrite_snapshot, read_history,
-                                        require_data_files)
+from lakecurate.operators.sinks import (MissingInput, append_batch, land_by_date, overwrite_snapshot, path_exists,
+                                        read_history, require_data_files)
 from lakecurate.session import Tables, scratch_dir
+from lakecurate.sources.http_scan import (MAX_ID, WAVE, Endpoint, is_stop, recorded_endpoint, scan_in_waves,
+                                          scan_results)
 
 NAMES_SCHEMA = "id bigint, name string"
 
@@ -47,11 +51,6 @@ def latest_responses(http: DataFrame) -> DataFrame:
     return top_per_key(http, ["run_date", "id"], [F.col("fetched_at").desc(), F.col("request_id").desc()])
 
 
-def is_stop() -> F.Column:
-    status = F.col("status")
-    return status.isNotNull() & ((status != 200) | contains_bytes(F.col("body"), STOP_TEXT))
-
-
 def scan_outcomes(latest: DataFrame, strict: bool = False) -> DataFrame:
     """Per run date: stop_id, stop_reason, outcome ('ok' or 'failed') and records.
 
@@ -126,30 +125,24 @@ def nfc(col: F.Column) -> F.Column:
 # -- jobs over a lake ------------------------------------------------------------------------
 
 def land_scans(names: DataFrame, lake: Lake) -> None:
-    """Land each successful scan's names as JSON Lines under raw/funcionario/run_date=<date>/.
+    """Land each successful scan's names as JSON Lines under raw/<run date>/funcionario.json.
 
-    Failed scans have no rows and so land nothing.  One job writes every run
-    date given; rerunning a date replaces its landing.  Rows are rebalanced on
-    the run date first, so each landing is written by one task (a heavy one by
-    several) instead of one file per run date in every task.
+    Failed scans have no rows and so land nothing.  One job writes every run date
+    given; rerunning a date replaces its landing.
     """
-    landed = names.select(F.to_json(F.struct("id", "name"), {"ignoreNullFields": "false"}).alias("value"),
-                          "run_date").hint("rebalance", "run_date")
-    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("run_date").text(lake.raw_root("funcionario")))
+    land_by_date(names.select("run_date", "id", "name"), lambda day: lake.raw(day, "funcionario"), f"{lake.root}/raw")
 
 
 def read_landed_scans(spark: SparkSession, lake: Lake, run_date=None) -> DataFrame:
     """The landed names, all run dates or only ``run_date`` (failing when it has no landing)."""
-    lines = spark.read.text(lake.raw_root("funcionario"))
-    if "run_date" not in lines.columns:  # every scan failed, so none has landed
-        lines = lines.withColumn("run_date", F.lit(None).cast("date"))
-    if run_date is not None:
-        lines = lines.where(F.col("run_date") == F.lit(run_date))
-        if lines.isEmpty():
+    landings = lake.raw(run_date or "*", "funcionario")
+    if not path_exists(spark, landings):
+        if run_date is not None:
             raise MissingInput(f"no staff landing for {run_date}")
+        return spark.createDataFrame([], f"run_date date, {NAMES_SCHEMA}")  # every scan failed, so none has landed
     rec = F.from_json(F.col("value"), NAMES_SCHEMA, {"mode": "FAILFAST"})
-    return lines.select(F.col("run_date").cast("date").alias("run_date"), rec.alias("r")).select(
+    day = F.regexp_extract(F.col("_metadata.file_path"), r"/raw/(\d{4}-\d\d-\d\d)/funcionario\.json/", 1)
+    return spark.read.text(landings).select(day.cast("date").alias("run_date"), rec.alias("r")).select(
         "run_date", "r.id", "r.name")
 
 
@@ -170,6 +163,21 @@ def rebuild_staff_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.parquet(lake.silver("funcionario"))
 
 
+def scan_and_land(spark: SparkSession, run_dates: Sequence[dt.date], endpoint: Endpoint, lake: Lake, wave: int = WAVE,
+                  max_id: int = MAX_ID) -> DataFrame:
+    """Scan the staff endpoint for each run date and land the names of the scans that succeed.
+
+    Returns every request with its wave and status, whether it was the stop, and
+    the name that it landed.  The waves are stored in the lake, so a run that was
+    interrupted repeats no request.
+    """
+    requests = scan_results(scan_in_waves(spark, run_dates, endpoint, f"{lake.root}/scans/funcionario", wave, max_id))
+    report = requests.select("run_date", "id", "wave", "status", "is_stop", "landed",
+                             F.when(F.col("landed"), utf8_text(F.col("body"))).alias("name"))
+    land_scans(report.where("landed"), lake)
+    return report
+
+
 def staff_lake(spark: SparkSession, tables: str) -> Lake:
     """A fresh lake holding the landed scans and the staff bronze history of the responses table."""
     lake = Lake(scratch_dir(spark, "lake"))
@@ -202,6 +210,14 @@ def employee_api_scan_landed(spark: SparkSession, tables: str) -> DataFrame:
     return read_landed_scans(spark, lake)
 
 
+def staff_scan_live(spark: SparkSession, tables: str, wave: int = WAVE, max_id: int = MAX_ID) -> DataFrame:
+    """Scan recorded responses in waves as if they were the live endpoint, and land the names."""
+    http = Tables(spark, tables).funcionario_http
+    dates = [row.run_date for row in http.select("run_date").distinct().collect()]
+    answers = latest_responses(http).checkpoint()  # read once by every wave
+    return scan_and_land(spark, dates, recorded_endpoint(answers), Lake(scratch_dir(spark, "lake")), wave, max_id)
+
+
 def employee_bronze_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Append each successful scan's landing to the staff bronze history and read it back."""
     return read_staff_bronze(spark, staff_lake(spark, tables))
@@ -310,6 +326,22 @@ FROM latest l JOIN outcome o USING (run_date)
 WHERE o.outcome = 'ok' AND l.id < o.stop_id
 """
 
+STAFF_SCAN_LIVE_SQL = f"""
+WITH latest AS ({_LATEST_SQL}),
+asked AS (
+  SELECT d.run_date, i.id, r.status, r.body,
+         r.status IS NOT NULL AND (r.status <> 200 OR contains(r.body::VARCHAR, 'The argument is not correct')) AS stop,
+         r.status IS NULL OR (r.status = 200 AND (r.body IS NULL OR try(decode(r.body)) IS NULL)) AS failure
+  FROM (SELECT DISTINCT run_date FROM funcionario_http) d
+  CROSS JOIN (SELECT unnest(range(1, (SELECT max(id) FROM funcionario_http) + 130)) AS id) i
+  LEFT JOIN latest r ON r.run_date = d.run_date AND r.id = i.id),
+ends AS (SELECT run_date, min(id) AS end_id, arg_min(stop AND NOT failure, id) AS good
+         FROM asked WHERE stop OR failure GROUP BY run_date)
+SELECT a.run_date, a.id, ((a.id + 63) // 64)::INTEGER AS wave, a.status, e.good AND a.id = e.end_id AS is_stop,
+       e.good AND a.id < e.end_id AS landed, CASE WHEN e.good AND a.id < e.end_id THEN try(decode(a.body)) END AS name
+FROM asked a JOIN ends e USING (run_date) WHERE (a.id + 63) // 64 <= (e.end_id + 63) // 64
+"""
+
 EMPLOYEE_SILVER_SNAPSHOT_SQL = f"""
 SELECT id, name FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_date DESC) AS rn FROM ({EMPLOYEE_API_SCAN_SQL})

@@ -4,7 +4,7 @@ import datetime as dt
 
 from lakecurate.functions.text import STOP_TEXT
 from lakecurate.plans.staff import scan
-from lakecurate.sources.http_scan import scan_http_ids
+from lakecurate.sources.http_scan import http_endpoint, scan_in_waves
 
 SCHEMA = ("request_id bigint, run_date date, id bigint, status int, body binary, error string, "
           "fetched_at timestamp")
@@ -66,8 +66,13 @@ def test_live_scan_stops_at_the_first_stop_and_respects_the_maximum(spark, tmp_p
     def fetch(i):  # a fake endpoint: names up to 37, then the stop text
         return (200, f"P{i}".encode()) if i <= 37 else (200, STOP_TEXT.encode())
 
-    out = scan_http_ids(spark, fetch, str(tmp_path / "waves"), max_id=1000, wave=16, tasks=4, delay=0)
+    day = [dt.date(2025, 5, 5)]
+    endpoint = http_endpoint(fetch, tasks=4, delay=0)
+    out = scan_in_waves(spark, day, endpoint, str(tmp_path / "waves"), wave=16, max_id=1000)
     ids = sorted(r.id for r in out.collect())
     assert ids == list(range(1, 49))   # three waves of 16; the third holds the stop
-    capped = scan_http_ids(spark, fetch, str(tmp_path / "capped"), max_id=20, wave=16, tasks=4, delay=0)
+    # What is stored is not asked for again.
+    again = scan_in_waves(spark, day, None, str(tmp_path / "waves"), wave=16, max_id=1000)
+    assert again.count() == 48
+    capped = scan_in_waves(spark, day, endpoint, str(tmp_path / "capped"), wave=16, max_id=20)
     assert max(r.id for r in capped.collect()) == 20
