@@ -21,10 +21,12 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -139,14 +141,15 @@ def _aligner(byte_vocabulary: str, piece_vocabulary: str) -> tuple[Aligner, Unit
     return aligner, UnitCache(aligner.align, lambda own: 250 + len(own.groups) + len(own.links) if own else 0, CACHE_BYTES)
 
 
-def align_texts(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -> DataFrame:
-    """``doc_id, n_a, n_b, groups, links`` for every row of ``docs (doc_id, text)``.
+def align_texts(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, digests: bool = False) -> DataFrame:
+    """``doc_id, n_a, n_b, n_groups, groups, links`` for every row of ``docs (doc_id, text)``.
 
     The byte-level tokenizer (A) takes a blank and the text, the piece tokenizer
     (B) the text, before which it puts a blank itself.  ``groups`` reads
-    ``a1,a2|b1;a3|b2`` and ``links`` holds ``a * number of B ids + b`` for each two
-    tokens that end together.  Null and empty texts, and those that B does not
-    keep byte by byte, have no tokens.
+    ``a1,a2|b1;a3|b2``, and with ``digests`` it is the SHA-256 of that, which spares
+    passing on more than the text itself.  ``links`` holds ``a * number of B ids + b``
+    for each two tokens that end together, as 64-bit integers.  Null and empty
+    texts, and those that B does not keep byte by byte, have no tokens.
     """
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, cache = _aligner(byte_vocabulary, piece_vocabulary)
@@ -159,17 +162,22 @@ def align_texts(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) ->
                 if not own or None in own:
                     own = [Alignment("", b"", 0, 0)]
                 texts, linked, a_tokens, b_tokens = zip(*own)
-                groups.append(";".join(texts))
+                written = ";".join(texts)
+                groups.append(sha256(written.encode()).hexdigest() if digests and written else written)
                 links.append(b"".join(linked))
-                counts.append((sum(a_tokens), sum(b_tokens)))
-            offsets = np.cumsum([0, *(len(own) // 8 for own in links)])
+                # Both sides end each group with one token, so it has one link.
+                counts.append((sum(a_tokens), sum(b_tokens), len(links[-1]) // 8))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(column, pa.int64()) for column in zip(*counts)), pa.array(groups, pa.string()),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(links), "<i8")))],
-                ["doc_id", "n_a", "n_b", "groups", "links"])
+                 pa.array(links, pa.binary())], ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 
     return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), aligned,
-                     "doc_id long, n_a long, n_b long, groups string, links array<long>")
+                     "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary")
+
+
+def _numbers(links: pa.BinaryArray) -> np.ndarray:
+    """The 64-bit integers in all rows of a column."""
+    return np.frombuffer(b"".join(links.to_pylist()), "<i8")
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -182,7 +190,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "count"])
 
         for batch in batches:
-            held.append(batch.column("links").flatten().to_numpy())
+            held.append(_numbers(batch.column("links")))
             size += len(held[-1])
             if size >= COUNTED_LINKS:
                 yield flushed()
@@ -210,8 +218,8 @@ def with_link_strength(aligned: DataFrame, b_ids: int) -> DataFrame:
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = batch.column("links")
-            offsets = links.offsets.to_numpy() - links.offsets[0].as_py() if len(links) else np.zeros(1, np.int64)
-            place = np.searchsorted(known, links.flatten().to_numpy())
+            offsets = np.cumsum([0, *(pc.binary_length(links).to_numpy() // 8)])
+            place = np.searchsorted(known, _numbers(links))
             sums = [np.concatenate([[0], np.cumsum(own[place], dtype=np.int64)]) for own in (best, count)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(name) for name in others), pa.array(np.diff(offsets).astype(np.int64)),
@@ -228,12 +236,8 @@ def document_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two vocabularies align in every document, and how strong their links are in the corpus."""
     folder = os.environ["TOKENIZER_DIR"]
     vocabularies = os.path.join(folder, BYTE_VOCABULARY), os.path.join(folder, PIECE_VOCABULARY)
-    aligned = align_texts(Tables(spark, tables_dir).read("documents"), *vocabularies)
-    groups = F.col("groups")
-    kept = saved(aligned.select(
-        "doc_id", "n_a", "n_b", F.when(groups == "", 0).otherwise(F.regexp_count(groups, F.lit(";")) + 1).cast("long")
-        .alias("n_groups"), F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "links"),
-        "aligned-texts")
+    aligned = align_texts(Tables(spark, tables_dir).read("documents"), *vocabularies, digests=True)
+    kept = saved(aligned.withColumnRenamed("groups", "groups_sha256"), "aligned-texts")
     b_ids = SentencePieceProcessor(model_file=vocabularies[1]).vocab_size()
     return with_link_strength(kept, b_ids).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
