@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakecurate.functions import jsonvalues as J
 from lakecurate.lake import Lake
+from lakecurate.operators.array_line import read_array_line, write_array_line
 from lakecurate.operators.sinks import land_json_lines, path_exists
 from lakecurate.plans.lake import LOOKBACK_DAYS, sales_landings
 from lakecurate.session import Tables, scratch_dir
@@ -102,6 +103,16 @@ def sales_raw_landing(spark: SparkSession, tables: str, run_date: dt.date = DEFA
     return landing_lines(spark, land_extract(extract, lake, run_date))
 
 
+def sales_one_line_landing(spark: SparkSession, tables: str, run_date: dt.date = DEFAULT_RUN) -> DataFrame:
+    """Land the whole source as one JSON array on one line, and read that line with many tasks.
+
+    Returns each sale with its place in the array.
+    """
+    path = Lake(scratch_dir(spark, "lake")).raw(run_date, "venda")
+    write_array_line(Tables(spark, tables).venda_db, path)
+    return read_array_line(spark, path, SALES_SOURCE_SCHEMA)
+
+
 # -- the same rules as DuckDB statements, for the test-suite --------------------------------
 
 _MARK_SQL = """(SELECT max(CAST(split_part(path, '/', 2) AS DATE)) FROM lake_files
