@@ -232,46 +232,41 @@ def infer(pages: list[Element]) -> Wrapper:
 def extract(page: Element, wrapper: Wrapper) -> str:
     """Text blocks of a page, one on a line, with single blanks inside.
 
-    Where the page's own article or main elements hold most of its text, only theirs are taken.
-    Blocks of the site are left out elsewhere, unless they are nearly all of the page.
+    Blocks of the site are left out, unless they are nearly all of the page.
     """
-    blocks, articles, site, words = [], [], set(), []
+    blocks, site, words = [], set(), []
 
-    def end_block(article: bool, fixed: bool) -> None:
+    def end_block(fixed: bool) -> None:
         text = " ".join(unescape("".join(words)).split())
         if text:
             if fixed:
                 site.add(len(blocks))
             blocks.append(text)
-            if article:
-                articles.append(text)
         words.clear()
 
-    def walk(element: Element, part: Wrapper, article: bool, fixed: bool) -> None:
+    def walk(element: Element, part: Wrapper, fixed: bool) -> None:
         if element.tag == "#text":
             words.append(element.text)
             return
-        around = article, fixed
+        around, fixed = fixed, fixed or part.is_fixed()
         if element.aside:
-            end_block(*around)
+            end_block(around)
             return
-        article = article or element.tag in ("article", "main")
-        fixed = not article and (fixed or part.is_fixed())
         if element.tag == "br":
             words.append(" ")
         if element.tag in BLOCKS:
-            end_block(*around)
+            end_block(around)
         for child in element.children:
-            walk(child, part.parts[child.key], article, fixed)
+            walk(child, part.parts[child.key], fixed)
         if element.tag in BLOCKS:
-            end_block(article, fixed)
+            end_block(fixed)
 
-    walk(page, wrapper, False, False)
-    end_block(False, False)
+    walk(page, wrapper, False)
+    end_block(False)
     own = [text for place, text in enumerate(blocks) if place not in site]
     if 10 * sum(map(len, own)) < sum(map(len, blocks)):
         own = blocks
-    return "\n".join(articles if 2 * sum(map(len, articles)) >= sum(map(len, own)) else own)
+    return "\n".join(own)
 
 
 def main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:

@@ -5,9 +5,9 @@ its sentences.  Each sentence gets a probability from a linear score over its
 words and word stems, and a document's score is their noisy-or: the chance that
 at least one sentence is toxic.  Training fits the sentence scores through that
 noisy-or from document labels alone, so the same weights then locate the
-offending sentences.  Scoring leaves out sentences that are probably harmless:
-their small chances would otherwise add up until a text is rejected for its
-length alone.
+offending sentences.  The small chances of harmless sentences add up, so scoring
+takes off what a clean text of the same length may have: no text is rejected for
+its length alone.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +33,23 @@ COUNTED_FEATURES = 200_000  # that a task holds before it passes their counts on
 STEMS = (4, 5, 6, 7, 8)  # letters
 PRIOR_DOCS = 50  # documents of the overall mix added to those that hold a feature
 THRESHOLD = 0.7
-SUSPECT = 0.3  # least chance at which a sentence counts towards its document's score
+DEVIATIONS = 3  # by which a text must pass the mean of clean texts of its length
+TIE_BREAK = 0.01  # weight of the worst sentence, which orders the texts that don't
 HELD_OUT = 1  # remainder of the id's checksum modulo 3
 
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
+class Model(NamedTuple):
+    """What tells toxic sentences; evidence is ``-log(1 - chance)``, which adds up over sentences."""
+
+    weights: dict[str, float]  # by feature
+    bias: float = -np.inf
+    clean_mean: float = 0.0  # evidence of a sentence in clean documents
+    clean_deviation: float = 0.0
+
+
 def _features(token: str) -> list[str]:
     """The word and its stems; a stem ends in ``*``."""
     word = _EDGES.sub("", token)
@@ -136,12 +147,12 @@ def fit_noisy_or(toxic: np.ndarray, sentences: np.ndarray, doc: np.ndarray, plac
     return theta[:-1], float(theta[-1])
 
 
-def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) -> tuple[dict[str, float], float]:
-    """Weights by feature, and the bias, from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) -> Model:
+    """The model fitted on ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
     At most ``max_docs`` labelled documents, those whose ids hash lowest, are
     used; held-out ids and null labels never are.  Without a toxic example every
-    weight is zero.
+    text scores 0.
     """
     chosen = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))) \
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")) \
@@ -149,7 +160,7 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) ->
     training = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "training-documents")
     total, toxic = training.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic or toxic == total:
-        return {}, -10.0
+        return Model({})
     # A word and its stems share the evidence, so each begins with a fifth of its
     # log odds against the overall mix.  The odds are drawn towards the mix where few
     # documents hold the feature.
@@ -159,14 +170,40 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) ->
     known = {row.feature: row.odds for row in _count_features(training).where("toxic >= 2").select(
         "feature", odds.alias("odds")).where("odds > 1").orderBy(F.desc("odds"), "feature").limit(FEATURES).collect()}
     if not known:
-        return {}, -10.0
+        return Model({})
     rows = _sentence_features(training, {feature: i for i, feature in enumerate(known)}).toArrow()
     places, found = rows.column("places").combine_chunks(), rows.column("features").combine_chunks()
-    weights, bias = fit_noisy_or(
-        rows.column("toxic").to_numpy(), rows.column("sentences").to_numpy(),
-        np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy())), places.flatten().to_numpy(),
-        found.flatten().to_numpy(), 0.2 * np.array(list(known.values())))
-    return {feature: float(weight) for feature, weight in zip(known, weights) if weight > 0}, bias
+    labels, sentences = rows.column("toxic").to_numpy(), rows.column("sentences").to_numpy()
+    doc = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy()))
+    place, feature = places.flatten().to_numpy(), found.flatten().to_numpy()
+    start = 0.2 * np.array(list(known.values()))
+    weights, bias = fit_noisy_or(labels, sentences, doc, place, feature, start)
+    return Model({name: float(weight) for name, weight in zip(known, weights) if weight > 0}, bias,
+                 *_clean_evidence(labels, sentences, doc, place, feature, start))
+
+
+def _clean_evidence(toxic: np.ndarray, sentences: np.ndarray, doc: np.ndarray, place: np.ndarray, feature: np.ndarray,
+                    start: np.ndarray) -> tuple[float, float]:
+    """Mean and standard deviation of the evidence in a sentence of clean documents.
+
+    Each half of the documents is judged by weights fitted on the other one, as
+    the documents that weights are fitted on look cleaner than new ones.
+    """
+    total = evidence = squares = 0.0
+    for half in (0, 1):
+        fitted, judged = np.arange(len(toxic)) % 2 == half, (np.arange(len(toxic)) % 2 != half) & (toxic == 0)
+        new_number, own = np.cumsum(fitted) - 1, fitted[doc]
+        weights, bias = fit_noisy_or(
+            toxic[fitted], sentences[fitted], new_number[doc[own]], place[own], feature[own], start)
+        own = judged[doc]
+        _, sentence = np.unique(doc[own].astype(np.int64) << 32 | place[own], return_inverse=True)
+        known = np.logaddexp(0, bias + np.bincount(sentence, weights[feature[own]]))
+        plain, others = np.logaddexp(0, bias), sentences[judged].sum() - len(known)
+        total += len(known) + others
+        evidence += known.sum() + others * plain
+        squares += (known**2).sum() + others * plain**2
+    mean = evidence / max(total, 1)
+    return float(mean), float(np.sqrt(max(squares / max(total, 1) - mean**2, 0)))
 
 
 class _TokenScores(dict):
@@ -182,29 +219,27 @@ class _TokenScores(dict):
         return score
 
 
-def score_documents(docs: DataFrame, weights: dict[str, float], bias: float) -> DataFrame:
+def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """``doc, score, offending`` for every row of ``docs (text, ...)``.
 
     ``doc`` is the row as it came.  ``offending`` lists the sentences that are
-    more likely toxic than not, with their place in the text.  A text without
-    suspect sentences scores 0, however long it is.
+    more likely toxic than not, with their place in the text.  Null and blank
+    texts score 0.
     """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _TokenScores(weights)
-        suspect = np.log(SUSPECT / (1 - SUSPECT))
+        tokens = _TokenScores(model.weights)
         for batch in slices(batches, "text"):
             scores, offending = [], []
             for text in strings(batch, "text"):
-                clean, worst = 0.0, []
-                for place, sentence in _sentences(text):
-                    own = sum(map(tokens.__getitem__, sentence.lower().split()))
-                    if own and bias + own >= suspect:
-                        clean += np.logaddexp(0, bias + own)  # -log(1 - chance)
-                        if bias + own > 0:
-                            worst.append({"start": place, "sentence": sentence,
-                                          "score": float(1 / (1 + np.exp(-bias - own)))})
-                scores.append(float(-np.expm1(-clean)))
-                offending.append(worst)
+                sentences = _sentences(text)
+                odds = model.bias + np.array(
+                    [sum(map(tokens.__getitem__, sentence.lower().split())) for _, sentence in sentences])
+                chance = 1 / (1 + np.exp(-odds))
+                usual = model.clean_mean * len(odds) + DEVIATIONS * model.clean_deviation * len(odds)**0.5
+                evidence = max(np.logaddexp(0, odds).sum() - usual, 0) + TIE_BREAK * chance.max(initial=0)
+                scores.append(float(-np.expm1(-evidence)))
+                offending.append([{"start": sentences[i][0], "sentence": sentences[i][1], "score": float(chance[i])}
+                                  for i in np.flatnonzero(odds > 0)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), pa.array(scores, pa.float64()), pa.array(offending, pa.list_(pa.struct(
                     [("start", pa.int32()), ("sentence", pa.string()), ("score", pa.float64())])))],
@@ -218,13 +253,13 @@ def score_documents(docs: DataFrame, weights: dict[str, float], bias: float) ->
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score below the threshold, with its columns."""
-    return score_documents(docs, *train(docs, labels)).where(F.col("score") < THRESHOLD).select("doc.*")
+    return score_documents(docs, train(docs, labels)).where(F.col("score") < THRESHOLD).select("doc.*")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, from weights learnt on the labels that aren't held out."""
     tables = Tables(spark, tables_dir)
     docs = tables.read("documents").select("doc_id", "text")
-    return score_documents(docs, *train(docs, tables.read("labels"))).select(
+    return score_documents(docs, train(docs, tables.read("labels"))).select(
         "doc.doc_id", held_out(F.col("doc.doc_id")).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

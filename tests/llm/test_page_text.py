@@ -82,3 +82,10 @@ def test_fixed_text_of_a_site_needs_no_telling_name():
     body = "<div class='x'><ul><li>Home<li>About us</ul></div><div class='y'><h3>Facts</h3><p>Text {0}.</p></div><p>Made here</p>"
     assert host_texts(*[body.format(i) for i in range(6)]) == [f"Facts\nText {i}." for i in range(6)]
     assert host_texts(*[body.format(1)] * 6) == ["Home\nAbout us\nFacts\nText 1.\nMade here"] * 6
+
+
+def test_text_beside_an_article_stays_and_site_text_inside_goes():
+    body = "<p>Lead {0}.</p><article><h1>Head {0}</h1><p>Much text {0}.</p><div class='x'>Printed in {1}</div></article>"
+    assert host_texts(*[body.format(i, "Lisbon") for i in range(6)]) == [
+        f"Lead {i}.\nHead {i}\nMuch text {i}." for i in range(6)]
+    assert host_texts(*[body.format(i, i) for i in range(6)])[5] == "Lead 5.\nHead 5\nMuch text 5.\nPrinted in 5"
