@@ -38,6 +38,7 @@ LONGEST = 4  # words
 COVERED_PERCENT = 80  # a phrase goes if a longer one stands for so much of it
 TOP_PHRASES = 2000  # listed for each language
 CHUNK_WORDS = 1_500_000  # whose numbers a task holds before it writes them
+CHUNKS_PER_FILE = 4  # which a task holds at once when it writes or reads them
 SHARD_PHRASES = 1_000_000  # distinct runs of words that a task merges, about
 CUT_BYTES = 4 << 20  # of a long text that are split into words at once
 WORD_GROUPS = 4096  # within which ids ascend
@@ -304,7 +305,7 @@ def collocations(docs: DataFrame, top: int = TOP_PHRASES, least: int = LEAST, ch
     order.  Null and empty texts have no words, a null language is ``und``, and
     repeated rows count each time.
     """
-    chunks = saved(word_chunks(docs, chunk_words), "word-chunks")
+    chunks = saved(word_chunks(docs, chunk_words), "word-chunks", CHUNKS_PER_FILE)
     totals = chunks.groupBy("lang").agg(F.sum(F.expr(
         "aggregate(slice(counts, 2, size(counts)), 0L, (total, own) -> total + own)")).alias("n"))
     words, ids = frequent_words(chunks, least)

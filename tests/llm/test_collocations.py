@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from lakecurate.llm import collocations as c
+from lakecurate.llm import tables
 
 
 def slow_collocations(rows, top, least):
@@ -64,5 +65,13 @@ def test_filters_are_lossless(ids, shard_bits):
         assert (own == other).all()
 
 
+def test_stored_chunks_lie_in_small_files(spark, monkeypatch):
+    folders = {}
+    monkeypatch.setattr(tables, "scratch_dir", lambda session, name, own=tables.scratch_dir: folders.setdefault(name, own(session, name)))
+    c.collocations(spark.createDataFrame([("en", "a b c d")] * 90, "lang string, text string").coalesce(1), chunk_words=20)
+    files = spark.read.parquet(folders["word-chunks"]).groupBy("_metadata.file_path").count().collect()
+    assert sum(row["count"] for row in files) > c.CHUNKS_PER_FILE >= max(row["count"] for row in files)
+
+
 def test_empty_table(spark):
     assert c.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
