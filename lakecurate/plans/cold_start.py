@@ -147,11 +147,17 @@ def lake_cold_start(spark: SparkSession, tables: str, run_dates: Sequence[dt.dat
     """Run the whole daily job on successive days from an empty lake; returns what each day changed in the star tables."""
     t = Tables(spark, tables)
     lake = DailyLake(spark, Lake(scratch_dir(spark, "lake")), f"wh_{uuid.uuid4().hex[:12]}", scratch_dir(spark, "warehouse"))
+    reloads = []
+    # Published versions stay as they are, so a day's changes are counted while the next day runs.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        for run_date in run_dates:
+            before = lake.published()
+            complete = lake.run(t.venda_db, t.funcionario_http, t.categoria_drop, run_date)
+            reloads.append(pool.submit(table_changes(before, lake.published()).collect) if complete else None)
     report, rows = [], dict.fromkeys(CONTRACTS, 0)
-    for run_date in run_dates:
-        before = lake.published()
-        if lake.run(t.venda_db, t.funcionario_http, t.categoria_drop, run_date):
-            changes = table_changes(before, lake.published()).collect()  # a row for each table
+    for run_date, reload in zip(run_dates, reloads):
+        if reload:
+            changes = reload.result()  # a row for each table
             rows = {change.table_name: change.rows for change in changes}
             report += [(run_date, change.table_name, True, *change[1:]) for change in changes]
         else:

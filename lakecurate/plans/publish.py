@@ -155,12 +155,13 @@ def repoint_views(spark: SparkSession, targets: dict[str, str]) -> None:
 
 
 def publish_star(spark: SparkSession, snaps: dict[str, DataFrame], database: str, location: str,
-                 fail_when_blocked: bool = True) -> DataFrame:
+                 fail_when_blocked: bool = True, stored: bool = False) -> DataFrame:
     """Replace all three published tables with the snapshots, or none of them.
 
-    Stages the snapshots in the shared scratch folder and checks every contract on
-    what is staged.  Only then are new versions of the tables written, with their
-    types and layout, and the three views repointed.  Returns (table_name, rows, status).  When blocked, the previous
+    Stages the snapshots in the shared scratch folder, unless they are ``stored``
+    in files already, and checks every contract on what is staged.  Only then are
+    new versions of the tables written, with their types and layout, and the three
+    views repointed.  Returns (table_name, rows, status).  When blocked, the previous
     tables stay published and, with ``fail_when_blocked``, the job raises after
     building the report.
     """
@@ -168,6 +169,8 @@ def publish_star(spark: SparkSession, snaps: dict[str, DataFrame], database: str
     version = uuid.uuid4().hex[:12]
 
     def stage(name: str) -> DataFrame:
+        if stored:
+            return snaps[name]
         path = scratch_dir(spark, f"staged-{name}")
         snaps[name].write.parquet(path)
         return spark.read.schema(snaps[name].schema).parquet(path)

@@ -50,7 +50,8 @@ def load_good_rows(spark: SparkSession, snaps: dict[str, DataFrame], database: s
 
     with ThreadPoolExecutor(max_workers=len(snaps)) as pool:
         staged = dict(zip(snaps, pool.map(stage, snaps)))
-    publish_star(spark, {name: rows.where("_broken = 0").drop("_broken") for name, rows in staged.items()}, database, location)
+    publish_star(spark, {name: rows.where("_broken = 0").drop("_broken") for name, rows in staged.items()}, database, location,
+                 stored=True)
     return reduce(DataFrame.unionByName, [rows.select(
         F.lit(name).alias("table_name"), F.col(CONTRACTS[name].key).alias("id"), "_broken") for name, rows in staged.items()])
 

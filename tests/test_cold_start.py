@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakecurate.lake import Lake
 from lakecurate.operators.array_line import array_line_objects, read_array_line, write_array_line
-from lakecurate.plans import cold_start, extract
+from lakecurate.plans import cold_start, extract, publish, quarantined_load
 from lakecurate.plans.sales_batches import SalesLake
 from lakecurate.session import scratch_dir
 from tests.frames import assert_same, duck, rows_of_spark
@@ -69,3 +69,17 @@ def test_a_run_that_stopped_before_bronze_does_not_move_the_mark(spark, monkeypa
     once = rows_of_spark(sales.silver.read())
     cold_start.run_sales(sales, source, third)
     assert rows_of_spark(sales.silver.read()) == once and sum(once.values()) == 2
+
+
+def test_judged_rows_are_published_from_where_they_are_stored(spark, monkeypatch):
+    stored = []
+    for module in (publish, quarantined_load):
+        monkeypatch.setattr(module, "scratch_dir", lambda session, name: stored.append(name) or scratch_dir(session, name))
+    names = spark.createDataFrame([(1, "a"), (None, "b")], "id long, name string")
+    sales = spark.createDataFrame([(1, 1, 1, dt.date(2025, 5, 1), 1.0)],
+                                  "id_venda long, id_funcionario long, id_categoria long, data_venda date, venda double")
+    quarantined_load.load_good_rows(
+        spark, {"categoria": names.toDF("id", "nome_categoria"), "funcionario": names.toDF("id", "nome"), "venda": sales},
+        "stored_once", scratch_dir(spark, "warehouse"), scratch_dir(spark, "set-aside"))
+    assert sorted(stored) == ["judged-categoria", "judged-funcionario", "judged-venda"]
+    assert [tuple(row) for row in spark.table("stored_once.funcionario").collect()] == [(1, "a")]
