@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,18 +39,19 @@ class SilverLog:
     def __init__(self, spark: SparkSession, path: str):
         self.history = BatchHistory(spark, path, BRONZE_SCHEMA)
 
-    def merge(self, raw: DataFrame) -> None:
+    def merge(self, raw: DataFrame, typed: DataFrame | None = None) -> None:
         """Merge the landings after the last completed run date, all in one pass over them alone.
 
         Silver as it stood takes part with its own days.  A run that stops before
-        its end leaves the log as it was.
+        its end leaves the log as it was.  ``typed`` gives the typed records of
+        ``raw`` where they are at hand, so that no line is parsed again.
         """
         last = self.history.batches().agg(F.max("run_date")).first()[0]
         pending = raw.where(F.col("run_date") > F.lit(last)) if last else raw
         dates = [row.run_date for row in pending.select("run_date").distinct().collect()]
         if not dates:
             return
-        records = typed_sales(pending).select(*SILVER_LINEAGE)
+        records = (typed_sales(pending) if typed is None else typed.where(F.col("run_date").isin(dates))).select(*SILVER_LINEAGE)
         if last:
             records = records.unionByName(latest_with_lineage(self.history.read()))
         won = winning_records(records)
@@ -135,9 +137,13 @@ def sales_replay_resume(spark: SparkSession, tables: str, stop_after: dt.date =
     """Replay all landings twice, once with a stop after a date, and compare silver after every run date."""
     raw = Tables(spark, tables).venda_raw
     whole, stopped = (SilverLog(spark, scratch_dir(spark, "silver-log")) for _ in range(2))
-    whole.merge(raw)
-    stopped.merge(raw.where(F.col("run_date") <= F.lit(stop_after)))
-    stopped.merge(raw)
+    typed = typed_sales(raw).persist(StorageLevel.DISK_ONLY)  # each line parsed once for all runs
+    try:
+        whole.merge(raw, typed)
+        stopped.merge(raw.where(F.col("run_date") <= F.lit(stop_after)), typed)
+        stopped.merge(raw, typed)
+    finally:
+        typed.unpersist()
     days = raw.select("run_date").distinct().join(stopped.changes(), "run_date", "left").join(
         differing_rows(whole, stopped), "run_date", "left").fillna(0)
     upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # a row per run date

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakecurate.lake import Lake
-from lakecurate.plans.sales import SILVER_COLUMNS, latest_sales
+from lakecurate.plans.sales import SILVER_COLUMNS, latest_sales, typed_sales
 from lakecurate.plans.sales_batches import SalesLake
 from lakecurate.plans.silver_log import SilverLog, differing_rows, prune_bronze
 from lakecurate.session import scratch_dir
@@ -60,3 +60,12 @@ def test_silver_never_misses_a_pruned_record(spark, raw):
     whole = SalesLake(spark, Lake(scratch_dir(spark, "lake")))
     whole.ingest(raw, "landed")
     assert rows_of_spark(sales.rebuild_silver().select(*SILVER_COLUMNS)) == rows_of_spark(latest_sales(whole.bronze.read()))
+
+
+def test_typed_records_at_hand_are_merged_without_parsing(spark, raw):
+    kept = typed_sales(raw)
+    lines = raw.withColumn("line", F.lit("made up for the test: not a sale"))  # nothing can be read from these
+    logs = [SilverLog(spark, scratch_dir(spark, "log")) for _ in range(2)]
+    logs[0].merge(raw)
+    logs[1].merge(lines, kept)
+    assert rows_of_spark(logs[0].changes()) == rows_of_spark(logs[1].changes())
