@@ -90,11 +90,14 @@ def prune_bronze(bronze: BatchHistory, keep_from: dt.date) -> None:
     dates = [row.run_date for row in bronze.batches().where(is_old).select("run_date").distinct().collect()]
     if not dates:
         return
-    current = latest_with_lineage(rows)
-    kept = current.where(is_old).select(*BRONZE_COLUMNS).checkpoint()
-    if not changed_blocks(current, latest_with_lineage(rows.where(~is_old).unionByName(kept))).isEmpty():
-        raise RuntimeError(f"without the records before {keep_from} silver would change; all of them stay")
-    bronze.append(kept, "kept", dates, replaced=is_old)
+    current = latest_with_lineage(rows).persist(StorageLevel.DISK_ONLY)  # ranked once for the check and the new batches
+    try:
+        kept = current.where(is_old).select(*BRONZE_COLUMNS)
+        if not changed_blocks(current, latest_with_lineage(rows.where(~is_old).unionByName(kept))).isEmpty():
+            raise RuntimeError(f"without the records before {keep_from} silver would change; all of them stay")
+        bronze.append(kept, "kept", dates, replaced=is_old)
+    finally:
+        current.unpersist()
 
 
 def month_close(raw: DataFrame, source: DataFrame) -> DataFrame:

@@ -69,3 +69,17 @@ def test_typed_records_at_hand_are_merged_without_parsing(spark, raw):
     logs[0].merge(raw)
     logs[1].merge(lines, kept)
     assert rows_of_spark(logs[0].changes()) == rows_of_spark(logs[1].changes())
+
+
+def test_pruning_ranks_the_old_history_once(spark, raw, monkeypatch):
+    sales, plans = SalesLake(spark, Lake(scratch_dir(spark, "lake"))), []
+    sales.ingest(raw, "landed")
+    append = sales.bronze.append
+
+    def noted(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return append(rows, *args, **kwargs)
+
+    monkeypatch.setattr(sales.bronze, "append", noted)
+    prune_bronze(sales.bronze, raw.agg(F.max("run_date")).first()[0])
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
