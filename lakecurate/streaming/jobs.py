@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakecurate.operators.records import spread
 from lakecurate.operators.sinks import append_batch, path_exists
 from lakecurate.plans.lake import landings
 from lakecurate.plans.sales import SILVER_COLUMNS, bronze_of, checked_records, problems_of
@@ -80,7 +81,7 @@ def stream_sales_bronze(spark: SparkSession, source: str, bronze: str, quarantin
     lines = _read(spark, source, RAW_LINES_SCHEMA, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_records(batch).persist()   # each line parsed once for both outputs
+        checked = checked_records(spread(batch, always=True)).persist()   # each line parsed once for both outputs
         try:
             append_batch(bronze_of(checked).withColumn("_batch", F.lit(batch_id)), bronze, ["_batch"])
             append_batch(problems_of(checked).withColumn("_batch", F.lit(batch_id)), quarantined, ["_batch"])
@@ -103,7 +104,7 @@ def stream_sales_silver(spark: SparkSession, source: str, silver: str, quarantin
     lines = _read(spark, source, RAW_LINES_SCHEMA, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_records(batch).persist()   # each line parsed once for both outputs
+        checked = checked_records(spread(batch, always=True)).persist()   # each line parsed once for both outputs
         try:
             append_batch(problems_of(checked).withColumn("_batch", F.lit(batch_id)), quarantined, ["_batch"])
             upsert_sales(spark, bronze_of(checked), silver)

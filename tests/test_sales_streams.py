@@ -11,7 +11,7 @@ from lakecurate.streaming import jobs
 def test_lines_of_one_large_split_are_dealt_to_every_core(spark):
     cores = spark.sparkContext.defaultParallelism
     lines = spark.range(0, 16000 * cores, 1, 2 * cores).where("id < 8000")  # one full split, the others empty
-    sizes = [row["count"] for row in spread(lines).groupBy(F.spark_partition_id()).count().collect()]
+    sizes = [row["count"] for row in spread(lines, always=True).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000 and max(sizes) <= 2 * 8000 / cores
 
 
