@@ -22,8 +22,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 # Unicode's White_Space characters: what \s means in that pattern.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
-_UNIT = re.compile(rf"[{WHITE}]*+[{_LATIN}]++(?![^\x00-\x7f])|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+_UNIT = re.compile(rf"[{WHITE}]*+[{LATIN}]++(?![^\x00-\x7f])|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 
 class UnitCache[V]:

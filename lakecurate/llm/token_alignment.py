@@ -19,10 +19,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
-from typing import NamedTuple
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,24 +33,26 @@ from sentencepiece import SentencePieceProcessor
 
 from lakecurate.llm.arrow_batches import map_texts, slices, strings
 from lakecurate.llm.tables import saved
-from lakecurate.llm.text_units import WHITE, LineEncoder, UnitCache, load_tokenizer
+from lakecurate.llm.text_units import LATIN, WHITE, LineEncoder, UnitCache, load_tokenizer
 from lakecurate.session import Tables
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 CACHE_BYTES = 80 << 20  # of aligned pieces in each Python worker
+ALIGNED_PIECES = 4_000  # at once, which take some megabytes
+SLICE_BYTES = 512 << 10  # of texts whose pieces a worker holds at once
 COUNTED_LINKS = 4 << 20  # that a task counts before it passes them on
 
+# Parts that the split pattern keeps whole: a word with the blank before it, and signs (an apostrophe may begin an ending).
+_WORD = re.compile(rf"( ?[{LATIN}]+)([!-&(-/:-@\[-`{{-~]*)")
 _PIECE = re.compile(rf" +[^ ]*+(?:(?<=[{WHITE}])(?<! ) +[^ ]*+)*+")
 
 
-class Alignment(NamedTuple):
-    """The groups of a piece of text as ``a1,a2|b1;a3|b2``, its links, and the tokens of either side."""
+# The groups of a piece of text as ``a1,a2|b1;a3|b2``, its links, and the numbers of tokens on either side.  The garbage
+# collector passes over plain tuples of such values, of which a cache holds very many.
+type Alignment = tuple[str, bytes, int, int]
 
-    groups: str
-    links: bytes
-    a_tokens: int
-    b_tokens: int
+_MARKS = ",|;\n"  # what stands before an id: of the same side, of the other side, of a new group, of a new piece
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -73,7 +75,9 @@ class Aligner:
         tokenizer = load_tokenizer(byte_vocabulary)
         self._encode_bytes = LineEncoder(tokenizer)
         self._pieces = SentencePieceProcessor(model_file=piece_vocabulary)
+        self._model = tokenizer.model
         alphabet = _byte_alphabet()
+        self._shown = {byte: character for character, byte in alphabet.items()}
         self._a_bytes = [bytes(map(alphabet.__getitem__, tokenizer.id_to_token(i))) if i in range(
             tokenizer.get_vocab_size(with_added_tokens=False)) else b"" for i in range(tokenizer.get_vocab_size())]
         names = [self._pieces.id_to_piece(i) for i in range(self._pieces.vocab_size())]
@@ -83,54 +87,68 @@ class Aligner:
                          name.replace("▁", " ").encode() for i, name in enumerate(names)]
         self._blank = self._pieces.piece_to_id("▁")
         self._lengths = [np.array(list(map(len, known))) for known in (self._a_bytes, self._b_bytes)]
-        self._names = list(map(str, range(max(len(self._a_bytes), len(names)))))
+        # Each id as it is written in groups, behind each of the marks.
+        self._written = np.array([[f"{mark}{i}" for i in range(max(len(self._a_bytes), len(names)))] for mark in _MARKS], "S")
         self.b_ids = len(names)
 
-    def _tokens(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both sides; the piece tokenizer puts a blank before a text, so each piece goes without its own."""
-        a_ids = [np.frombuffer(ids, "<u4").tolist() for ids in self._encode_bytes(pieces)]
-        b_ids = self._pieces.encode([piece[1:] for piece in pieces], num_threads=1)
-        return a_ids, [ids or [self._blank] for ids in b_ids]
-
-    def align(self, pieces: list[str]) -> list[Alignment | None]:
+    def _model_ids(self, part: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(part.encode().decode("latin-1").translate(self._shown))]
+
+    def _byte_ids(self, pieces: Sequence[str]) -> list[list[int]]:
+        """Ids of the byte-level tokenizer; words go to its model without being split first, which takes most of the time."""
+        words = list(map(_WORD.fullmatch, pieces))
+        signs = {own: self._model_ids(own) for own in {word[2] for word in words if word}}
+        others = iter(self._encode_bytes([piece for piece, word in zip(pieces, words) if not word]))
+        return [self._model_ids(word[1]) + signs[word[2]] if word else np.frombuffer(next(others), "<u4").tolist()
+                for word in words]
+
+    def _tokens(self, pieces: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of all pieces in a row and how many each piece has, on both sides.
+
+        The piece tokenizer puts a blank before a text, so each piece goes without its own.
+        """
+        b_ids = [ids or [self._blank] for ids in self._pieces.encode([piece[1:] for piece in pieces], num_threads=1)]
+        return [(np.fromiter(chain.from_iterable(ids), np.int64), np.array(list(map(len, ids))))
+                for ids in (self._byte_ids(pieces), b_ids)]
+
+    def _texts(self, side: int, ids: np.ndarray, counts: np.ndarray) -> Iterator[bytes]:
+        """The bytes that the tokens of each piece stand for."""
+        line = b"".join(map((self._a_bytes, self._b_bytes)[side].__getitem__, ids.tolist()))
+        ends = np.cumsum(self._lengths[side][ids])[np.cumsum(counts) - 1].tolist()
+        return (line[low:high] for low, high in pairwise([0, *ends]))
+
+    def align(self, pieces: Sequence[str]) -> list[Alignment | None]:
         """The alignment of each piece, all of which start with a blank; None where the tokens' bytes aren't the text's."""
-        a_ids, b_ids = self._tokens(pieces)
-        whole = [b"".join(map(self._a_bytes.__getitem__, a)) == b"".join(map(self._b_bytes.__getitem__, b)) == text.encode()
-                 for text, a, b in zip(pieces, a_ids, b_ids)]
-        kept = [place for place, good in enumerate(whole) if good]
+        tokens = self._tokens(pieces)
+        whole = np.array([a == b == text.encode() for text, a, b in zip(
+            pieces, *(self._texts(side, *own) for side, own in enumerate(tokens)))])
         found: list[Alignment | None] = [None] * len(pieces)
-        if not kept:
+        if not whole.any():
             return found
         # The kept pieces stand one after another on a line of bytes.
-        side, ids, piece, start, end = [], [], [], [], []
-        for number, own in enumerate((a_ids, b_ids)):
-            flat = np.array([i for place in kept for i in own[place]])
-            ends = np.cumsum(self._lengths[number][flat])
-            ids.append(flat)
-            end.append(ends)
-            start.append(ends - self._lengths[number][flat])
-            side.append(np.full(len(flat), number))
-            piece.append(np.repeat(np.arange(len(kept)), [len(own[place]) for place in kept]))
+        ids = [own[np.repeat(whole, counts)] for own, counts in tokens]
+        a_counts, b_counts = (counts[whole] for _, counts in tokens)
+        lengths = [self._lengths[side][own] for side, own in enumerate(ids)]
+        end = list(map(np.cumsum, lengths))
         together, a_last, b_last = np.intersect1d(*end, assume_unique=True, return_indices=True)
-        links = (ids[0][a_last] * self.b_ids + ids[1][b_last]).astype("<i8")
-        link_cuts = np.searchsorted(piece[0][a_last], np.arange(len(kept) + 1))
-
-        side, ids, piece, start, end = map(np.concatenate, (side, ids, piece, start, end))
-        order = np.lexsort((side, start))
+        links = (ids[0][a_last] * self.b_ids + ids[1][b_last]).astype("<i8").tobytes()
+        link_cuts = 8 * np.searchsorted(together, end[0][np.cumsum(a_counts) - 1], "right")
+
+        # Both sides are in order already, which a stable sort merges.
+        side = np.repeat([0, 1], list(map(len, ids)))
+        ids, end, lengths = map(np.concatenate, (ids, end, lengths))
+        start = end - lengths
+        order = np.argsort(start, kind="stable")
         group = np.empty(len(order), np.int64)
         group[order] = coalesce(start[order], end[order])
-        order = np.lexsort((start, side, group))
-        side, piece, group = side[order], piece[order], group[order]
-        # What stands before each id: nothing in a new piece, then the mark of a new group, of the other side, or a comma.
+        order = np.argsort(2 * group + side, kind="stable")
+        side, group = side[order], group[order]
         marks = np.where(np.diff(group, prepend=-1) > 0, 2, np.where(np.diff(side, prepend=0) > 0, 1, 0))
-        cuts = np.searchsorted(piece, np.arange(len(kept) + 1)).tolist()
-        marks[cuts[:-1]] = 3
-        texts = [",|;"[mark] + self._names[i] if mark < 3 else self._names[i]
-                 for mark, i in zip(marks.tolist(), ids[order].tolist())]
-        for number, place in enumerate(kept):
-            found[place] = Alignment("".join(texts[cuts[number]:cuts[number + 1]]),
-                                     links[link_cuts[number]:link_cuts[number + 1]].tobytes(),
-                                     len(a_ids[place]), len(b_ids[place]))
+        marks[np.cumsum(a_counts + b_counts)[:-1]] = marks[0] = 3
+        texts = self._written[marks, ids[order]].tobytes().translate(None, b"\0").decode().split(_MARKS[3])[1:]
+        for place, text, (low, high), *counts in zip(np.flatnonzero(whole).tolist(), texts, pairwise([0, *link_cuts.tolist()]),
+                                                     a_counts.tolist(), b_counts.tolist()):
+            found[place] = (text, links[low:high], *counts)
         return found
 
 
@@ -138,7 +156,8 @@ class Aligner:
 def _aligner(byte_vocabulary: str, piece_vocabulary: str) -> tuple[Aligner, UnitCache[Alignment | None]]:
     """The aligner and its cache, loaded once in each Python worker."""
     aligner = Aligner(byte_vocabulary, piece_vocabulary)
-    return aligner, UnitCache(aligner.align, lambda own: 250 + len(own.groups) + len(own.links) if own else 0, CACHE_BYTES)
+    return aligner, UnitCache(lambda pieces: chain.from_iterable(map(aligner.align, batched(pieces, ALIGNED_PIECES))),
+                              lambda own: 250 + len(own[0]) + len(own[1]) if own else 0, CACHE_BYTES)
 
 
 def align_texts(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, digests: bool = False) -> DataFrame:
@@ -153,14 +172,14 @@ def align_texts(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, di
     """
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, cache = _aligner(byte_vocabulary, piece_vocabulary)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             split = [_PIECE.findall(" " + text) if text else [] for text in strings(batch, "text")]
             known = cache.values_of(split)
             groups, links, counts = [], [], []
             for pieces in split:
                 own = list(map(known.__getitem__, pieces))
                 if not own or None in own:
-                    own = [Alignment("", b"", 0, 0)]
+                    own = [("", b"", 0, 0)]
                 texts, linked, a_tokens, b_tokens = zip(*own)
                 written = ";".join(texts)
                 groups.append(sha256(written.encode()).hexdigest() if digests and written else written)

@@ -63,6 +63,27 @@ def test_matches_whole_texts(spark, tmp_path, monkeypatch):
         assert row.count_sum == sum(counts[link] for link in links)
 
 
+def test_memory_is_bounded_by_the_pieces_aligned_at_once(monkeypatch):
+    vocabularies = os.path.join(FOLDER, t.BYTE_VOCABULARY), os.path.join(FOLDER, t.PIECE_VOCABULARY)
+    sizes, align = [], t.Aligner.align
+    monkeypatch.setattr(t.Aligner, "align", lambda self, pieces: sizes.append(len(pieces)) or align(self, pieces))
+    t._aligner.cache_clear()
+    _, cache = t._aligner(*vocabularies)
+    pieces = [f" word{i}" for i in range(2 * t.ALIGNED_PIECES + 1)]
+    known = cache.values_of([pieces])
+    assert sorted(sizes) == [1, t.ALIGNED_PIECES, t.ALIGNED_PIECES]
+    assert all(known[piece] for piece in pieces)
+    t._aligner.cache_clear()
+
+
+def test_words_get_the_ids_of_the_whole_tokenizer():
+    aligner = t.Aligner(os.path.join(FOLDER, t.BYTE_VOCABULARY), os.path.join(FOLDER, t.PIECE_VOCABULARY))
+    plain = Tokenizer.from_file(os.path.join(FOLDER, t.BYTE_VOCABULARY))
+    pieces = [" " + head + tail for head in ("word", "Straße", "ñandú", "l", "don", "x1", "的a", "")
+              for tail in ("", ".", "...", "'t", "'", "!'s", "_x", '");', "~`|", ".\nA", "\u0301")]
+    assert aligner._byte_ids(pieces) == [plain.encode(piece, add_special_tokens=False).ids for piece in pieces]
+
+
 def test_groups_break_where_both_sides_end():
     start, end = np.array([0, 0, 1, 3, 3, 4]), np.array([1, 3, 3, 4, 6, 6])
     assert t.coalesce(start, end).tolist() == [0, 0, 0, 1, 1, 1]
